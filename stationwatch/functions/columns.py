@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwatch.config import FEATURES
@@ -46,3 +46,15 @@ def epoch_seconds(c: Column | str) -> Column:
     """A timestamp as fractional seconds since the epoch, at microsecond precision."""
     c = F.col(c) if isinstance(c, str) else c
     return F.unix_micros(c) / F.lit(1_000_000.0)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that has fewer partitions than the cluster
+    has cores, before CPU-heavy per-row work such as tree walking. Large
+    inputs already have enough partitions and are left as they are."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationwatch.functions.columns import spread
+from stationwatch.functions.quantile import linear_quantile
 from stationwatch.operators.forest import anomaly_score_column
 from stationwatch.operators.scaling import scaled_columns
 from stationwatch.plans.models import AnomalyModel
@@ -19,6 +21,7 @@ from stationwatch.plans.models import AnomalyModel
 def anomaly_scores(df: DataFrame, model: AnomalyModel, score_col: str = "anomaly_score") -> DataFrame:
     """Append the isolation score in (0, 1]; null when a reading is not finite."""
     model.check_input(df)
+    df = spread(df)
     scaled = scaled_columns(model.scaler)
     score = anomaly_score_column(df.sparkSession, model.forest, model.sample_size, scaled)
     return df.withColumn(score_col, score)
@@ -41,3 +44,28 @@ def label_predictions(df: DataFrame, flag: str = "is_outlier") -> DataFrame:
         "label",
         F.when(F.col(flag), F.lit("Outlier")).when(~F.col(flag), F.lit("Normal")),
     )
+
+
+def contamination_threshold(
+    scores: DataFrame, contamination: float | str = 0.00125, score_col: str = "anomaly_score"
+) -> tuple[float, int, int]:
+    """(threshold, n_rows, flagged): the (1 - contamination) quantile of the
+    non-null scores with linear interpolation, the number of scores, and how
+    many lie strictly above it. `"auto"` gives the fixed cut-off 0.5.
+
+    The quantile is exact at any size (see functions.quantile); persist or
+    checkpoint `scores` first, because it is scanned a few times.
+    """
+    col = F.col(score_col)
+    if contamination == "auto":
+        threshold = 0.5
+        n = scores.where(col.isNotNull()).count()
+    else:
+        c = float(contamination)
+        if not 0.0 < c <= 0.5:
+            raise ValueError("contamination must be in (0, 0.5] or 'auto'")
+        threshold, n = linear_quantile(scores, score_col, 1.0 - c)
+    if threshold is None:
+        return None, 0, 0
+    flagged = scores.where(col > F.lit(threshold)).count()
+    return float(threshold), int(n), int(flagged)

@@ -64,17 +64,28 @@ def depth_limit(psi: int) -> int:
     return int(math.ceil(math.log2(psi))) if psi > 1 else 0
 
 
+# Deepest forest stored in the implicit complete-tree layout (2^(D+1) - 1
+# slots per tree); deeper forests are walked through child pointers.
+COMPLETE_LAYOUT_MAX_DEPTH = 12
+
+
 @dataclass
 class PackedForest:
-    """A forest as dense (tree, node) arrays; leaves point to themselves."""
+    """A forest as dense (tree, node) arrays.
+
+    Trees up to depth COMPLETE_LAYOUT_MAX_DEPTH are laid out as complete
+    binary trees (children of slot i at 2i + 1 and 2i + 2); a leaf above the
+    last level continues as always-left pass-through slots, so every row takes
+    exactly `max_depth` steps with three gathers each and no child lookups.
+    """
 
-    feature: np.ndarray  # int8 feature index, -1 in leaves
-    threshold: np.ndarray  # float64
-    left: np.ndarray  # int32
-    right: np.ndarray  # int32
-    path_length: np.ndarray  # float64 depth + c(node_size), used at leaves
     max_depth: int
     n_trees: int
+    feature: np.ndarray  # int64 feature index per slot
+    threshold: np.ndarray  # float64, +inf in pass-through slots
+    path_length: np.ndarray  # float64 depth + c(node_size) on the last level
+    left: np.ndarray | None = None  # child pointers, pointer layout only
+    right: np.ndarray | None = None
 
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame, features: Sequence[str]) -> "PackedForest":
@@ -84,63 +95,90 @@ class PackedForest:
         tree_pos = np.searchsorted(trees, nodes["tree_id"].to_numpy())
         node_id = nodes["node_id"].to_numpy().astype("int64")
         width = int(node_id.max()) + 1
-        shape = (len(trees), width)
-        feature = np.full(shape, -1, dtype="int8")
-        threshold = np.zeros(shape, dtype="float64")
-        own = np.broadcast_to(np.arange(width, dtype="int32"), shape)
-        left = own.copy()
-        right = own.copy()
-        path_length = np.zeros(shape, dtype="float64")
+        n_trees = len(trees)
+        shape = (n_trees, width)
         index = {f: i for i, f in enumerate(features)}
         names = nodes["feature"]
         is_split = names.notna().to_numpy()
         unknown = set(names[is_split].unique()) - set(index)
         if unknown:
             raise ValueError(f"forest splits on unknown features {sorted(unknown)}")
-        fidx = np.full(len(nodes), -1, dtype="int8")
-        fidx[is_split] = names[is_split].map(index).to_numpy().astype("int8")
+        fidx = np.full(len(nodes), -1, dtype="int64")
+        fidx[is_split] = names[is_split].map(index).to_numpy().astype("int64")
+        feature = np.full(shape, -1, dtype="int64")
         feature[tree_pos, node_id] = fidx
+        threshold = np.zeros(shape, dtype="float64")
         threshold[tree_pos, node_id] = np.nan_to_num(
             nodes["threshold"].to_numpy(dtype="float64", na_value=0.0)
         )
+        own = np.broadcast_to(np.arange(width, dtype="int64"), shape)
+        left = own.copy()
+        right = own.copy()
         lc = nodes["left_child"].to_numpy(dtype="float64", na_value=-1).astype("int64")
         rc = nodes["right_child"].to_numpy(dtype="float64", na_value=-1).astype("int64")
         left[tree_pos[is_split], node_id[is_split]] = lc[is_split]
         right[tree_pos[is_split], node_id[is_split]] = rc[is_split]
+        path_length = np.zeros(shape, dtype="float64")
         path_length[tree_pos, node_id] = nodes["depth"].to_numpy(
             dtype="float64"
         ) + average_path_length(nodes["node_size"].to_numpy(dtype="float64"))
-        return cls(
-            feature=feature,
-            threshold=threshold,
-            left=left,
-            right=right,
-            path_length=path_length,
-            max_depth=int(nodes["depth"].max()),
-            n_trees=len(trees),
-        )
+        depth = int(nodes["depth"].max())
+        if depth > COMPLETE_LAYOUT_MAX_DEPTH:
+            return cls(depth, n_trees, feature, threshold, path_length, left, right)
+        return cls._complete(depth, n_trees, feature, threshold, path_length, left, right)
 
-    def mean_path_length(self, x: np.ndarray, tree_block: int = 64) -> np.ndarray:
+    @classmethod
+    def _complete(cls, depth, n_trees, feature, threshold, path_length, left, right):
+        size = 2 ** (depth + 1) - 1
+        c_feature = np.zeros((n_trees, size), dtype="int64")
+        c_threshold = np.full((n_trees, size), np.inf)
+        c_path = np.zeros((n_trees, size))
+        tree = np.arange(n_trees)
+        orig = np.zeros(n_trees, dtype="int64")
+        slot = np.zeros(n_trees, dtype="int64")
+        # Level by level over all trees at once.
+        for level in range(depth + 1):
+            f = feature[tree, orig]
+            leaf = f < 0
+            if level == depth:
+                c_path[tree, slot] = path_length[tree, orig]
+                break
+            c_feature[tree, slot] = np.where(leaf, 0, f)
+            c_threshold[tree, slot] = np.where(leaf, np.inf, threshold[tree, orig])
+            split = ~leaf
+            tree, orig, slot = (
+                np.concatenate([tree, tree[split]]),
+                np.concatenate([np.where(leaf, orig, left[tree, orig]), right[tree, orig][split]]),
+                np.concatenate([2 * slot + 1, 2 * slot[split] + 2]),
+            )
+        return cls(depth, n_trees, c_feature, c_threshold, c_path)
+
+    def mean_path_length(self, x: np.ndarray, tree_block: int = 8) -> np.ndarray:
         """Mean isolation path length of each row of x (rows x features)."""
         rows = x.shape[0]
         total = np.zeros(rows, dtype="float64")
         width = self.feature.shape[1]
         flat_feature = self.feature.ravel()
         flat_threshold = self.threshold.ravel()
-        flat_left = self.left.ravel()
-        flat_right = self.right.ravel()
         flat_path = self.path_length.ravel()
-        row_index = np.arange(rows)[:, None]
+        by_feature = np.ascontiguousarray(x.T).ravel()
+        row_index = np.arange(rows, dtype="int64")[:, None]
+        complete = self.left is None
+        if not complete:
+            flat_left = self.left.ravel()
+            flat_right = self.right.ravel()
         for start in range(0, self.n_trees, tree_block):
             stop = min(start + tree_block, self.n_trees)
             base = (np.arange(start, stop, dtype="int64") * width)[None, :]
             node = np.zeros((rows, stop - start), dtype="int64")
             for _ in range(self.max_depth):
                 at = base + node
-                f = flat_feature[at]
-                value = x[row_index, np.maximum(f, 0)]
-                go_left = value <= flat_threshold[at]
-                node = np.where(go_left, flat_left[at], flat_right[at])
+                value = by_feature[np.maximum(flat_feature[at], 0) * rows + row_index]
+                go_right = value > flat_threshold[at]
+                if complete:
+                    node = 2 * node + 1 + go_right
+                else:
+                    node = np.where(go_right, flat_right[at], flat_left[at])
             total += flat_path[base + node].sum(axis=1)
         return total / self.n_trees
 
@@ -180,7 +218,7 @@ def _grow_tree(
         idx, depth, parent, side = stack.pop()
         node_id = len(nodes)
         if parent is not None:
-            nodes[parent][5 if side == "left" else 6] = node_id
+            nodes[parent][4 if side == "left" else 5] = node_id
         record = [node_id, depth, None, None, None, None, int(idx.size)]
         nodes.append(record)
         if depth >= limit or idx.size <= 1:
@@ -211,18 +249,20 @@ def fit_isolation_forest(
     max_samples: int = 256,
     seed: int = 42,
     row_id: Sequence[str] | None = None,
+    n_rows: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Grow a seeded forest on the rows of `df` whose features are all finite.
 
     Returns the node table (forest_nodes' columns without run_id) and psi, the
     rows per tree. `df` holds already scaled features. `row_id` names the
     columns that identify a row for the seeded draw; all columns by default.
+    `n_rows`, when known, is the number of rows with finite features.
     """
     spark = df.sparkSession
     feats = list(features)
     rows = df.where(all_finite(feats))
     ident = list(row_id) if row_id else list(df.columns)
-    n = rows.count()
+    n = rows.count() if n_rows is None else n_rows
     if n == 0:
         raise ValueError("no rows with finite readings to train on")
     psi = min(max_samples, n)
@@ -238,20 +278,21 @@ def fit_isolation_forest(
     # Numbering the bounded pool in one partition is model-sized work.
     pool = pool.withColumn("_pos", F.row_number().over(Window.orderBy(*draw_order)) - 1)
 
-    def draw_positions(batches):
-        for batch in batches:
-            for tree in batch["id"].to_numpy():
-                rng = np.random.default_rng([seed, int(tree)])
-                if psi >= pool_size:
-                    pos = np.arange(pool_size)
-                else:
-                    pos = rng.choice(pool_size, size=psi, replace=False)
-                yield pd.DataFrame({"tree_id": np.int32(tree), "_pos": pos.astype("int32")})
-
-    draws = spark.range(n_estimators).mapInPandas(draw_positions, "tree_id int, _pos int")
-    sample = draws.join(pool.select("_pos", *feats), "_pos")
+    # Tree t takes the psi pool positions that follow a seeded start, wrapping
+    # around. The pool is in hash order, a uniform random permutation of the
+    # rows, so every tree's sample is a uniform psi-subset drawn without
+    # replacement. All of this is JVM-side: n_estimators * psi rows.
+    offset = F.explode(F.sequence(F.lit(0), F.lit(psi - 1)))
+    start_at = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(pool_size))
+    draws = spark.range(n_estimators).select(
+        F.col("id").cast("int").alias("tree_id"), start_at.alias("_start"), offset.alias("_j")
+    ).select("tree_id", F.pmod(F.col("_start") + F.col("_j"), F.lit(pool_size)).cast("int").alias("_pos"))
+    # An explicit partition count keeps adaptive execution from packing all
+    # trees into one task: growing is CPU work, not data volume.
+    slots = max(1, min(n_estimators, 2 * spark.sparkContext.defaultParallelism))
+    sample = draws.join(pool.select("_pos", *feats), "_pos").repartition(slots, "tree_id")
 
-    def grow(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def grow(key, pdf):
         tree = int(key[0])
         rng = np.random.default_rng([seed, tree, 1])
         # Rows enter in position order so a tree does not depend on shuffle order.

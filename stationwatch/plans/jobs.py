@@ -187,3 +187,168 @@ def drift_samples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 def hours(n: int) -> timedelta:
     return timedelta(hours=n)
+
+
+def ks_statistic(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.drift import drift_statistics
+
+    base, cur = drift_samples(spark, folder)
+    return drift_statistics(base, cur).select("feature", "ks_statistic", "n_baseline", "n_current")
+
+
+def ks_p_value(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.drift import drift_statistics
+
+    base, cur = drift_samples(spark, folder)
+    return drift_statistics(base, cur).select("feature", "ks_statistic", "ks_p_value")
+
+
+def wasserstein_distance(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.drift import drift_statistics
+
+    base, cur = drift_samples(spark, folder)
+    return drift_statistics(base, cur).select("feature", "wasserstein_distance")
+
+
+def drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.drift import drift_report as report
+
+    base, cur = drift_samples(spark, folder)
+    return report(base, cur, alpha=ALPHA).select(
+        "feature", "ks_statistic", "ks_p_value", "wasserstein_distance",
+        "n_baseline", "n_current", "drifted",
+    )
+
+
+def drift_detected(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.drift import drift_detected as detected
+
+    return detected(drift_report(spark, folder))
+
+
+def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.scaling import fit_scaler as fit
+
+    return fit(readings(spark, folder))
+
+
+def fit_pca(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.pca import fit_pca as fit
+
+    return fit(readings(spark, folder), FEATURES, 3).axes_frame(spark)
+
+
+def project_pca(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.pca import fit_pca as fit
+    from stationwatch.operators.pca import project_pca as project
+
+    rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
+    return project(rows, fit(rows, FEATURES, 3), prefix="pca").select(
+        "station_id", "record_time", "batch_id", "pca1", "pca2", "pca3"
+    )
+
+
+def eda_pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.pca import fit_pca as fit
+    from stationwatch.operators.pca import project_pca as project
+
+    rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
+    return project(rows, fit(rows, FEATURES, 2), prefix="pc").select(
+        "station_id", "record_time", "batch_id", "pc1", "pc2"
+    )
+
+
+def outlier_map(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.pca import outlier_map as omap
+
+    rows = readings(spark, folder).select(
+        "station_id", "record_time", "batch_id", "is_outlier", *FEATURES
+    )
+    return omap(rows, FEATURES, 3).select(
+        "station_id", "record_time", "batch_id", "is_outlier", "pc1", "pc2", "pc3",
+        "label", "time_shade",
+    )
+
+
+def contamination_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.detection import contamination_threshold as threshold_of
+
+    model = current_model(spark, folder)
+    rows = finite_readings(spark, folder).select(*FEATURES)
+    scores = anomaly_scores(rows, model).select("anomaly_score").checkpoint(eager=True)
+    threshold, n, flagged = threshold_of(scores, 0.00125)
+    return spark.createDataFrame(
+        [(threshold, n, flagged)], "threshold double, n_rows bigint, flagged bigint"
+    )
+
+
+def fit_isolation_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Grow the seeded forest on the standardised readings, store it with the
+    scaler under a new version, and return the stored node table."""
+    from stationwatch.plans.training import train_model
+
+    store = model_store(spark, folder, writable=True)
+    run_id = train_model(readings(spark, folder), store).first()["run_id"]
+    return (
+        store.forest_nodes()
+        .where(F.col("run_id") == run_id)
+        .select("tree_id", "node_id", "depth", "feature", "threshold",
+                "left_child", "right_child", "node_size")
+    )
+
+
+def train_initial_model(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.plans.training import train_model
+
+    store = model_store(spark, folder, writable=True)
+    return train_model(readings(spark, folder), store, run_name="initial")
+
+
+def retrain_on_drift(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.plans.training import retrain_on_drift as retrain
+
+    store = model_store(spark, folder, writable=True)
+    return retrain(readings(spark, folder), store, FEATURES, alpha=ALPHA)
+
+
+def backfill_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Rescore the whole table with the current model and write it back as a
+    new readings table (partitioned by date); returns the written rows."""
+    from stationwatch.plans.training import backfill_labels as backfill
+    from stationwatch.sources.tables import write_readings
+
+    model = current_model(spark, folder)
+    rescored = backfill(readings(spark, folder), model)
+    out = new_work_path(spark, "readings-backfilled")
+    write_readings(rescored, out, mode="overwrite")
+    return spark.read.parquet(out).select(
+        "station_id", "record_time", *FEATURES, "batch_id", "anomaly_score",
+        "is_outlier", "model_version",
+    )
+
+
+def save_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the current model under a fresh version, load it back and score
+    the readings with the reloaded copy."""
+    from stationwatch.plans.models import new_version
+    from stationwatch.plans.models import save_model as save
+
+    store = model_store(spark, folder, writable=True)
+    model = load_model(store)
+    version = new_version()
+    run = store.runs().where(F.col("run_id") == model.run_id).first().asDict()
+    run.pop("run_id")
+    run["run_name"] = f"copy of {model.run_id}"
+    save(
+        store,
+        version,
+        store.scaler_params().where(F.col("run_id") == model.run_id).dropDuplicates(["feature"]),
+        store.forest_nodes().where(F.col("run_id") == model.run_id).dropDuplicates(["tree_id", "node_id"]),
+        run,
+        input_example=readings(spark, folder).where(all_finite(FEATURES)).select(*FEATURES).limit(1),
+    )
+    reloaded = load_model(store, version)
+    rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
+    return detect_outliers(rows, reloaded).select(
+        "station_id", "record_time", "batch_id", "anomaly_score", "is_outlier", "model_version"
+    )

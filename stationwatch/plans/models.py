@@ -240,7 +240,7 @@ def load_model(
         raise LookupError(f"model {version} has no stored forest")
     if n_nodes > MAX_FOREST_NODES:
         raise ValueError(f"forest of {n_nodes} nodes exceeds the {MAX_FOREST_NODES}-node limit")
-    nodes: pd.DataFrame = nodes_df.toPandas()
+    nodes: pd.DataFrame = nodes_df.toArrow().to_pandas()
     forest = PackedForest.from_nodes(nodes, feats)
     run = store.runs().where(F.col("run_id") == version).limit(1).collect()
     params: dict[str, str] = {}

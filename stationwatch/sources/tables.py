@@ -42,7 +42,8 @@ def create_readings_table(spark: SparkSession, name: str, location: str) -> None
 
 def with_record_date(df: DataFrame) -> DataFrame:
     """Add the partition column: the UTC date of record_time."""
-    return df.withColumn("record_date", F.to_date(F.convert_timezone(F.lit("UTC"), "record_time")))
+    day = F.floor(F.unix_micros("record_time") / F.lit(86_400_000_000)).cast("int")
+    return df.withColumn("record_date", F.date_from_unix_date(day))
 
 
 def write_readings(df: DataFrame, path: str, mode: str = "append") -> None:
