@@ -23,7 +23,8 @@ def anomaly_scores(df: DataFrame, model: AnomalyModel, score_col: str = "anomaly
     model.check_input(df)
     df = spread(df)
     scaled = scaled_columns(model.scaler)
-    score = anomaly_score_column(df.sparkSession, model.forest, model.sample_size, scaled)
+    spark = df.sparkSession
+    score = anomaly_score_column(spark, model.broadcast_forest(spark), model.sample_size, scaled)
     return df.withColumn(score_col, score)
 
 

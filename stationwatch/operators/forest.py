@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -184,11 +185,12 @@ class PackedForest:
 
 
 def anomaly_score_column(
-    spark, forest: PackedForest, sample_size: int, scaled: Sequence[Column]
+    spark, forest: "PackedForest | Broadcast", sample_size: int, scaled: Sequence[Column]
 ) -> Column:
     """Score s = 2^(-mean path length / c(sample_size)) of already scaled
-    features, null when any feature is not finite."""
-    holder = spark.sparkContext.broadcast(forest)
+    features, null when any feature is not finite. `forest` is a packed
+    forest or a broadcast of one (reused across micro-batches)."""
+    holder = forest if isinstance(forest, Broadcast) else spark.sparkContext.broadcast(forest)
     norm = float(average_path_length(np.array([sample_size]))[0])
 
     @F.pandas_udf(T.DoubleType())

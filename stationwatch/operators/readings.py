@@ -8,6 +8,7 @@ from datetime import datetime
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stationwatch.config import FEATURES
 from stationwatch.functions.columns import reading_tiebreak
@@ -63,7 +64,7 @@ def training_cutoff(df: DataFrame) -> DataFrame:
     return df.agg(F.max("record_time").alias("cutoff"))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _round_pct(part: pd.Series, whole: pd.Series) -> pd.Series:
     # Python's round: half to even on the exact binary value (0.125 -> 0.12,
     # 2.675 -> 2.67), which Spark's bround does not reproduce for every value.
@@ -73,7 +74,7 @@ def _round_pct(part: pd.Series, whole: pd.Series) -> pd.Series:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _summary_text(normal_pct: pd.Series, normal: pd.Series, outlier_pct: pd.Series, outlier: pd.Series) -> pd.Series:
     # repr of a float is its shortest form with at least one decimal.
     return pd.Series(

@@ -352,3 +352,138 @@ def save_model(spark: SparkSession, folder: str) -> DataFrame:
     return detect_outliers(rows, reloaded).select(
         "station_id", "record_time", "batch_id", "anomaly_score", "is_outlier", "model_version"
     )
+
+
+def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw topic records."""
+    return read_table(spark, folder, "sensor_messages")
+
+
+def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.sources.messages import decode_messages as decode
+
+    return decode(messages(spark, folder)).select(
+        "ingest_id", "station_id", "event_time", *FEATURES, "malformed"
+    )
+
+
+def quarantine_malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write malformed records with their raw text to a quarantine table and
+    return it."""
+    from stationwatch.sources.messages import quarantine_malformed
+
+    out = new_work_path(spark, "quarantine")
+    quarantine_malformed(messages(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every stored reading as a replay message, write the messages as
+    text files and return them with the row they came from."""
+    from stationwatch.sources.messages import encode_messages as encode
+    from stationwatch.sources.messages import write_messages
+
+    encoded = encode(readings(spark, folder)).select("station_id", "record_time", "batch_id", "value")
+    write_messages(encoded, new_work_path(spark, "replay-messages"))
+    return encoded
+
+
+def stamp_record_time(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.sources.messages import decode_messages as decode
+    from stationwatch.sources.messages import stamp_record_time as stamp
+
+    decoded = decode(messages(spark, folder), keep=("ingest_id", "broker_time", "payload"))
+    return stamp(decoded).select(
+        "ingest_id", "broker_time", "event_time", "record_time", "lateness_seconds"
+    )
+
+
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribe to the recorded topic from its start and land every record
+    unchanged; returns the landed records."""
+    from stationwatch.sources.messages import RECORD_DDL
+    from stationwatch.streaming.scoring import read_sink, read_table_stream, write_scored_stream
+
+    sink = new_work_path(spark, "landed-messages")
+    checkpoint = new_work_path(spark, "landed-messages-checkpoint")
+    for _ in range(2):  # a restart from the checkpoint adds nothing
+        stream = read_table_stream(spark, folder, "sensor_messages", RECORD_DDL)
+        _drain(write_scored_stream(stream, sink, checkpoint, trigger={"availableNow": True}))
+    return read_sink(spark, sink)
+
+
+def _run_scoring(spark: SparkSession, folder: str, refresh: bool, preview: str | None):
+    from stationwatch.sources.messages import RECORD_DDL
+    from stationwatch.streaming.scoring import read_table_stream, score_message_stream
+
+    store = model_store(spark, folder)
+    sink = new_work_path(spark, "scored-stream")
+    checkpoint = new_work_path(spark, "scored-stream-checkpoint")
+    for _ in range(2):  # a restart from the checkpoint neither loses nor repeats
+        stream = read_table_stream(spark, folder, "sensor_messages", RECORD_DDL)
+        _drain(
+            score_message_stream(
+                stream, store, sink, checkpoint, refresh_model=refresh, preview=preview,
+                trigger={"availableNow": True},
+            )
+        )
+    return sink
+
+
+def score_message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.streaming.scoring import SCORED_STREAM_COLUMNS, read_sink
+
+    return read_sink(spark, _run_scoring(spark, folder, False, None)).select(*SCORED_STREAM_COLUMNS)
+
+
+def score_stream_with_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.streaming.scoring import SCORED_STREAM_COLUMNS, read_sink
+
+    return read_sink(spark, _run_scoring(spark, folder, True, None)).select(*SCORED_STREAM_COLUMNS)
+
+
+def preview_scored_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.streaming.scoring import read_sink
+
+    preview = new_work_path(spark, "scored-preview")
+    _run_scoring(spark, folder, False, preview)
+    return read_sink(spark, preview).select(
+        "ingest_id", "station_id", *FEATURES, "is_outlier", "model_version"
+    )
+
+
+def write_scored_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the scored readings into a new table exactly once, across a
+    restart; returns the sink table."""
+    from stationwatch.streaming.scoring import read_sink, read_table_stream
+    from stationwatch.streaming.scoring import write_scored_stream as write
+
+    schema = readings(spark, folder).schema
+    sink = new_work_path(spark, "readings-sink")
+    checkpoint = new_work_path(spark, "readings-sink-checkpoint")
+    for _ in range(2):
+        stream = read_table_stream(spark, folder, "scored_readings", schema)
+        _drain(write(stream, sink, checkpoint, trigger={"availableNow": True}))
+    return read_sink(spark, sink).select(*READING_COLUMNS)
+
+
+def predict_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "predict_requests")
+
+
+def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.requests import validate_requests as validate
+
+    return validate(predict_requests(spark, folder))
+
+
+def score_prediction_requests(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.requests import score_requests
+
+    return score_requests(predict_requests(spark, folder), current_model(spark, folder))

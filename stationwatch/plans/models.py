@@ -206,6 +206,12 @@ class AnomalyModel:
     def fell_back(self) -> bool:
         return self.requested_run_id is not None and self.requested_run_id != self.run_id
 
+    def broadcast_forest(self, spark: SparkSession):
+        """The packed forest as a broadcast variable, created once per model."""
+        if getattr(self, "_broadcast", None) is None:
+            self._broadcast = spark.sparkContext.broadcast(self.forest)
+        return self._broadcast
+
     def check_input(self, df: DataFrame) -> None:
         """Fail clearly when the input lacks a feature the model needs."""
         missing = [f for f in self.features if f not in df.columns]
