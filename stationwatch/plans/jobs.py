@@ -21,7 +21,9 @@ from stationwatch.operators import readings as R
 from stationwatch.operators.detection import anomaly_scores, detect_outliers, label_predictions
 from stationwatch.operators.scaling import apply_scaler
 from stationwatch.plans.models import ModelStore, load_model, promotion_history
-from stationwatch.sources.tables import read_table, upsert_readings
+from stationwatch.session import ship_package
+from stationwatch.sources.tables import read_table as _read_table
+from stationwatch.sources.tables import upsert_readings
 
 UTC = timezone.utc
 
@@ -35,6 +37,13 @@ FILTER_RANGE = "4h"
 ALPHA = 0.05
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of `folder`; first makes this package importable on the
+    session's Python workers, which the scoring UDFs need."""
+    ship_package(spark)
+    return _read_table(spark, folder, name)
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """The scored readings log."""
     return read_table(spark, folder, "scored_readings")
@@ -43,6 +52,7 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 def model_store(spark: SparkSession, folder: str, writable: bool = False) -> ModelStore:
     """The model tables of `folder`; with `writable`, new versions go to a
     fresh folder under the session's shared folder."""
+    ship_package(spark)
     root = new_work_path(spark, "model-store") if writable else None
     return ModelStore(spark, root=root, base=folder)
 
@@ -185,10 +195,6 @@ def drift_samples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
     )
 
 
-def hours(n: int) -> timedelta:
-    return timedelta(hours=n)
-
-
 def ks_statistic(spark: SparkSession, folder: str) -> DataFrame:
     from stationwatch.operators.drift import drift_statistics
 
@@ -487,3 +493,152 @@ def score_prediction_requests(spark: SparkSession, folder: str) -> DataFrame:
     from stationwatch.operators.requests import score_requests
 
     return score_requests(predict_requests(spark, folder), current_model(spark, folder))
+
+
+# Dashboard queries over the metric samples: evaluation steps and metrics.
+RATE_STEPS = (datetime(2025, 3, 29, 1, tzinfo=UTC), datetime(2025, 3, 31, tzinfo=UTC), timedelta(hours=1))
+INSTANT_STEPS = (datetime(2025, 3, 30, tzinfo=UTC), datetime(2025, 3, 31, tzinfo=UTC), timedelta(hours=1))
+RATE_WINDOW = timedelta(minutes=5)
+RETAINED_END = datetime(2025, 3, 31, tzinfo=UTC)
+RETAINED_SPAN = timedelta(days=2)
+MESSAGES_IN = "broker_topic_messages_in_total"
+BYTES_IN = "broker_topic_bytes_in_total"
+BYTES_OUT = "broker_topic_bytes_out_total"
+FAILED_PRODUCE = "broker_failed_produce_requests_total"
+CPU_IDLE = "process_cpu_idle_ratio"
+PARTITION_COUNT = "replica_partition_count"
+
+
+def metric_samples(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "metric_samples")
+
+
+def _rates(spark: SparkSession, folder: str, metrics: list[str]) -> DataFrame:
+    from stationwatch.operators.series import counter_rate as rate
+
+    samples = metric_samples(spark, folder).where(F.col("metric").isin(*metrics))
+    return rate(samples, *RATE_STEPS, RATE_WINDOW)
+
+
+def select_series(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import select_series as select
+
+    return select(
+        metric_samples(spark, folder),
+        BYTES_IN,
+        [("job", "=", "brokers"), ("topic", "=~", "station-.*"), ("instance", "!=", "")],
+    )
+
+
+def label_values(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import label_values as values
+
+    return values(metric_samples(spark, folder), MESSAGES_IN, "instance", [("job", "=", "brokers")])
+
+
+def series_at(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import series_at as at
+
+    return at(metric_samples(spark, folder), *INSTANT_STEPS, RATE_WINDOW).select(
+        "metric", "job", "instance", "topic", "step_ts", "value", "sample_ts"
+    )
+
+
+def counter_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return _rates(spark, folder, [MESSAGES_IN])
+
+
+def counter_irate(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import counter_irate as irate
+
+    samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(FAILED_PRODUCE))
+    return irate(samples, *RATE_STEPS, RATE_WINDOW)
+
+
+def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import counter_increase as increase
+
+    samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(MESSAGES_IN))
+    out = increase(samples, RETAINED_END, RETAINED_END, RETAINED_SPAN, RETAINED_SPAN)
+    return out.select("metric", "job", "instance", "topic", "increase")
+
+
+def aggregate_series(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import aggregate_series as aggregate
+
+    return aggregate(_rates(spark, folder, [MESSAGES_IN]), "rate", "sum", by=["topic"])
+
+
+def transform_series(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import series_at as at
+    from stationwatch.operators.series import transform_series as transform
+
+    samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(CPU_IDLE))
+    busy = transform(at(samples, *INSTANT_STEPS, RATE_WINDOW), -100.0, 100.0, metric="cpu_busy_percent")
+    return busy.select("metric", "job", "instance", "topic", "step_ts", "value")
+
+
+def threshold_status(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import threshold_status as status
+
+    return status(transform_series(spark, folder)).select(
+        "job", "instance", "topic", "step_ts", "value", "band"
+    )
+
+
+def series_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import series_ratio as ratio
+
+    return ratio(_rates(spark, folder, [BYTES_OUT, BYTES_IN]), BYTES_OUT, BYTES_IN)
+
+
+def merge_series(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import pivot_metrics
+
+    rates = _rates(spark, folder, [MESSAGES_IN, BYTES_IN, BYTES_OUT])
+    return pivot_metrics(
+        rates, "rate", {MESSAGES_IN: "messages_in", BYTES_IN: "bytes_in", BYTES_OUT: "bytes_out"}
+    )
+
+
+def reduce_series(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import reduce_series as reduce
+
+    return reduce(metric_samples(spark, folder))
+
+
+def sort_series(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.series import reduce_series as reduce
+    from stationwatch.operators.series import sort_series as sort
+
+    samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(PARTITION_COUNT))
+    current = reduce(samples).where(F.col("last_not_nan").isNotNull()).select(
+        "metric", "job", "instance", "topic", F.col("last_not_nan").alias("value")
+    )
+    return sort(current)
+
+
+def weighted_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    from stationwatch.operators.baseline import weighted_baseline as baseline
+
+    rows = readings(spark, folder).select("station_id", "record_time", "batch_id", "temperature")
+    return baseline(rows, "temperature", keep=300, default=None)
+
+
+def export_training_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump the whole readings table to a headed CSV snapshot and return the
+    snapshot as read back."""
+    from stationwatch.sources.snapshots import export_snapshot_csv, read_snapshot_csv
+
+    path = new_work_path(spark, "training-snapshot")
+    export_snapshot_csv(readings(spark, folder).select(*READING_COLUMNS), path)
+    return read_snapshot_csv(spark, path)
+
+
+def latest_rescored_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most recent readings that the current stored model flags:
+    rescore the whole table, then take the top ten by time."""
+    model = current_model(spark, folder)
+    rows = readings(spark, folder).select(*READING_COLUMNS)
+    rescored = detect_outliers(rows, model).select(*READING_COLUMNS)
+    return R.latest_anomalies(rescored, 10)
