@@ -123,10 +123,8 @@ def upsert_readings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rows_since_training(spark: SparkSession, folder: str) -> DataFrame:
-    store = model_store(spark, folder)
-    model = load_model(store)
-    cutoff = store.runs().where(F.col("run_id") == model.run_id).first()["train_to"]
-    return R.rows_since(readings(spark, folder), cutoff).select(*READING_COLUMNS)
+    model = current_model(spark, folder)
+    return R.rows_since(readings(spark, folder), model.run["train_to"]).select(*READING_COLUMNS)
 
 
 def apply_scaler_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,26 +166,52 @@ class Resolution:
         return self.requested_run_id != self.run_id
 
 
+@dataclass
+class Catalog:
+    """The store's model metadata, fetched once: run records, promotions,
+    scaler rows and the runs that have a stored forest. All are small:
+    one row per run, promotion or (run, feature)."""
+
+    runs: pd.DataFrame
+    promotions: pd.DataFrame
+    scaler: pd.DataFrame
+    with_model: set[str]
+
+    @classmethod
+    def read(cls, store: ModelStore) -> "Catalog":
+        runs = store.runs().toArrow().to_pandas()
+        promotions = store.promotions().toArrow().to_pandas()
+        scaler = store.scaler_params().toArrow().to_pandas()
+        forest_runs = {
+            r[0] for r in store.forest_nodes().select("run_id").distinct().collect()
+        }
+        return cls(runs, promotions, scaler, set(scaler["run_id"]) & forest_runs)
+
+    def run(self, run_id: str) -> dict | None:
+        found = self.runs[self.runs["run_id"] == run_id]
+        return None if found.empty else found.iloc[0].to_dict()
+
+    def fallback(self) -> str | None:
+        """The earliest-started run with a stored model."""
+        cands = self.runs[self.runs["run_id"].isin(self.with_model)]
+        if cands.empty:
+            return None
+        return cands.sort_values(["start_time", "run_id"]).iloc[0]["run_id"]
+
+    def resolve(self) -> Resolution:
+        fallback = self.fallback()
+        if fallback is None:
+            raise LookupError("no run in the model store has a stored model")
+        if self.promotions.empty:
+            return Resolution(None, fallback)
+        requested = self.promotions.sort_values("promo_seq").iloc[-1]["run_id"]
+        return Resolution(requested, requested if requested in self.with_model else fallback)
+
+
 def resolve_current(store: ModelStore) -> Resolution:
     """The run named by the highest promo_seq, or the earliest-started run with
     a stored model when that run has none (or nothing was promoted)."""
-    history = promotion_history(store).orderBy(F.desc("promo_seq")).limit(1).collect()
-    if history:
-        row = history[0]
-        if row["serving_run_id"] is None:
-            raise LookupError("no run in the model store has a stored model")
-        return Resolution(row["run_id"], row["serving_run_id"])
-    first = (
-        store.runs()
-        .join(runs_with_model(store), "run_id")
-        .orderBy("start_time", "run_id")
-        .select("run_id")
-        .limit(1)
-        .collect()
-    )
-    if not first:
-        raise LookupError("no run in the model store has a stored model")
-    return Resolution(None, first[0]["run_id"])
+    return Catalog.read(store).resolve()
 
 
 @dataclass
@@ -201,6 +227,7 @@ class AnomalyModel:
     params: dict[str, str] = field(default_factory=dict)
     n_nodes: int = 0
     requested_run_id: str | None = None
+    run: dict = field(default_factory=dict)
 
     @property
     def fell_back(self) -> bool:
@@ -219,43 +246,59 @@ class AnomalyModel:
             raise ValueError(f"input lacks model features {missing}; it has {df.columns}")
 
 
+def _py(value):
+    """A pandas scalar as a plain Python value (Timestamp to datetime, NA to None)."""
+    if value is None or (not isinstance(value, (dict, list, str)) and pd.isna(value)):
+        return None
+    if isinstance(value, pd.Timestamp):
+        return value.to_pydatetime()
+    return value
+
+
 def load_model(
     store: ModelStore, version: str | None = None, features: Sequence[str] = FEATURES
 ) -> AnomalyModel:
     """Load a named version, or the current one (with its fallback)."""
+    catalog = Catalog.read(store)
     if version is None:
-        res = resolve_current(store)
+        res = catalog.resolve()
         version, requested = res.run_id, res.requested_run_id
     else:
         requested = version
     feats = tuple(features)
-    scaler_rows = store.scaler_params().where(F.col("run_id") == version).collect()
+    scaler_rows = catalog.scaler[catalog.scaler["run_id"] == version].to_dict("records")
     # Repeated copies of a scaler row are allowed; they carry equal values.
     stats = scaler_from_rows(scaler_rows, feats)
     stored = sorted({r["feature"] for r in scaler_rows})
     if stored != sorted(feats):
         raise ValueError(f"model {version} was fitted on {stored}, not {sorted(feats)}")
-    nodes_df = (
+    # A forest is bounded by its parameters; fetching one row past the limit
+    # tells an oversized forest apart without pulling all of it.
+    nodes: pd.DataFrame = (
         store.forest_nodes()
         .where(F.col("run_id") == version)
-        .dropDuplicates(["tree_id", "node_id"])
         .drop("run_id")
+        .limit(MAX_FOREST_NODES + 1)
+        .toArrow()
+        .to_pandas()
     )
-    n_nodes = nodes_df.count()
+    if len(nodes) > MAX_FOREST_NODES:
+        raise ValueError(f"forest of model {version} exceeds the {MAX_FOREST_NODES}-node limit")
+    nodes = nodes.drop_duplicates(["tree_id", "node_id"])
+    n_nodes = len(nodes)
     if n_nodes == 0:
         raise LookupError(f"model {version} has no stored forest")
-    if n_nodes > MAX_FOREST_NODES:
-        raise ValueError(f"forest of {n_nodes} nodes exceeds the {MAX_FOREST_NODES}-node limit")
-    nodes: pd.DataFrame = nodes_df.toArrow().to_pandas()
     forest = PackedForest.from_nodes(nodes, feats)
-    run = store.runs().where(F.col("run_id") == version).limit(1).collect()
+    run = catalog.run(version)
     params: dict[str, str] = {}
     sample_size = None
     threshold = None
     if run:
-        params = dict(run[0]["params"] or {})
-        sample_size = run[0]["sample_size"]
-        threshold = run[0]["score_threshold"]
+        raw = run.get("params")
+        # Arrow hands a map over as a list of (key, value) pairs.
+        params = dict(raw) if isinstance(raw, (dict, list)) else {}
+        sample_size = _py(run.get("sample_size"))
+        threshold = _py(run.get("score_threshold"))
     if sample_size is None:
         sample_size = int(nodes.loc[nodes["node_id"] == 0, "node_size"].max())
     if threshold is None:
@@ -273,6 +316,7 @@ def load_model(
         params=params,
         n_nodes=int(n_nodes),
         requested_run_id=requested,
+        run={k: _py(v) for k, v in (run or {}).items() if k != "params" and k != "metrics"},
     )
 
 
