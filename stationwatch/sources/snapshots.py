@@ -65,6 +65,10 @@ def read_snapshot_csv(
     wanted = dict(types or READING_TYPES)
     raw = (
         spark.read.options(**_CSV_OPTIONS)
+        # Null is written as an unquoted empty field and empty text as "".
+        # A null marker that never occurs in text makes the reader keep the
+        # two apart instead of reading both as null.
+        .option("nullValue", "\u0000")
         .option("inferSchema", "false")
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
