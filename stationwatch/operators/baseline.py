@@ -2,29 +2,42 @@
 
 A station's baseline at a row is the weighted mean of up to `keep` most
 recent earlier finite values, the j-th oldest of n (j from 0) weighing
-1 + 0.5 j / (n - 1). With S = sum x and T = sum idx * x over those values
-(idx their running position among the station's finite values, the oldest
-being `first`), the weighted sum is S + 0.5 (T - first * S) / (n - 1) and the
-weights sum to 1.25 n.
+1 + 0.5 j / (n - 1). Number the station's finite values 1, 2, ... in order
+and let P(k) and Q(k) be the prefix sums of x and of idx * x up to value k.
+For a row with c finite values before it, the n = min(c, keep) wanted values
+are those numbered c - n + 1 .. c, so with S = P(c) - P(c - n) and
+T = Q(c) - Q(c - n) the weighted sum is S + 0.5 (T - (c - n + 1) S) / (n - 1)
+and the weights sum to 1.25 n.
 
-Two windows over the station's rows do it: a running count of finite values
-gives each row the number `before` of finite values strictly before it, and
-a range frame over that number, (before - keep, before - 1], holds exactly
-the wanted values. T and first * S are DECIMAL sums, so their difference
-keeps its precision however long the history is.
+The plan never puts a station in one task and never re-aggregates a frame:
+
+1. rows are range-partitioned by (station, order) into slices, so a busy
+   station spans many tasks; running counts and sums are taken inside each
+   slice, and the slices are checkpointed;
+2. a table with one row per (station, slice) turns slice totals into the
+   offsets that make those running values station-wide;
+3. P(c - keep) and Q(c - keep) come from an equi-join on (station, value
+   number) with the finite rows themselves, a key no station can make hot.
+
+P and Q are DECIMAL sums, so their differences lose nothing however long a
+station's history is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwatch.functions.columns import is_finite
 
-# Exact types of the frame sums: readings below 1e20 with 8 decimals, and
-# positions below 1e10 per station, so a product needs no rounding.
-_VALUE = "decimal(28,8)"
-_POSITION = "decimal(10,0)"
+# Exact types: readings below 1e19 with 8 decimals and counts below 1e10 per
+# station, so a count times a reading needs no rounding (38 digits).
+_VALUE = "decimal(27,8)"
+_COUNT = "decimal(10,0)"
+
+
+def _times(count: Column, value: Column) -> Column:
+    return count.cast(_COUNT) * value.cast(_VALUE)
 
 
 def weighted_baseline(
@@ -34,44 +47,98 @@ def weighted_baseline(
     default: float | None = None,
     station_col: str = "station_id",
     order: tuple[str, ...] = ("record_time", "batch_id"),
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Append `baseline`: the weighted mean of the station's up to `keep`
     earlier finite values of `feature`, ordered by `order` then the value
     (nulls last); `default` with no earlier value, the value itself with
     one. The row's own value never counts."""
+    spark = df.sparkSession
     x = F.col(feature)
-    ok = is_finite(x)
-    rows_order = [F.col(c).asc_nulls_last() for c in order] + [x.asc_nulls_last()]
-    running = (
-        Window.partitionBy(station_col)
-        .orderBy(*rows_order)
+    keys = [F.col(station_col).asc_nulls_first()] + [F.col(c).asc_nulls_last() for c in order]
+    keys.append(x.asc_nulls_last())
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    station = F.col(station_col)
+
+    ok = F.when(is_finite(x), F.lit(1)).otherwise(F.lit(0))
+    value = F.when(is_finite(x), x.try_cast(_VALUE))
+    local = (
+        Window.partitionBy(station_col, "_slice")
+        .orderBy("_row")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    with_before = df.withColumn(
-        "_before",
-        F.sum(F.when(ok, F.lit(1)).otherwise(F.lit(0))).over(running) - F.when(ok, 1).otherwise(0),
+    sliced = (
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("_ok", ok)
+        .withColumn("_x", value)
+        .withColumn("_n_loc", F.sum("_ok").over(local))
+        .withColumn("_p_loc", F.sum("_x").over(local))
+        .withColumn("_q_loc", F.sum(_times(F.col("_n_loc"), F.col("_x"))).over(local))
+        .checkpoint(eager=True)
+    )
+
+    # One row per (station, slice): totals, then station-wide offsets.
+    totals = sliced.groupBy(station_col, "_slice").agg(
+        F.sum("_ok").alias("_n"),
+        F.sum("_x").alias("_p"),
+        F.sum(_times(F.col("_n_loc"), F.col("_x"))).alias("_q"),
+    )
+    before = Window.partitionBy(station_col).orderBy("_slice").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    frame = (
-        Window.partitionBy(station_col).orderBy("_before").rangeBetween(-keep, -1)
+    totals = totals.withColumn("_n_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    totals = totals.withColumn(
+        "_own_q", F.coalesce(F.col("_q"), F.lit(0)) + _times(F.col("_n_off"), F.coalesce(F.col("_p"), F.lit(0)))
     )
-    value = F.when(ok, x.try_cast(_VALUE))
-    position = (F.col("_before") + 1).cast(_POSITION)
-    staged = with_before.select(
+    offsets = totals.select(
+        station_col,
+        "_slice",
+        "_n_off",
+        F.coalesce(F.sum("_p").over(before), F.lit(0)).alias("_p_off"),
+        F.coalesce(F.sum("_own_q").over(before), F.lit(0)).alias("_q_off"),
+    )
+
+    # Station-wide running values, including the row itself.
+    numbered = sliced.join(offsets, [station_col, "_slice"]).select(
         *df.columns,
-        "_before",
-        F.sum(value).over(frame).alias("_s"),
-        F.sum(F.when(ok, x)).over(frame).alias("_sum"),
-        F.sum(value * position).over(frame).alias("_t"),
-        F.count(value).over(frame).alias("_n"),
+        "_ok",
+        "_x",
+        (F.col("_n_off") + F.col("_n_loc")).alias("_idx"),
+        (F.col("_p_off") + F.coalesce(F.col("_p_loc"), F.lit(0))).alias("_p_in"),
+        (
+            F.col("_q_off")
+            + F.coalesce(F.col("_q_loc"), F.lit(0))
+            + _times(F.col("_n_off"), F.coalesce(F.col("_p_loc"), F.lit(0)))
+        ).alias("_q_in"),
     )
-    n = F.col("_n")
-    first = (F.col("_before") - n + 1).cast(_POSITION)
-    tilt = (F.col("_t") - first * F.col("_s")).cast("double")
-    s = F.col("_sum")
-    weighted = (s + F.lit(0.5) * tilt / (n - 1).cast("double")) / (F.lit(1.25) * n)
-    baseline = (
-        F.when(n == 0, F.lit(default).cast("double"))
-        .when(n == 1, s)
-        .otherwise(weighted)
+    c = F.col("_idx") - F.col("_ok")
+    rows = numbered.select(
+        *df.columns,
+        c.alias("_c"),
+        (F.col("_p_in") - F.coalesce(F.col("_x"), F.lit(0))).alias("_p_c"),
+        (F.col("_q_in") - F.coalesce(_times(F.col("_idx"), F.col("_x")), F.lit(0))).alias("_q_c"),
+        F.when(c > keep, c - keep).alias("_edge"),
     )
-    return staged.withColumn("baseline", baseline).drop("_before", "_s", "_sum", "_t", "_n")
+    edges = numbered.where(F.col("_ok") == 1).select(
+        F.col(station_col).alias("_e_station"),
+        F.col("_idx").alias("_e_idx"),
+        F.col("_p_in").alias("_p_edge"),
+        F.col("_q_in").alias("_q_edge"),
+    )
+    joined = rows.join(
+        edges,
+        station.eqNullSafe(F.col("_e_station")) & (F.col("_edge") == F.col("_e_idx")),
+        "left",
+    )
+    n = F.least(F.col("_c"), F.lit(keep))
+    s_dec = F.col("_p_c") - F.coalesce(F.col("_p_edge"), F.lit(0))
+    t_dec = F.col("_q_c") - F.coalesce(F.col("_q_edge"), F.lit(0))
+    first = F.col("_c") - n + 1
+    tilt = (t_dec - _times(first, s_dec)).cast("double")
+    s = s_dec.cast("double")
+    weighted = (s + F.lit(0.5) * tilt / (n - 1).cast("double")) / (F.lit(1.25) * n)
+    baseline = F.when(n == 0, F.lit(default).cast("double")).when(n == 1, s).otherwise(weighted)
+    return joined.select(*df.columns, baseline.alias("baseline"))
