@@ -48,24 +48,28 @@ def label_predictions(df: DataFrame, flag: str = "is_outlier") -> DataFrame:
 
 
 def contamination_threshold(
-    scores: DataFrame, contamination: float | str = 0.00125, score_col: str = "anomaly_score"
-) -> tuple[float, int, int]:
+    scores: DataFrame,
+    contamination: float | str = 0.00125,
+    score_col: str = "anomaly_score",
+    n_rows: int | None = None,
+) -> tuple[float | None, int, int]:
     """(threshold, n_rows, flagged): the (1 - contamination) quantile of the
     non-null scores with linear interpolation, the number of scores, and how
     many lie strictly above it. `"auto"` gives the fixed cut-off 0.5.
 
     The quantile is exact at any size (see functions.quantile); persist or
-    checkpoint `scores` first, because it is scanned a few times.
+    checkpoint `scores` first, because it may be scanned more than once.
+    `n_rows`, the number of non-null scores, saves a pass when known.
     """
     col = F.col(score_col)
     if contamination == "auto":
         threshold = 0.5
-        n = scores.where(col.isNotNull()).count()
+        n = n_rows if n_rows is not None else scores.where(col.isNotNull()).count()
     else:
         c = float(contamination)
         if not 0.0 < c <= 0.5:
             raise ValueError("contamination must be in (0, 0.5] or 'auto'")
-        threshold, n = linear_quantile(scores, score_col, 1.0 - c)
+        threshold, n = linear_quantile(scores, score_col, 1.0 - c, n_rows)
     if threshold is None:
         return None, 0, 0
     flagged = scores.where(col > F.lit(threshold)).count()

@@ -2,7 +2,7 @@
 
 Growing: a seeded hash picks a pool of at most n_estimators * psi rows; each
 tree draws psi distinct pool positions; the drawn rows are shuffled to their
-tree and every tree grows inside its own `applyInPandas` group of psi rows.
+tree, and each task grows its trees (psi rows each) in one `mapInPandas` call.
 Nothing scales with the input beyond one hash and one bounded top-k.
 
 Scoring: the forest is a node table of at most n_estimators * (2 psi - 1) rows,
@@ -294,18 +294,26 @@ def fit_isolation_forest(
     slots = max(1, min(n_estimators, 2 * spark.sparkContext.defaultParallelism))
     sample = draws.join(pool.select("_pos", *feats), "_pos").repartition(slots, "tree_id")
 
-    def grow(key, pdf):
-        tree = int(key[0])
-        rng = np.random.default_rng([seed, tree, 1])
-        # Rows enter in position order so a tree does not depend on shuffle order.
-        pdf = pdf.sort_values("_pos")
-        nodes = _grow_tree(pdf[feats].to_numpy(dtype="float64"), feats, rng, limit)
-        out = pd.DataFrame(
-            nodes,
-            columns=["node_id", "depth", "feature", "threshold", "left_child", "right_child", "node_size"],
-        )
-        out.insert(0, "tree_id", tree)
-        return out.astype(
+    node_columns = ["node_id", "depth", "feature", "threshold", "left_child", "right_child", "node_size"]
+
+    def grow_trees(batches):
+        # A partition holds whole trees (hash-partitioned on tree_id), at most
+        # its share of n_estimators * psi rows, sorted by tree and position.
+        batches = [b for b in batches if not b.empty]
+        if not batches:
+            return
+        part = pd.concat(batches, ignore_index=True)
+        trees = part["tree_id"].to_numpy()
+        values = part[feats].to_numpy(dtype="float64")
+        bounds = np.flatnonzero(np.diff(trees)) + 1
+        frames = []
+        for lo, hi in zip(np.r_[0, bounds], np.r_[bounds, len(trees)]):
+            tree = int(trees[lo])
+            rng = np.random.default_rng([seed, tree, 1])
+            out = pd.DataFrame(_grow_tree(values[lo:hi], feats, rng, limit), columns=node_columns)
+            out.insert(0, "tree_id", tree)
+            frames.append(out)
+        yield pd.concat(frames, ignore_index=True).astype(
             {
                 "tree_id": "int32",
                 "node_id": "int32",
@@ -317,5 +325,9 @@ def fit_isolation_forest(
             }
         )
 
-    forest = sample.groupBy("tree_id").applyInPandas(grow, FOREST_NODE_SCHEMA)
+    forest = (
+        sample.sortWithinPartitions("tree_id", "_pos")
+        .select("tree_id", *feats)
+        .mapInPandas(grow_trees, FOREST_NODE_SCHEMA)
+    )
     return forest, psi

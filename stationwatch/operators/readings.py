@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stationwatch.config import FEATURES
 from stationwatch.functions.columns import reading_tiebreak
@@ -64,57 +62,36 @@ def training_cutoff(df: DataFrame) -> DataFrame:
     return df.agg(F.max("record_time").alias("cutoff"))
 
 
-@F.pandas_udf(T.DoubleType())
-def _round_pct(part: pd.Series, whole: pd.Series) -> pd.Series:
-    # Python's round: half to even on the exact binary value (0.125 -> 0.12,
-    # 2.675 -> 2.67), which Spark's bround does not reproduce for every value.
-    return pd.Series(
-        [None if w == 0 else round(p / w * 100, 2) for p, w in zip(part, whole)],
-        dtype="float64",
-    )
+def summary_values(n_rows: int, normal: int, outlier: int) -> tuple[float | None, float | None, str | None]:
+    """Percentages rounded to 2 decimals from the exact binary value, halves
+    to even (Python's round: 0.125 -> 0.12, 2.675 -> 2.67), and the one-line
+    summary with each percentage in shortest form (99.87, 0.1, 100.0)."""
+    if not n_rows:
+        return None, None, None
+    normal_pct = round(normal / n_rows * 100, 2)
+    outlier_pct = round(outlier / n_rows * 100, 2)
+    text = f"Normal Datapoints ({normal_pct!r}%): {normal} - Outliers ({outlier_pct!r}%): {outlier}"
+    return normal_pct, outlier_pct, text
 
 
-@F.pandas_udf(T.StringType())
-def _summary_text(normal_pct: pd.Series, normal: pd.Series, outlier_pct: pd.Series, outlier: pd.Series) -> pd.Series:
-    # repr of a float is its shortest form with at least one decimal.
-    return pd.Series(
-        [
-            f"Normal Datapoints ({a!r}%): {int(b)} - Outliers ({c!r}%): {int(d)}"
-            for a, b, c, d in zip(normal_pct, normal, outlier_pct, outlier)
-        ]
-    )
+SUMMARY_DDL = (
+    "n_rows bigint, normal_datapoints bigint, outlier_datapoints bigint, unlabelled bigint, "
+    "normal_pct double, outlier_pct double, summary string"
+)
 
 
 def label_summary(df: DataFrame, flag: str = "is_outlier") -> DataFrame:
     """Normal, outlier and unlabelled counts, their percentages and the
-    one-line summary a training run logs."""
-    counts = df.agg(
+    one-line summary a training run logs. The counts are one partial
+    aggregation; the rounding of that single row happens on the driver."""
+    r = df.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(~F.col(flag)).cast("bigint").alias("normal_datapoints"),
         F.count_if(F.col(flag)).cast("bigint").alias("outlier_datapoints"),
         F.count_if(F.col(flag).isNull()).cast("bigint").alias("unlabelled"),
-    )
-    return summarise_counts(counts)
-
-
-def summarise_counts(counts: DataFrame) -> DataFrame:
-    """Percentages and summary text from n_rows, normal and outlier counts.
-    `counts` is an aggregate of a few rows, so the Python rounding is cheap."""
-    with_pct = counts.withColumn(
-        "normal_pct", _round_pct(F.col("normal_datapoints"), F.col("n_rows"))
-    ).withColumn("outlier_pct", _round_pct(F.col("outlier_datapoints"), F.col("n_rows")))
-    return with_pct.withColumn(
-        "summary",
-        F.when(
-            F.col("n_rows") > 0,
-            _summary_text(
-                F.col("normal_pct"),
-                F.col("normal_datapoints"),
-                F.col("outlier_pct"),
-                F.col("outlier_datapoints"),
-            ),
-        ),
-    )
+    ).first()
+    values = summary_values(r["n_rows"], r["normal_datapoints"], r["outlier_datapoints"])
+    return df.sparkSession.createDataFrame([(*r, *values)], SUMMARY_DDL)
 
 
 def latest_anomalies(df: DataFrame, limit: int = 10) -> DataFrame:

@@ -6,8 +6,8 @@ A model store is a folder of append-only Parquet tables:
   rows per tree and score threshold);
 - `model_promotions`: which run became current, in `promo_seq` order;
 - `scaler_params` and `forest_nodes`: the fitted model of each run;
-- `model_signatures`, `input_examples`, `pca_axes`, `run_summaries`: what a
-  run records besides the model itself.
+- `run_artifacts`: what a run records besides the model itself (feature
+  signature, input example, PCA axes, summary text), as JSON text.
 
 A store may sit on top of read-only base tables (`<base>/<name>.parquet`);
 new versions are appended under its own root. A version's files are written
@@ -17,6 +17,7 @@ current version whose files are missing.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -351,20 +352,19 @@ def save_model(
             "left_child", "right_child", "node_size",
         ),
     )
-    signature = spark.createDataFrame(
-        [(run_id, i, f, "double") for i, f in enumerate(features)],
-        "run_id string, position int, feature string, type string",
-    )
-    store.append("model_signatures", signature)
+    # Everything a run records besides its model, in one append: the feature
+    # signature, an input example, the PCA axes and the summary text, as JSON.
+    artifacts = [(run_id, "signature", json.dumps([{"name": f, "type": "double"} for f in features]))]
     if input_example is not None:
-        store.append("input_examples", input_example.select(tag, *features))
+        artifacts += [(run_id, "input_example", json.dumps(r.asDict())) for r in input_example.select(*features).limit(1).collect()]
     if pca_axes is not None:
-        store.append("pca_axes", pca_axes.select(tag, *pca_axes.columns))
+        artifacts.append((run_id, "pca_axes", json.dumps([r.asDict() for r in pca_axes.collect()])))
     if summary is not None:
-        store.append(
-            "run_summaries",
-            spark.createDataFrame([(run_id, summary)], "run_id string, summary string"),
-        )
+        artifacts.append((run_id, "summary", summary))
+    store.append(
+        "run_artifacts",
+        spark.createDataFrame(artifacts, "run_id string, kind string, content string"),
+    )
     record = {f.name: None for f in RUN_SCHEMA.fields}
     record.update(run)
     record["run_id"] = run_id

@@ -73,15 +73,16 @@ def test_latest_anomalies_is_a_top_k(readings_of):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_label_summary_rounds_like_the_training_log(spark):
-    counts = spark.createDataFrame([(83_884, 83_779, 105)], "n_rows bigint, normal_datapoints bigint, outlier_datapoints bigint")
-    r = R.summarise_counts(counts).first()
-    assert (r.normal_pct, r.outlier_pct) == (99.87, 0.13)
-    assert r.summary == "Normal Datapoints (99.87%): 83779 - Outliers (0.13%): 105"
-    halves = spark.createDataFrame([(8, 7, 1), (1000, 999, 1)], "n_rows bigint, normal_datapoints bigint, outlier_datapoints bigint")
-    rows = R.summarise_counts(halves).collect()
-    assert rows[0].outlier_pct == 12.5 and rows[1].outlier_pct == 0.1
-    assert rows[1].summary == "Normal Datapoints (99.9%): 999 - Outliers (0.1%): 1"
+def test_label_summary_rounds_like_the_training_log():
+    assert R.summary_values(83_884, 83_779, 105) == (
+        99.87, 0.13, "Normal Datapoints (99.87%): 83779 - Outliers (0.13%): 105"
+    )
+    assert R.summary_values(8, 7, 1)[1] == 12.5
+    assert R.summary_values(1000, 999, 1) == (99.9, 0.1, "Normal Datapoints (99.9%): 999 - Outliers (0.1%): 1")
+    # Exact halves in binary round to even; 2.675 is just below the half.
+    assert R.summary_values(800, 1, 1)[1] == 0.12
+    assert R.summary_values(1, 1, 0) == (100.0, 0.0, "Normal Datapoints (100.0%): 1 - Outliers (0.0%): 0")
+    assert R.summary_values(0, 0, 0) == (None, None, None)
 
 
 def test_label_summary_counts_unlabelled(readings_of):
