@@ -69,4 +69,74 @@ def oracle_statements() -> dict[str, str]:
         "apply_scaler": statement("apply_scaler"),
         "rows_since_training": statement("rows_since_training"),
         "promote_model": statement("promotion_history"),
+        **dashboard_statements(),
+    }
+
+
+# Evaluation grids of the dashboard jobs: first step, number of steps, step
+# and window lengths in seconds.
+RATE_GRID = {"first_step": "2025-03-29 01:00:00+00", "n_steps": 48, "step_seconds": 3600, "window_seconds": 300}
+RETAINED_GRID = {"first_step": "2025-03-31 00:00:00+00", "n_steps": 1, "step_seconds": 172800, "window_seconds": 172800}
+
+
+def counter_sql(kind: str, metrics: list[str], grid: dict) -> str:
+    """counter_increase, counter_rate or counter_irate over `metrics`."""
+    names = ", ".join(f"'{m}'" for m in metrics)
+    if kind == "irate":
+        return statement("counter_irate").format(metrics=names, **grid)
+    summary = statement("counter_summary").format(metrics=names, **grid)
+    increase = statement("counter_increase").format(counter_summary=summary, **grid)
+    if kind == "increase":
+        return increase
+    return (
+        "SELECT metric, job, instance, topic, step_ts, "
+        f"increase / {grid['window_seconds']} AS rate FROM ({increase}) AS inc"
+    )
+
+
+def dashboard_statements() -> dict[str, str]:
+    """Statements for the metric-sample jobs."""
+    messages, b_in, b_out = (
+        "broker_topic_messages_in_total",
+        "broker_topic_bytes_in_total",
+        "broker_topic_bytes_out_total",
+    )
+    rate_messages = counter_sql("rate", [messages], RATE_GRID)
+    rates3 = counter_sql("rate", [messages, b_in, b_out], RATE_GRID)
+    rates2 = counter_sql("rate", [b_in, b_out], RATE_GRID)
+    busy = (
+        "SELECT 'cpu_busy_percent' AS metric, job, instance, topic, step_ts, 100 - 100 * value AS value "
+        f"FROM ({statement('series_at')}) AS s WHERE metric = 'process_cpu_idle_ratio'"
+    )
+    return {
+        "counter_rate": rate_messages,
+        "counter_irate": counter_sql("irate", ["broker_failed_produce_requests_total"], RATE_GRID),
+        "counter_increase": (
+            "SELECT metric, job, instance, topic, increase FROM "
+            f"({counter_sql('increase', [messages], RETAINED_GRID)}) AS inc"
+        ),
+        "aggregate_series": (
+            "SELECT topic, step_ts, sum(rate) AS value, CAST(count(*) AS BIGINT) AS n_series "
+            f"FROM ({rate_messages}) AS r GROUP BY topic, step_ts"
+        ),
+        "merge_series": (
+            "SELECT job, instance, topic, step_ts, "
+            f"max(rate) FILTER (WHERE metric = '{messages}') AS messages_in, "
+            f"max(rate) FILTER (WHERE metric = '{b_in}') AS bytes_in, "
+            f"max(rate) FILTER (WHERE metric = '{b_out}') AS bytes_out "
+            f"FROM ({rates3}) AS r GROUP BY job, instance, topic, step_ts"
+        ),
+        "series_ratio": (
+            "SELECT job, instance, topic, step_ts, CASE WHEN r_in = 0 THEN NULL ELSE 100 * r_out / r_in END AS ratio "
+            "FROM (SELECT job, instance, topic, step_ts, "
+            f"max(rate) FILTER (WHERE metric = '{b_out}') AS r_out, max(rate) FILTER (WHERE metric = '{b_in}') AS r_in "
+            f"FROM ({rates2}) AS r GROUP BY job, instance, topic, step_ts) AS w "
+            "WHERE r_out IS NOT NULL AND r_in IS NOT NULL"
+        ),
+        "transform_series": busy,
+        "threshold_status": (
+            "SELECT job, instance, topic, step_ts, value, CASE WHEN value IS NULL THEN 'N/A' "
+            "WHEN value >= 90 THEN '#d44a3a' WHEN value >= 80 THEN 'rgba(237, 129, 40, 0.89)' "
+            f"ELSE '#299c46' END AS band FROM ({busy}) AS b"
+        ),
     }

@@ -1,5 +1,7 @@
 -- KS distance, limiting p-value and Wasserstein distance per feature between
 -- rows before 2025-03-21 00:00 UTC and the rest, over the pooled empirical CDFs.
+-- NaN and finiteness are tested on the value's text round trip: DuckDB may
+-- fold isnan/isfinite on a Parquet column to a constant from its statistics.
 WITH pooled AS (
   SELECT 'humidity' AS feature, humidity AS value, record_time < TIMESTAMPTZ '2025-03-21 00:00:00+00' AS is_base FROM scored_readings
   UNION ALL
@@ -8,7 +10,7 @@ WITH pooled AS (
   SELECT 'temperature', temperature, record_time < TIMESTAMPTZ '2025-03-21 00:00:00+00' FROM scored_readings
 ), counts AS (
   SELECT feature, value, count(*) FILTER (WHERE is_base) AS cb, count(*) FILTER (WHERE NOT is_base) AS cc
-  FROM pooled WHERE isfinite(value) GROUP BY feature, value
+  FROM pooled WHERE isfinite(CAST(CAST(value AS VARCHAR) AS DOUBLE)) GROUP BY feature, value
 ), sizes AS (
   SELECT feature, sum(cb) AS nb, sum(cc) AS nc FROM counts GROUP BY feature
 ), cdf AS (

@@ -1,7 +1,9 @@
 -- Mean and population deviation (1 when 0) over rows with all readings finite.
+-- NaN and finiteness are tested on the value's text round trip: DuckDB may
+-- fold isnan/isfinite on a Parquet column to a constant from its statistics.
 WITH rows AS (
   SELECT humidity, noise_level, temperature FROM scored_readings
-  WHERE isfinite(humidity) AND isfinite(noise_level) AND isfinite(temperature)
+  WHERE isfinite(CAST(CAST(humidity AS VARCHAR) AS DOUBLE)) AND isfinite(CAST(CAST(noise_level AS VARCHAR) AS DOUBLE)) AND isfinite(CAST(CAST(temperature AS VARCHAR) AS DOUBLE))
 ), stats AS (
   SELECT count(*) AS n, avg(humidity) AS mh, stddev_pop(humidity) AS sh,
          avg(noise_level) AS mn, stddev_pop(noise_level) AS sn,
