@@ -30,14 +30,32 @@ from pyspark.sql import functions as F
 
 from stationwatch.functions.columns import is_finite
 
-# Exact types: readings below 1e19 with 8 decimals and counts below 1e10 per
-# station, so a count times a reading needs no rounding (38 digits).
-_VALUE = "decimal(27,8)"
+# Exact types: readings below 1e17 with 10 decimals and counts below 1e10 per
+# station. A count times a reading then fits 38 digits without rounding, and
+# sums are held at 37 digits so that adding two of them needs no rounding
+# either (Spark would otherwise drop decimals to stay within 38 digits).
+_VALUE = "decimal(27,10)"
 _COUNT = "decimal(10,0)"
+_SUM = "decimal(37,10)"
 
 
 def _times(count: Column, value: Column) -> Column:
-    return count.cast(_COUNT) * value.cast(_VALUE)
+    return (count.cast(_COUNT) * value.cast(_VALUE)).cast(_SUM)
+
+
+def _exact(c: Column) -> Column:
+    return c.cast(_SUM)
+
+
+def _plus(*cols: Column) -> Column:
+    out = _exact(cols[0])
+    for c in cols[1:]:
+        out = _exact(out + _exact(c))
+    return out
+
+
+def _minus(a: Column, b: Column) -> Column:
+    return _exact(_exact(a) - _exact(b))
 
 
 def weighted_baseline(
@@ -75,30 +93,32 @@ def weighted_baseline(
         .withColumn("_ok", ok)
         .withColumn("_x", value)
         .withColumn("_n_loc", F.sum("_ok").over(local))
-        .withColumn("_p_loc", F.sum("_x").over(local))
-        .withColumn("_q_loc", F.sum(_times(F.col("_n_loc"), F.col("_x"))).over(local))
+        .withColumn("_p_loc", _exact(F.sum("_x").over(local)))
+        .withColumn("_q_loc", _exact(F.sum(_times(F.col("_n_loc"), F.col("_x"))).over(local)))
         .checkpoint(eager=True)
     )
 
     # One row per (station, slice): totals, then station-wide offsets.
     totals = sliced.groupBy(station_col, "_slice").agg(
         F.sum("_ok").alias("_n"),
-        F.sum("_x").alias("_p"),
-        F.sum(_times(F.col("_n_loc"), F.col("_x"))).alias("_q"),
+        _exact(F.sum("_x")).alias("_p"),
+        _exact(F.sum(_times(F.col("_n_loc"), F.col("_x")))).alias("_q"),
     )
     before = Window.partitionBy(station_col).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1
     )
     totals = totals.withColumn("_n_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    zero = _exact(F.lit(0))
     totals = totals.withColumn(
-        "_own_q", F.coalesce(F.col("_q"), F.lit(0)) + _times(F.col("_n_off"), F.coalesce(F.col("_p"), F.lit(0)))
+        "_own_q",
+        _plus(F.coalesce(F.col("_q"), zero), _times(F.col("_n_off"), F.coalesce(F.col("_p"), zero))),
     )
     offsets = totals.select(
         station_col,
         "_slice",
         "_n_off",
-        F.coalesce(F.sum("_p").over(before), F.lit(0)).alias("_p_off"),
-        F.coalesce(F.sum("_own_q").over(before), F.lit(0)).alias("_q_off"),
+        F.coalesce(_exact(F.sum("_p").over(before)), zero).alias("_p_off"),
+        F.coalesce(_exact(F.sum("_own_q").over(before)), zero).alias("_q_off"),
     )
 
     # Station-wide running values, including the row itself.
@@ -107,19 +127,19 @@ def weighted_baseline(
         "_ok",
         "_x",
         (F.col("_n_off") + F.col("_n_loc")).alias("_idx"),
-        (F.col("_p_off") + F.coalesce(F.col("_p_loc"), F.lit(0))).alias("_p_in"),
-        (
-            F.col("_q_off")
-            + F.coalesce(F.col("_q_loc"), F.lit(0))
-            + _times(F.col("_n_off"), F.coalesce(F.col("_p_loc"), F.lit(0)))
+        _plus(F.col("_p_off"), F.coalesce(F.col("_p_loc"), zero)).alias("_p_in"),
+        _plus(
+            F.col("_q_off"),
+            F.coalesce(F.col("_q_loc"), zero),
+            _times(F.col("_n_off"), F.coalesce(F.col("_p_loc"), zero)),
         ).alias("_q_in"),
     )
     c = F.col("_idx") - F.col("_ok")
     rows = numbered.select(
         *df.columns,
         c.alias("_c"),
-        (F.col("_p_in") - F.coalesce(F.col("_x"), F.lit(0))).alias("_p_c"),
-        (F.col("_q_in") - F.coalesce(_times(F.col("_idx"), F.col("_x")), F.lit(0))).alias("_q_c"),
+        _minus(F.col("_p_in"), F.coalesce(F.col("_x"), zero)).alias("_p_c"),
+        _minus(F.col("_q_in"), F.coalesce(_times(F.col("_idx"), F.col("_x")), zero)).alias("_q_c"),
         F.when(c > keep, c - keep).alias("_edge"),
     )
     edges = numbered.where(F.col("_ok") == 1).select(
@@ -134,10 +154,10 @@ def weighted_baseline(
         "left",
     )
     n = F.least(F.col("_c"), F.lit(keep))
-    s_dec = F.col("_p_c") - F.coalesce(F.col("_p_edge"), F.lit(0))
-    t_dec = F.col("_q_c") - F.coalesce(F.col("_q_edge"), F.lit(0))
+    s_dec = _minus(F.col("_p_c"), F.coalesce(F.col("_p_edge"), zero))
+    t_dec = _minus(F.col("_q_c"), F.coalesce(F.col("_q_edge"), zero))
     first = F.col("_c") - n + 1
-    tilt = (t_dec - _times(first, s_dec)).cast("double")
+    tilt = _minus(t_dec, _times(first, s_dec)).cast("double")
     s = s_dec.cast("double")
     weighted = (s + F.lit(0.5) * tilt / (n - 1).cast("double")) / (F.lit(1.25) * n)
     baseline = F.when(n == 0, F.lit(default).cast("double")).when(n == 1, s).otherwise(weighted)

@@ -90,44 +90,77 @@ class PackedForest:
 
     @classmethod
     def from_nodes(cls, nodes: pd.DataFrame, features: Sequence[str]) -> "PackedForest":
+        """Pack a node table. A node splits only when its feature, threshold
+        and both children are present and both children exist in its tree;
+        any other node is a leaf. Trees without a root (node 0) are left out."""
         if nodes.empty:
             raise ValueError("the forest has no nodes")
+        rooted = nodes.loc[nodes["node_id"] == 0, "tree_id"].unique()
+        nodes = nodes[nodes["tree_id"].isin(rooted)]
+        if nodes.empty:
+            raise ValueError("no tree of the forest has a root node")
         trees = np.sort(nodes["tree_id"].unique())
         tree_pos = np.searchsorted(trees, nodes["tree_id"].to_numpy())
         node_id = nodes["node_id"].to_numpy().astype("int64")
         width = int(node_id.max()) + 1
         n_trees = len(trees)
         shape = (n_trees, width)
+        present = np.zeros(shape, dtype=bool)
+        present[tree_pos, node_id] = True
         index = {f: i for i, f in enumerate(features)}
         names = nodes["feature"]
-        is_split = names.notna().to_numpy()
-        unknown = set(names[is_split].unique()) - set(index)
+        unknown = set(names[names.notna()].unique()) - set(index)
         if unknown:
             raise ValueError(f"forest splits on unknown features {sorted(unknown)}")
+        lc = nodes["left_child"].to_numpy(dtype="float64", na_value=-1).astype("int64")
+        rc = nodes["right_child"].to_numpy(dtype="float64", na_value=-1).astype("int64")
+        thr = nodes["threshold"].to_numpy(dtype="float64", na_value=np.nan)
+
+        def exists(child):
+            inside = (child >= 0) & (child < width)
+            found = np.zeros(len(child), dtype=bool)
+            found[inside] = present[tree_pos[inside], child[inside]]
+            return found
+
+        is_split = names.notna().to_numpy() & ~np.isnan(thr) & exists(lc) & exists(rc)
         fidx = np.full(len(nodes), -1, dtype="int64")
         fidx[is_split] = names[is_split].map(index).to_numpy().astype("int64")
         feature = np.full(shape, -1, dtype="int64")
         feature[tree_pos, node_id] = fidx
         threshold = np.zeros(shape, dtype="float64")
-        threshold[tree_pos, node_id] = np.nan_to_num(
-            nodes["threshold"].to_numpy(dtype="float64", na_value=0.0)
-        )
+        threshold[tree_pos[is_split], node_id[is_split]] = thr[is_split]
         own = np.broadcast_to(np.arange(width, dtype="int64"), shape)
         left = own.copy()
         right = own.copy()
-        lc = nodes["left_child"].to_numpy(dtype="float64", na_value=-1).astype("int64")
-        rc = nodes["right_child"].to_numpy(dtype="float64", na_value=-1).astype("int64")
         left[tree_pos[is_split], node_id[is_split]] = lc[is_split]
         right[tree_pos[is_split], node_id[is_split]] = rc[is_split]
         path_length = np.zeros(shape, dtype="float64")
         path_length[tree_pos, node_id] = nodes["depth"].to_numpy(
             dtype="float64"
         ) + average_path_length(nodes["node_size"].to_numpy(dtype="float64"))
-        depth = int(nodes["depth"].max())
+        depth = cls._structural_depth(feature, left, right, width)
         if depth > COMPLETE_LAYOUT_MAX_DEPTH:
             return cls(depth, n_trees, feature, threshold, path_length, left, right)
         return cls._complete(depth, n_trees, feature, threshold, path_length, left, right)
 
+    @staticmethod
+    def _structural_depth(feature, left, right, width) -> int:
+        """Levels of splits below the roots, following child pointers (at
+        most `width`, which also stops a cycle in a damaged table)."""
+        tree = np.arange(feature.shape[0])
+        node = np.zeros(feature.shape[0], dtype="int64")
+        depth = 0
+        while depth < width:
+            split = feature[tree, node] >= 0
+            if not split.any():
+                break
+            tree, node = (
+                np.concatenate([tree[split], tree[split]]),
+                np.concatenate([left[tree[split], node[split]], right[tree[split], node[split]]]),
+            )
+            depth += 1
+        return depth
+
     @classmethod
     def _complete(cls, depth, n_trees, feature, threshold, path_length, left, right):
         size = 2 ** (depth + 1) - 1

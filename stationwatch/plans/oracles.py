@@ -70,6 +70,8 @@ def oracle_statements() -> dict[str, str]:
         "rows_since_training": statement("rows_since_training"),
         "promote_model": statement("promotion_history"),
         **dashboard_statements(),
+        **scoring_statements(),
+        "weighted_baseline": statement("weighted_baseline"),
     }
 
 
@@ -140,3 +142,30 @@ def dashboard_statements() -> dict[str, str]:
             f"ELSE '#299c46' END AS band FROM ({busy}) AS b"
         ),
     }
+
+
+def scoring_statements() -> dict[str, str]:
+    """Statements for the jobs that score readings with the serving model."""
+    scores = statement("forest_scores")
+    flagged = (
+        "SELECT station_id, record_time, batch_id, humidity, noise_level, temperature, anomaly_score, "
+        "anomaly_score > score_threshold AS is_outlier, run_id AS model_version "
+        f"FROM ({scores}) AS s"
+    )
+    return {
+        "anomaly_score": f"SELECT station_id, record_time, batch_id, anomaly_score FROM ({scores}) AS s",
+        "detect_outliers": (
+            "SELECT station_id, record_time, batch_id, anomaly_score, is_outlier, model_version "
+            f"FROM ({flagged}) AS f"
+        ),
+        "backfill_labels": (
+            "SELECT station_id, record_time, humidity, noise_level, temperature, batch_id, anomaly_score, "
+            f"is_outlier, model_version FROM ({flagged}) AS f"
+        ),
+        "contamination_threshold": (
+            "SELECT threshold, n_rows, CAST(count(*) FILTER (WHERE anomaly_score > threshold) AS BIGINT) AS flagged "
+            "FROM (SELECT anomaly_score, quantile_cont(anomaly_score, 1 - 0.00125) OVER () AS threshold, "
+            "CAST(count(*) OVER () AS BIGINT) AS n_rows "
+            f"FROM ({scores}) AS s WHERE anomaly_score IS NOT NULL) AS q GROUP BY threshold, n_rows"
+        ),
+    }

@@ -177,3 +177,23 @@ def test_pca_axes_are_orthonormal_and_centred(spark):
         assert axis[np.argmax(np.abs(axis))] > 0
     means = project_pca(df, fit).agg(*[F.avg(f"pc{i}") for i in (1, 2, 3)]).first()
     assert list(means) == pytest.approx([0, 0, 0], abs=1e-9)
+
+
+def test_incomplete_splits_are_leaves():
+    # A made-up damaged tree: node 1 lost its threshold, node 2 points to a
+    # child that does not exist, node 3 has children but no feature.
+    nodes = pd.DataFrame(
+        [
+            (0, 0, 0, "a", 0.0, 1, 2, 8),
+            (0, 1, 1, "b", None, 3, 4, 4),
+            (0, 2, 1, "c", 0.5, 5, 9, 4),
+            (0, 3, 2, None, 1.0, 6, 7, 2),
+            (0, 4, 2, None, None, None, None, 2),
+            (0, 5, 2, None, None, None, None, 2),
+        ],
+        columns=["tree_id", "node_id", "depth", "feature", "threshold", "left_child", "right_child", "node_size"],
+    )
+    packed = PackedForest.from_nodes(nodes, FEATS)
+    x = np.array([[-1.0, 0.0, 0.0], [1.0, 0.0, 0.0]])
+    # Row 0 goes left and stops at node 1 (depth 1, 4 rows); row 1 stops at node 2.
+    assert packed.mean_path_length(x) == pytest.approx([1 + 1.851656, 1 + 1.851656], abs=1e-6)
