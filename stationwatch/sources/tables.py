@@ -8,7 +8,7 @@ per-station scans read contiguous row groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwatch.config import READING_COLUMNS, READING_KEY
@@ -46,13 +46,17 @@ def with_record_date(df: DataFrame) -> DataFrame:
     return df.withColumn("record_date", F.date_from_unix_date(day))
 
 
-def write_readings(df: DataFrame, path: str, mode: str = "append") -> None:
+def write_readings(df: DataFrame, path: str, mode: str = "append", num_partitions: int | None = None) -> None:
     """Write readings partitioned by record date, sorted by station and newest
-    first inside each file (the table's clustering order)."""
+    first inside each file (the table's clustering order). Rows are
+    range-partitioned on (date, station, time), so a busy day or station is
+    split across writers instead of landing in one task."""
     dated = with_record_date(df)
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    order = [F.col("record_date"), F.col("station_id"), F.col("record_time").desc()]
     (
-        dated.repartition("record_date")
-        .sortWithinPartitions("station_id", F.desc("record_time"))
+        dated.repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
         .write.mode(mode)
         .partitionBy("record_date")
         .parquet(path)
@@ -64,23 +68,20 @@ def upsert_readings(
 ) -> DataFrame:
     """Apply writes to a keyed table: one row per (station_id, record_time),
     the one with the largest `order_col` (incoming rows win over existing rows
-    on a tie). Keys compare exactly.
+    on a tie; among rows still tied one is kept whole). Keys compare exactly.
 
-    The collapse is one shuffle on the key followed by a per-key window; a key
-    holds only the writes of one station at one instant, so no group is hot.
+    One aggregation on the key with `max_by`, which combines map-side before
+    the shuffle; a key holds only the writes of one station at one instant,
+    so no group is hot.
     """
-    incoming = incoming.withColumn("_src", F.lit(1))
-    rows = incoming
+    rows = incoming.withColumn("_src", F.lit(1))
     if existing is not None:
         rows = existing.withColumn("_src", F.lit(0)).unionByName(rows, allowMissingColumns=True)
-    w = Window.partitionBy(*READING_KEY).orderBy(
-        F.col(order_col).desc_nulls_last(), F.col("_src").desc()
-    )
-    return (
-        rows.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn", "_src")
+    cols = [c for c in rows.columns if c not in (*READING_KEY, "_src")]
+    latest = rows.groupBy(*READING_KEY).agg(
+        F.max_by(F.struct(*cols), F.struct(F.col(order_col), F.col("_src"))).alias("_row")
     )
+    return latest.select(*READING_KEY, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def readings_columns(df: DataFrame, with_batch: bool = True) -> DataFrame:
