@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stationwatch.functions.columns import spread
 from stationwatch.functions.quantile import linear_quantile
 from stationwatch.operators.forest import anomaly_score_column
+from stationwatch.operators.readings import stamp_model_version
 from stationwatch.operators.scaling import scaled_columns
 from stationwatch.plans.models import AnomalyModel
 
@@ -34,9 +35,8 @@ def detect_outliers(df: DataFrame, model: AnomalyModel) -> DataFrame:
     any earlier verdict columns."""
     base = df.drop("anomaly_score", "is_outlier", "model_version")
     scored = anomaly_scores(base, model)
-    return scored.withColumn(
-        "is_outlier", F.col("anomaly_score") > F.lit(model.threshold)
-    ).withColumn("model_version", F.lit(model.run_id))
+    flagged = scored.withColumn("is_outlier", F.col("anomaly_score") > F.lit(model.threshold))
+    return stamp_model_version(flagged, model.run_id)
 
 
 def label_predictions(df: DataFrame, flag: str = "is_outlier") -> DataFrame:

@@ -19,6 +19,19 @@ def select_features(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFr
     return df.select(*[F.col(f).cast("double").alias(f) for f in features])
 
 
+def parse_record_time(df: DataFrame, col: str = "record_time", format: str | None = None) -> DataFrame:
+    """Turn a text time column into a timestamp (ISO text by default, or the
+    given pattern); text that does not parse becomes null."""
+    c = F.col(col)
+    parsed = F.try_to_timestamp(c, F.lit(format)) if format else c.try_cast("timestamp")
+    return df.withColumn(col, parsed)
+
+
+def stamp_model_version(df: DataFrame, version: str, col: str = "model_version") -> DataFrame:
+    """Stamp every row with the id of the model that scored it."""
+    return df.withColumn(col, F.lit(version))
+
+
 def filter_outliers(df: DataFrame, outlier: bool = True) -> DataFrame:
     """Rows flagged (or, with outlier=False, not flagged); a null flag is in
     neither set."""
@@ -126,21 +139,34 @@ def _ranked_top(df: DataFrame, order, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def order_by_time(df: DataFrame) -> DataFrame:
-    """Every row with its position 1..n by record_time, station and batch."""
-    order = [
-        F.col("record_time").asc_nulls_last(),
-        F.col("station_id").asc_nulls_last(),
-        F.col("batch_id").asc_nulls_last(),
-    ] + reading_tiebreak()
-    return rank_rows(df, order, rank_col="rank")
-
-
-def station_history(df: DataFrame) -> DataFrame:
-    """Each station's rows newest first with a position per station. A busy
-    station is spread over several tasks by range partitioning."""
+def order_by_time(df: DataFrame, descending: bool = False) -> DataFrame:
+    """Every row with its position 1..n by record_time (ascending, or
+    descending as outlier listings show them), then station ascending and
+    batch in the same direction as time."""
+    if descending:
+        order = [
+            F.col("record_time").desc_nulls_last(),
+            F.col("station_id").asc_nulls_last(),
+            F.col("batch_id").desc_nulls_last(),
+        ]
+    else:
+        order = [
+            F.col("record_time").asc_nulls_last(),
+            F.col("station_id").asc_nulls_last(),
+            F.col("batch_id").asc_nulls_last(),
+        ]
+    return rank_rows(df, order + reading_tiebreak(), rank_col="rank")
+
+
+def station_history(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Each station's rows newest first with a position per station (the
+    first `limit` per station when given). A busy station is spread over
+    several tasks by range partitioning."""
+    if limit is not None and limit < 0:
+        raise ValueError("limit must not be negative")
     order = [
         F.col("record_time").desc_nulls_last(),
         F.col("batch_id").desc_nulls_last(),
     ] + reading_tiebreak()
-    return rank_rows(df, order, partition_by=["station_id"], rank_col="position")
+    ranked = rank_rows(df, order, partition_by=["station_id"], rank_col="position")
+    return ranked if limit is None else ranked.where(F.col("position") <= F.lit(limit))

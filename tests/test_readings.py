@@ -137,3 +137,18 @@ def test_upsert_keeps_the_last_write_per_key(readings_of):
     assert out == {("a", naive, 2.0), ("A", naive, 5.0), ("a", naive - timedelta(hours=1), 9.0)}
     again = upsert_readings(upsert_readings(None, log), log)
     assert again.count() == 3
+
+
+def test_parse_record_time_and_stamp(spark):
+    df = spark.createDataFrame([("2025-03-01T01:02:03.456789Z",), ("not a time",)], "record_time string")
+    got = [r.record_time for r in R.parse_record_time(df).collect()]
+    assert got[0] == utc(2025, 3, 1, 1, 2, 3, 456789).replace(tzinfo=None) and got[1] is None
+    assert {r.model_version for r in R.stamp_model_version(df, "v9").collect()} == {"v9"}
+
+
+def test_descending_listing_and_history_limit(readings_of):
+    rows = [row("a", NOW - timedelta(minutes=i), batch=i) for i in range(6)] + [row("b", NOW, batch=0)]
+    desc = sorted((r.rank, r.station_id, r.batch_id) for r in R.order_by_time(readings_of(rows), descending=True).collect())
+    assert desc[:3] == [(1, "a", 0), (2, "b", 0), (3, "a", 1)]
+    top = R.station_history(readings_of(rows), limit=2).collect()
+    assert sorted((r.station_id, r.position) for r in top) == [("a", 1), ("a", 2), ("b", 1)]
