@@ -190,28 +190,29 @@ def counter_rate(df: DataFrame, start: datetime, end: datetime, step: timedelta,
 
 def counter_irate(df: DataFrame, start: datetime, end: datetime, step: timedelta, window: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Per series and step: the rate between the last two distinct samples in
-    (t - window, t], the later value alone after a reset; no extrapolation."""
+    (t - window, t], the later value alone after a reset; no extrapolation.
+
+    Each hour-long chunk of the window keeps its own last two samples (a
+    window over the chunk), and the step takes the latest two of those: at
+    most two per chunk, so no step's samples are gathered in one place.
+    """
     live = df.where(~F.isnan("value") & F.col("value").isNotNull())
     keys = [*SERIES, "step_ts"]
-    distinct = assign_steps(live, start, end, step, window).groupBy(*keys, "ts").agg(
-        F.first("value").alias("value")
-    )
-    order = Window.partitionBy(*keys).orderBy("ts")
-    pairs = distinct.select(
-        *keys,
-        "ts",
-        "value",
-        F.lag("ts").over(order).alias("prev_ts"),
-        F.lag("value").over(order).alias("prev_v"),
+    stepped = assign_steps(live, start, end, step, window).withColumn(
+        "_chunk", F.floor(F.unix_micros("ts") / F.lit(_CHUNK_MICROS))
     )
-    last = pairs.groupBy(*keys).agg(
-        F.max_by(F.struct("ts", "value", "prev_ts", "prev_v"), "ts").alias("s")
-    ).where(F.col("s.prev_ts").isNotNull())
-    dt = (F.unix_micros("s.ts") - F.unix_micros("s.prev_ts")) / F.lit(1_000_000.0)
-    grow = F.when(F.col("s.value") < F.col("s.prev_v"), F.col("s.value")).otherwise(
-        F.col("s.value") - F.col("s.prev_v")
+    distinct = stepped.groupBy(*keys, "_chunk", "ts").agg(F.first("value").alias("value"))
+    newest = Window.partitionBy(*keys, "_chunk").orderBy(F.desc("ts"))
+    lasts = distinct.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= 2)
+    pairs = lasts.groupBy(*keys).agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("ts", "value")), asc=False), 1, 2).alias("s")
+    ).where(F.size("s") == 2)
+    later, earlier = F.col("s")[0], F.col("s")[1]
+    dt = (F.unix_micros(later["ts"]) - F.unix_micros(earlier["ts"])) / F.lit(1_000_000.0)
+    grow = F.when(later["value"] < earlier["value"], later["value"]).otherwise(
+        later["value"] - earlier["value"]
     )
-    return last.select(*keys, (grow / dt).alias("irate"))
+    return pairs.select(*keys, (grow / dt).alias("irate"))
 
 
 def aggregate_series(df: DataFrame, value_col: str, fn: str = "sum", by: Sequence[str] | None = None, without: Sequence[str] | None = None) -> DataFrame:

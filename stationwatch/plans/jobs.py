@@ -324,7 +324,7 @@ def backfill_labels(spark: SparkSession, folder: str) -> DataFrame:
     model = current_model(spark, folder)
     rescored = backfill(readings(spark, folder), model)
     out = new_work_path(spark, "readings-backfilled")
-    write_readings(rescored, out, mode="overwrite")
+    write_readings(rescored, out, mode="errorifexists")
     return spark.read.parquet(out).select(
         "station_id", "record_time", *FEATURES, "batch_id", "anomaly_score",
         "is_outlier", "model_version",

@@ -158,4 +158,4 @@ def write_messages(
         return
     if path is None:
         raise ValueError("a text replay needs a path")
-    messages.select("value").write.mode("overwrite").options(**(options or {})).text(path)
+    messages.select("value").write.mode("errorifexists").options(**(options or {})).text(path)

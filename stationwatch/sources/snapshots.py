@@ -44,8 +44,9 @@ READING_TYPES = {
 
 def export_snapshot_csv(df: DataFrame, path: str) -> None:
     """Write `df` as one headed CSV snapshot (a folder of part files), with
-    no index column."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    no index column. The folder must not exist yet: a snapshot never
+    replaces another one."""
+    df.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
 
 
 def _typed(c: Column, kind: str) -> Column:
