@@ -17,13 +17,21 @@ from pyspark.sql import functions as F
 
 from stationwatch.config import FEATURES, READING_COLUMNS, new_work_path
 from stationwatch.functions.columns import all_finite
+from stationwatch.operators import baseline as baseline_ops
+from stationwatch.operators import detection
+from stationwatch.operators import drift as drift_ops
+from stationwatch.operators import pca as pca_ops
 from stationwatch.operators import readings as R
-from stationwatch.operators.detection import anomaly_scores, detect_outliers, label_predictions
-from stationwatch.operators.scaling import apply_scaler
-from stationwatch.plans.models import ModelStore, load_model, promotion_history
+from stationwatch.operators import requests as request_ops
+from stationwatch.operators import scaling
+from stationwatch.operators import series
+from stationwatch.plans import models
+from stationwatch.plans import training
 from stationwatch.session import ship_package
-from stationwatch.sources.tables import read_table as _read_table
-from stationwatch.sources.tables import upsert_readings
+from stationwatch.sources import messages as message_ops
+from stationwatch.sources import snapshots
+from stationwatch.sources import tables
+from stationwatch.streaming import scoring
 
 UTC = timezone.utc
 
@@ -41,7 +49,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of `folder`; first makes this package importable on the
     session's Python workers, which the scoring UDFs need."""
     ship_package(spark)
-    return _read_table(spark, folder, name)
+    return tables.read_table(spark, folder, name)
 
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,16 +57,17 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "scored_readings")
 
 
-def model_store(spark: SparkSession, folder: str, writable: bool = False) -> ModelStore:
+def model_store(spark: SparkSession, folder: str, writable: bool = False) -> models.ModelStore:
     """The model tables of `folder`; with `writable`, new versions go to a
     fresh folder under the session's shared folder."""
     ship_package(spark)
     root = new_work_path(spark, "model-store") if writable else None
-    return ModelStore(spark, root=root, base=folder)
+    return models.ModelStore(spark, root=root, base=folder)
 
 
-def current_model(spark: SparkSession, folder: str):
-    return load_model(model_store(spark, folder))
+def current_model(spark: SparkSession, folder: str) -> models.AnomalyModel:
+    """The serving model of the folder's model tables."""
+    return models.load_model(model_store(spark, folder))
 
 
 def count_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +94,8 @@ def training_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return R.training_cutoff(readings(spark, folder))
 
 
-def label_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
-    return label_predictions(readings(spark, folder).select(*READING_COLUMNS))
+def label_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return detection.label_predictions(readings(spark, folder).select(*READING_COLUMNS))
 
 
 def label_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,10 +122,10 @@ def select_features(spark: SparkSession, folder: str) -> DataFrame:
     return R.select_features(readings(spark, folder))
 
 
-def upsert_readings_job(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Collapse the log to its last write per key and write it to a new
     location; returns the written table."""
-    collapsed = upsert_readings(None, readings(spark, folder))
+    collapsed = tables.upsert_readings(None, readings(spark, folder))
     out = new_work_path(spark, "readings-upserted")
     collapsed.select(*READING_COLUMNS).write.parquet(out)
     return spark.read.parquet(out)
@@ -127,29 +136,29 @@ def rows_since_training(spark: SparkSession, folder: str) -> DataFrame:
     return R.rows_since(readings(spark, folder), model.run["train_to"]).select(*READING_COLUMNS)
 
 
-def apply_scaler_job(spark: SparkSession, folder: str) -> DataFrame:
+def apply_scaler(spark: SparkSession, folder: str) -> DataFrame:
     model = current_model(spark, folder)
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
-    return apply_scaler(rows, model.scaler)
+    return scaling.apply_scaler(rows, model.scaler)
 
 
 def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
     model = current_model(spark, folder)
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
-    return anomaly_scores(rows, model).select(
+    return detection.anomaly_scores(rows, model).select(
         "station_id", "record_time", "batch_id", "anomaly_score"
     )
 
 
-def detect_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+def detect_outliers(spark: SparkSession, folder: str) -> DataFrame:
     model = current_model(spark, folder)
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
-    return detect_outliers(rows, model).select(
+    return detection.detect_outliers(rows, model).select(
         "station_id", "record_time", "batch_id", "anomaly_score", "is_outlier", "model_version"
     )
 
 
-def load_model_job(spark: SparkSession, folder: str) -> DataFrame:
+def load_model(spark: SparkSession, folder: str) -> DataFrame:
     """What the serving side loads: resolved version, fallback, scaler and
     forest size, checked against the readings' columns."""
     model = current_model(spark, folder)
@@ -177,8 +186,8 @@ def load_model_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def promote_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    return promotion_history(model_store(spark, folder))
+def promote_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.promotion_history(model_store(spark, folder))
 
 
 def finite_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,93 +203,69 @@ def drift_samples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 
 def ks_statistic(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.drift import drift_statistics
-
     base, cur = drift_samples(spark, folder)
-    return drift_statistics(base, cur).select("feature", "ks_statistic", "n_baseline", "n_current")
+    return drift_ops.drift_statistics(base, cur).select("feature", "ks_statistic", "n_baseline", "n_current")
 
 
 def ks_p_value(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.drift import drift_statistics
-
     base, cur = drift_samples(spark, folder)
-    return drift_statistics(base, cur).select("feature", "ks_statistic", "ks_p_value")
+    return drift_ops.drift_statistics(base, cur).select("feature", "ks_statistic", "ks_p_value")
 
 
 def wasserstein_distance(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.drift import drift_statistics
-
     base, cur = drift_samples(spark, folder)
-    return drift_statistics(base, cur).select("feature", "wasserstein_distance")
+    return drift_ops.drift_statistics(base, cur).select("feature", "wasserstein_distance")
 
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.drift import drift_report as report
-
     base, cur = drift_samples(spark, folder)
-    return report(base, cur, alpha=ALPHA).select(
+    return drift_ops.drift_report(base, cur, alpha=ALPHA).select(
         "feature", "ks_statistic", "ks_p_value", "wasserstein_distance",
         "n_baseline", "n_current", "drifted",
     )
 
 
 def drift_detected(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.drift import drift_detected as detected
-
-    return detected(drift_report(spark, folder))
+    return drift_ops.drift_detected(drift_report(spark, folder))
 
 
 def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.scaling import fit_scaler as fit
-
-    return fit(readings(spark, folder))
+    return scaling.fit_scaler(readings(spark, folder))
 
 
 def fit_pca(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.pca import fit_pca as fit
-
-    return fit(readings(spark, folder), FEATURES, 3).axes_frame(spark)
+    return pca_ops.fit_pca(readings(spark, folder), FEATURES, 3).axes_frame(spark)
 
 
 def project_pca(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.pca import fit_pca as fit
-    from stationwatch.operators.pca import project_pca as project
-
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
-    return project(rows, fit(rows, FEATURES, 3), prefix="pca").select(
+    return pca_ops.project_pca(rows, pca_ops.fit_pca(rows, FEATURES, 3), prefix="pca").select(
         "station_id", "record_time", "batch_id", "pca1", "pca2", "pca3"
     )
 
 
 def eda_pca_projection(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.pca import fit_pca as fit
-    from stationwatch.operators.pca import project_pca as project
-
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
-    return project(rows, fit(rows, FEATURES, 2), prefix="pc").select(
+    return pca_ops.project_pca(rows, pca_ops.fit_pca(rows, FEATURES, 2), prefix="pc").select(
         "station_id", "record_time", "batch_id", "pc1", "pc2"
     )
 
 
 def outlier_map(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.pca import outlier_map as omap
-
     rows = readings(spark, folder).select(
         "station_id", "record_time", "batch_id", "is_outlier", *FEATURES
     )
-    return omap(rows, FEATURES, 3).select(
+    return pca_ops.outlier_map(rows, FEATURES, 3).select(
         "station_id", "record_time", "batch_id", "is_outlier", "pc1", "pc2", "pc3",
         "label", "time_shade",
     )
 
 
 def contamination_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.detection import contamination_threshold as threshold_of
-
     model = current_model(spark, folder)
     rows = finite_readings(spark, folder).select(*FEATURES)
-    scores = anomaly_scores(rows, model).select("anomaly_score").checkpoint(eager=True)
-    threshold, n, flagged = threshold_of(scores, 0.00125)
+    scores = detection.anomaly_scores(rows, model).select("anomaly_score").checkpoint(eager=True)
+    threshold, n, flagged = detection.contamination_threshold(scores, 0.00125)
     return spark.createDataFrame(
         [(threshold, n, flagged)], "threshold double, n_rows bigint, flagged bigint"
     )
@@ -289,10 +274,9 @@ def contamination_threshold(spark: SparkSession, folder: str) -> DataFrame:
 def fit_isolation_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Grow the seeded forest on the standardised readings, store it with the
     scaler under a new version, and return the stored node table."""
-    from stationwatch.plans.training import train_model
 
     store = model_store(spark, folder, writable=True)
-    run_id = train_model(readings(spark, folder), store).first()["run_id"]
+    run_id = training.train_model(readings(spark, folder), store).first()["run_id"]
     return (
         store.forest_nodes()
         .where(F.col("run_id") == run_id)
@@ -302,29 +286,23 @@ def fit_isolation_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_initial_model(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.plans.training import train_model
-
     store = model_store(spark, folder, writable=True)
-    return train_model(readings(spark, folder), store, run_name="initial")
+    return training.train_model(readings(spark, folder), store, run_name="initial")
 
 
 def retrain_on_drift(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.plans.training import retrain_on_drift as retrain
-
     store = model_store(spark, folder, writable=True)
-    return retrain(readings(spark, folder), store, FEATURES, alpha=ALPHA)
+    return training.retrain_on_drift(readings(spark, folder), store, FEATURES, alpha=ALPHA)
 
 
 def backfill_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Rescore the whole table with the current model and write it back as a
     new readings table (partitioned by date); returns the written rows."""
-    from stationwatch.plans.training import backfill_labels as backfill
-    from stationwatch.sources.tables import write_readings
 
     model = current_model(spark, folder)
-    rescored = backfill(readings(spark, folder), model)
+    rescored = training.backfill_labels(readings(spark, folder), model)
     out = new_work_path(spark, "readings-backfilled")
-    write_readings(rescored, out, mode="errorifexists")
+    tables.write_readings(rescored, out, mode="errorifexists")
     return spark.read.parquet(out).select(
         "station_id", "record_time", *FEATURES, "batch_id", "anomaly_score",
         "is_outlier", "model_version",
@@ -334,16 +312,14 @@ def backfill_labels(spark: SparkSession, folder: str) -> DataFrame:
 def save_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save the current model under a fresh version, load it back and score
     the readings with the reloaded copy."""
-    from stationwatch.plans.models import new_version
-    from stationwatch.plans.models import save_model as save
 
     store = model_store(spark, folder, writable=True)
-    model = load_model(store)
-    version = new_version()
+    model = models.load_model(store)
+    version = models.new_version()
     run = store.runs().where(F.col("run_id") == model.run_id).first().asDict()
     run.pop("run_id")
     run["run_name"] = f"copy of {model.run_id}"
-    save(
+    models.save_model(
         store,
         version,
         store.scaler_params().where(F.col("run_id") == model.run_id).dropDuplicates(["feature"]),
@@ -351,9 +327,9 @@ def save_model(spark: SparkSession, folder: str) -> DataFrame:
         run,
         input_example=readings(spark, folder).where(all_finite(FEATURES)).select(*FEATURES).limit(1),
     )
-    reloaded = load_model(store, version)
+    reloaded = models.load_model(store, version)
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
-    return detect_outliers(rows, reloaded).select(
+    return detection.detect_outliers(rows, reloaded).select(
         "station_id", "record_time", "batch_id", "anomaly_score", "is_outlier", "model_version"
     )
 
@@ -364,9 +340,7 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.sources.messages import decode_messages as decode
-
-    return decode(messages(spark, folder)).select(
+    return message_ops.decode_messages(messages(spark, folder)).select(
         "ingest_id", "station_id", "event_time", *FEATURES, "malformed"
     )
 
@@ -374,30 +348,24 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_malformed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Write malformed records with their raw text to a quarantine table and
     return it."""
-    from stationwatch.sources.messages import quarantine_malformed
 
     out = new_work_path(spark, "quarantine")
-    quarantine_malformed(messages(spark, folder)).write.parquet(out)
+    message_ops.quarantine_malformed(messages(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every stored reading as a replay message, write the messages as
     text files and return them with the row they came from."""
-    from stationwatch.sources.messages import encode_messages as encode
-    from stationwatch.sources.messages import write_messages
 
-    encoded = encode(readings(spark, folder)).select("station_id", "record_time", "batch_id", "value")
-    write_messages(encoded, new_work_path(spark, "replay-messages"))
+    encoded = message_ops.encode_messages(readings(spark, folder)).select("station_id", "record_time", "batch_id", "value")
+    message_ops.write_messages(encoded, new_work_path(spark, "replay-messages"))
     return encoded
 
 
 def stamp_record_time(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.sources.messages import decode_messages as decode
-    from stationwatch.sources.messages import stamp_record_time as stamp
-
-    decoded = decode(messages(spark, folder), keep=("ingest_id", "broker_time", "payload"))
-    return stamp(decoded).select(
+    decoded = message_ops.decode_messages(messages(spark, folder), keep=("ingest_id", "broker_time", "payload"))
+    return message_ops.stamp_record_time(decoded).select(
         "ingest_id", "broker_time", "event_time", "record_time", "lateness_seconds"
     )
 
@@ -411,28 +379,23 @@ def _drain(query) -> None:
 def read_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribe to the recorded topic from its start and land every record
     unchanged; returns the landed records."""
-    from stationwatch.sources.messages import RECORD_DDL
-    from stationwatch.streaming.scoring import read_sink, read_table_stream, write_scored_stream
 
     sink = new_work_path(spark, "landed-messages")
     checkpoint = new_work_path(spark, "landed-messages-checkpoint")
     for _ in range(2):  # a restart from the checkpoint adds nothing
-        stream = read_table_stream(spark, folder, "sensor_messages", RECORD_DDL)
-        _drain(write_scored_stream(stream, sink, checkpoint, trigger={"availableNow": True}))
-    return read_sink(spark, sink)
+        stream = scoring.read_table_stream(spark, folder, "sensor_messages", message_ops.RECORD_DDL)
+        _drain(scoring.write_scored_stream(stream, sink, checkpoint, trigger={"availableNow": True}))
+    return scoring.read_sink(spark, sink)
 
 
 def _run_scoring(spark: SparkSession, folder: str, refresh: bool, preview: str | None):
-    from stationwatch.sources.messages import RECORD_DDL
-    from stationwatch.streaming.scoring import read_table_stream, score_message_stream
-
     store = model_store(spark, folder)
     sink = new_work_path(spark, "scored-stream")
     checkpoint = new_work_path(spark, "scored-stream-checkpoint")
     for _ in range(2):  # a restart from the checkpoint neither loses nor repeats
-        stream = read_table_stream(spark, folder, "sensor_messages", RECORD_DDL)
+        stream = scoring.read_table_stream(spark, folder, "sensor_messages", message_ops.RECORD_DDL)
         _drain(
-            score_message_stream(
+            scoring.score_message_stream(
                 stream, store, sink, checkpoint, refresh_model=refresh, preview=preview,
                 trigger={"availableNow": True},
             )
@@ -441,23 +404,17 @@ def _run_scoring(spark: SparkSession, folder: str, refresh: bool, preview: str |
 
 
 def score_message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.streaming.scoring import SCORED_STREAM_COLUMNS, read_sink
-
-    return read_sink(spark, _run_scoring(spark, folder, False, None)).select(*SCORED_STREAM_COLUMNS)
+    return scoring.read_sink(spark, _run_scoring(spark, folder, False, None)).select(*scoring.SCORED_STREAM_COLUMNS)
 
 
 def score_stream_with_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.streaming.scoring import SCORED_STREAM_COLUMNS, read_sink
-
-    return read_sink(spark, _run_scoring(spark, folder, True, None)).select(*SCORED_STREAM_COLUMNS)
+    return scoring.read_sink(spark, _run_scoring(spark, folder, True, None)).select(*scoring.SCORED_STREAM_COLUMNS)
 
 
 def preview_scored_stream(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.streaming.scoring import read_sink
-
     preview = new_work_path(spark, "scored-preview")
     _run_scoring(spark, folder, False, preview)
-    return read_sink(spark, preview).select(
+    return scoring.read_sink(spark, preview).select(
         "ingest_id", "station_id", *FEATURES, "is_outlier", "model_version"
     )
 
@@ -465,16 +422,14 @@ def preview_scored_stream(spark: SparkSession, folder: str) -> DataFrame:
 def write_scored_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the scored readings into a new table exactly once, across a
     restart; returns the sink table."""
-    from stationwatch.streaming.scoring import read_sink, read_table_stream
-    from stationwatch.streaming.scoring import write_scored_stream as write
 
     schema = readings(spark, folder).schema
     sink = new_work_path(spark, "readings-sink")
     checkpoint = new_work_path(spark, "readings-sink-checkpoint")
     for _ in range(2):
-        stream = read_table_stream(spark, folder, "scored_readings", schema)
-        _drain(write(stream, sink, checkpoint, trigger={"availableNow": True}))
-    return read_sink(spark, sink).select(*READING_COLUMNS)
+        stream = scoring.read_table_stream(spark, folder, "scored_readings", schema)
+        _drain(scoring.write_scored_stream(stream, sink, checkpoint, trigger={"availableNow": True}))
+    return scoring.read_sink(spark, sink).select(*READING_COLUMNS)
 
 
 def predict_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -482,15 +437,11 @@ def predict_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.requests import validate_requests as validate
-
-    return validate(predict_requests(spark, folder))
+    return request_ops.validate_requests(predict_requests(spark, folder))
 
 
 def score_prediction_requests(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.requests import score_requests
-
-    return score_requests(predict_requests(spark, folder), current_model(spark, folder))
+    return request_ops.score_requests(predict_requests(spark, folder), current_model(spark, folder))
 
 
 # Dashboard queries over the metric samples: evaluation steps and metrics.
@@ -512,16 +463,12 @@ def metric_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rates(spark: SparkSession, folder: str, metrics: list[str]) -> DataFrame:
-    from stationwatch.operators.series import counter_rate as rate
-
     samples = metric_samples(spark, folder).where(F.col("metric").isin(*metrics))
-    return rate(samples, *RATE_STEPS, RATE_WINDOW)
+    return series.counter_rate(samples, *RATE_STEPS, RATE_WINDOW)
 
 
 def select_series(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import select_series as select
-
-    return select(
+    return series.select_series(
         metric_samples(spark, folder),
         BYTES_IN,
         [("job", "=", "brokers"), ("topic", "=~", "station-.*"), ("instance", "!=", "")],
@@ -529,15 +476,11 @@ def select_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_values(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import label_values as values
-
-    return values(metric_samples(spark, folder), MESSAGES_IN, "instance", [("job", "=", "brokers")])
+    return series.label_values(metric_samples(spark, folder), MESSAGES_IN, "instance", [("job", "=", "brokers")])
 
 
 def series_at(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import series_at as at
-
-    return at(metric_samples(spark, folder), *INSTANT_STEPS, RATE_WINDOW).select(
+    return series.series_at(metric_samples(spark, folder), *INSTANT_STEPS, RATE_WINDOW).select(
         "metric", "job", "instance", "topic", "step_ts", "value", "sample_ts"
     )
 
@@ -547,90 +490,68 @@ def counter_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def counter_irate(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import counter_irate as irate
-
     samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(FAILED_PRODUCE))
-    return irate(samples, *RATE_STEPS, RATE_WINDOW)
+    return series.counter_irate(samples, *RATE_STEPS, RATE_WINDOW)
 
 
 def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import counter_increase as increase
-
     samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(MESSAGES_IN))
-    out = increase(samples, RETAINED_END, RETAINED_END, RETAINED_SPAN, RETAINED_SPAN)
+    out = series.counter_increase(samples, RETAINED_END, RETAINED_END, RETAINED_SPAN, RETAINED_SPAN)
     return out.select("metric", "job", "instance", "topic", "increase")
 
 
 def aggregate_series(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import aggregate_series as aggregate
-
-    return aggregate(_rates(spark, folder, [MESSAGES_IN]), "rate", "sum", by=["topic"])
+    return series.aggregate_series(_rates(spark, folder, [MESSAGES_IN]), "rate", "sum", by=["topic"])
 
 
 def transform_series(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import series_at as at
-    from stationwatch.operators.series import transform_series as transform
-
     samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(CPU_IDLE))
-    busy = transform(at(samples, *INSTANT_STEPS, RATE_WINDOW), -100.0, 100.0, metric="cpu_busy_percent")
+    idle = series.series_at(samples, *INSTANT_STEPS, RATE_WINDOW)
+    busy = series.transform_series(idle, -100.0, 100.0, metric="cpu_busy_percent")
     return busy.select("metric", "job", "instance", "topic", "step_ts", "value")
 
 
 def threshold_status(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import threshold_status as status
-
-    return status(transform_series(spark, folder)).select(
+    return series.threshold_status(transform_series(spark, folder)).select(
         "job", "instance", "topic", "step_ts", "value", "band"
     )
 
 
 def series_ratio(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import series_ratio as ratio
-
-    return ratio(_rates(spark, folder, [BYTES_OUT, BYTES_IN]), BYTES_OUT, BYTES_IN)
+    return series.series_ratio(_rates(spark, folder, [BYTES_OUT, BYTES_IN]), BYTES_OUT, BYTES_IN)
 
 
 def merge_series(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import pivot_metrics
-
     rates = _rates(spark, folder, [MESSAGES_IN, BYTES_IN, BYTES_OUT])
-    return pivot_metrics(
+    return series.pivot_metrics(
         rates, "rate", {MESSAGES_IN: "messages_in", BYTES_IN: "bytes_in", BYTES_OUT: "bytes_out"}
     )
 
 
 def reduce_series(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import reduce_series as reduce
-
-    return reduce(metric_samples(spark, folder))
+    return series.reduce_series(metric_samples(spark, folder))
 
 
 def sort_series(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.series import reduce_series as reduce
-    from stationwatch.operators.series import sort_series as sort
-
     samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(PARTITION_COUNT))
-    current = reduce(samples).where(F.col("last_not_nan").isNotNull()).select(
+    current = series.reduce_series(samples).where(F.col("last_not_nan").isNotNull()).select(
         "metric", "job", "instance", "topic", F.col("last_not_nan").alias("value")
     )
-    return sort(current)
+    return series.sort_series(current)
 
 
 def weighted_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    from stationwatch.operators.baseline import weighted_baseline as baseline
-
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", "temperature")
-    return baseline(rows, "temperature", keep=300, default=None)
+    return baseline_ops.weighted_baseline(rows, "temperature", keep=300, default=None)
 
 
 def export_training_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Dump the whole readings table to a headed CSV snapshot and return the
     snapshot as read back."""
-    from stationwatch.sources.snapshots import export_snapshot_csv, read_snapshot_csv
 
     path = new_work_path(spark, "training-snapshot")
-    export_snapshot_csv(readings(spark, folder).select(*READING_COLUMNS), path)
-    return read_snapshot_csv(spark, path)
+    snapshots.export_snapshot_csv(readings(spark, folder).select(*READING_COLUMNS), path)
+    return snapshots.read_snapshot_csv(spark, path)
 
 
 def latest_rescored_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -638,5 +559,5 @@ def latest_rescored_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     rescore the whole table, then take the top ten by time."""
     model = current_model(spark, folder)
     rows = readings(spark, folder).select(*READING_COLUMNS)
-    rescored = detect_outliers(rows, model).select(*READING_COLUMNS)
+    rescored = detection.detect_outliers(rows, model).select(*READING_COLUMNS)
     return R.latest_anomalies(rescored, 10)
