@@ -106,3 +106,38 @@ def test_validate_requests(spark):
     df = spark.createDataFrame([(i, b) for i, (b, _e) in enumerate(REQUESTS)], "request_id bigint, body string")
     got = {r.request_id: r.error for r in validate_requests(df).collect()}
     assert got == {i: e for i, (_b, e) in enumerate(REQUESTS)}
+
+
+def _python_error(body):
+    """The validation rules written out in plain Python, for comparison."""
+    import json
+    import math
+
+    def reject(token):
+        raise ValueError(token)
+
+    if body is None:
+        return MISSING_FIELDS_ERROR
+    try:
+        data = json.loads(body, parse_constant=reject)
+    except ValueError:
+        return MISSING_FIELDS_ERROR
+    names = ("humidity", "noise_level", "temperature")
+    if not isinstance(data, dict) or not all(n in data for n in names):
+        return MISSING_FIELDS_ERROR
+    for n in names:
+        v = data[n]
+        if v is None or isinstance(v, bool) or not isinstance(v, (int, float)) or (isinstance(v, float) and not math.isfinite(v)):
+            return BAD_VALUE_ERROR.format(n)
+    return None
+
+
+def test_validation_matches_plain_python_on_the_request_table(spark, data_dir):
+    import os
+
+    import pandas as pd
+
+    path = os.path.join(data_dir, "sf0.01", "predict_requests.parquet")
+    got = {r.request_id: r.error for r in validate_requests(spark.read.parquet(path)).collect()}
+    table = pd.read_parquet(path)
+    assert got == {rid: _python_error(body) for rid, body in zip(table.request_id, table.body)}
