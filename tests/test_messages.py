@@ -1,4 +1,5 @@
-from datetime import datetime
+import math
+from datetime import datetime, timezone
 
 import pytest
 
@@ -141,3 +142,152 @@ def test_validation_matches_plain_python_on_the_request_table(spark, data_dir):
     got = {r.request_id: r.error for r in validate_requests(spark.read.parquet(path)).collect()}
     table = pd.read_parquet(path)
     assert got == {rid: _python_error(body) for rid, body in zip(table.request_id, table.body)}
+
+
+# A plain-Python reading of the payload rules, for comparison: one object
+# whose names and strings use single or double quotes, with NaN as a number.
+class NotAnObject(Exception):
+    pass
+
+
+class PayloadParser:
+    LITERALS = (("true", True), ("false", False), ("null", None), ("NaN", float("nan")))
+
+    def __init__(self, text):
+        self.text = text
+        self.i = 0
+
+    def parse(self):
+        value = self.value()
+        self.skip_space()
+        if self.i != len(self.text):
+            raise NotAnObject("trailing text")
+        return value
+
+    def skip_space(self):
+        while self.i < len(self.text) and self.text[self.i] in " \t\r\n":
+            self.i += 1
+
+    def peek(self):
+        self.skip_space()
+        if self.i >= len(self.text):
+            raise NotAnObject("unexpected end")
+        return self.text[self.i]
+
+    def expect(self, char):
+        if self.peek() != char:
+            raise NotAnObject(f"expected {char}")
+        self.i += 1
+
+    def value(self):
+        c = self.peek()
+        if c == "{":
+            return self.members("}", keyed=True)
+        if c == "[":
+            return self.members("]", keyed=False)
+        if c in "'\"":
+            return self.string()
+        for token, value in self.LITERALS:
+            if self.text.startswith(token, self.i):
+                self.i += len(token)
+                return value
+        return self.number()
+
+    def members(self, close, keyed):
+        self.i += 1
+        out = {} if keyed else []
+        if self.peek() == close:
+            self.i += 1
+            return out
+        while True:
+            if keyed:
+                if self.peek() not in "'\"":
+                    raise NotAnObject("name")
+                name = self.string()
+                self.expect(":")
+                out[name] = self.value()
+            else:
+                out.append(self.value())
+            c = self.peek()
+            self.i += 1
+            if c == close:
+                return out
+            if c != ",":
+                raise NotAnObject("separator")
+
+    def string(self):
+        quote = self.text[self.i]
+        self.i += 1
+        chars = []
+        while self.i < len(self.text) and self.text[self.i] != quote:
+            if self.text[self.i] == "\\":
+                self.i += 1
+            if self.i < len(self.text):
+                chars.append(self.text[self.i])
+            self.i += 1
+        if self.i >= len(self.text):
+            raise NotAnObject("unterminated string")
+        self.i += 1
+        return "".join(chars)
+
+    def number(self):
+        start = self.i
+        while self.i < len(self.text) and self.text[self.i] in "+-0123456789.eE":
+            self.i += 1
+        token = self.text[start : self.i]
+        try:
+            return int(token) if token.lstrip("-").isdigit() else float(token)
+        except ValueError:
+            raise NotAnObject("number") from None
+
+
+MESSAGE_FEATS = ["humidity", "noise_level", "temperature"]
+
+
+def expected(payload):
+    """(station_id, event seconds, readings..., malformed) by the rules."""
+    nothing = (None, None, None, None, None, True)
+    if payload is None:
+        return nothing
+    try:
+        obj = PayloadParser(payload.decode("utf-8")).parse()
+    except (NotAnObject, UnicodeDecodeError):
+        return nothing
+    if not isinstance(obj, dict):
+        return nothing
+    station = obj.get("station_id")
+    station = station if station is None or isinstance(station, str) else str(station)
+    malformed = False
+    readings = []
+    for name in MESSAGE_FEATS:
+        v = obj.get(name)
+        if v is not None and (isinstance(v, bool) or not isinstance(v, (int, float))):
+            malformed = True
+            v = None
+        readings.append(None if v is None else float(v))
+    ts = obj.get("timestamp")
+    event = ts if isinstance(ts, int) and not isinstance(ts, bool) else None
+    return (station, event, *readings, malformed)
+
+
+def _norm(v):
+    return "nan" if isinstance(v, float) and math.isnan(v) else v
+
+
+def test_decoding_matches_plain_python_on_the_message_table(spark, data_dir):
+    import os
+
+    import pandas as pd
+
+    path = os.path.join(data_dir, "sf0.01", "sensor_messages.parquet")
+    got = {
+        r.ingest_id: (
+            r.station_id,
+            None if r.event_time is None else int(r.event_time.replace(tzinfo=timezone.utc).timestamp()),
+            r.humidity, r.noise_level, r.temperature, r.malformed,
+        )
+        for r in decode_messages(spark.read.parquet(path)).collect()
+    }
+    table = pd.read_parquet(path)
+    for rid, payload in zip(table.ingest_id, table.payload):
+        assert tuple(map(_norm, got[rid])) == tuple(map(_norm, expected(payload))), rid
