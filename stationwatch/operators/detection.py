@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwatch.functions.columns import spread
-from stationwatch.functions.quantile import linear_quantile
+from stationwatch.functions.quantile import quantile_with_tail
 from stationwatch.operators.forest import anomaly_score_column
 from stationwatch.operators.readings import stamp_model_version
 from stationwatch.operators.scaling import scaled_columns
@@ -62,6 +62,7 @@ def contamination_threshold(
     `n_rows`, the number of non-null scores, saves a pass when known.
     """
     col = F.col(score_col)
+    tail = None
     if contamination == "auto":
         threshold = 0.5
         n = n_rows if n_rows is not None else scores.where(col.isNotNull()).count()
@@ -69,8 +70,12 @@ def contamination_threshold(
         c = float(contamination)
         if not 0.0 < c <= 0.5:
             raise ValueError("contamination must be in (0, 0.5] or 'auto'")
-        threshold, n = linear_quantile(scores, score_col, 1.0 - c, n_rows)
+        threshold, n, tail = quantile_with_tail(scores, score_col, 1.0 - c, n_rows)
     if threshold is None:
         return None, 0, 0
-    flagged = scores.where(col > F.lit(threshold)).count()
+    if tail is not None:
+        # The fetched tail holds every score at or above the quantile.
+        flagged = sum(1 for s in tail if s > threshold)
+    else:
+        flagged = scores.where(col > F.lit(threshold)).count()
     return float(threshold), int(n), int(flagged)
