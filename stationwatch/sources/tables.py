@@ -67,8 +67,10 @@ def upsert_readings(
     existing: DataFrame | None, incoming: DataFrame, order_col: str = "batch_id"
 ) -> DataFrame:
     """Apply writes to a keyed table: one row per (station_id, record_time),
-    the one with the largest `order_col` (incoming rows win over existing rows
-    on a tie; among rows still tied one is kept whole). Keys compare exactly.
+    the one with the largest `order_col`, kept whole. On a tie the existing
+    row stays, so applying the same writes again changes nothing; rows still
+    tied are chosen by their values, so the choice is repeatable. Keys
+    compare exactly.
 
     One aggregation on the key with `max_by`, which combines map-side before
     the shuffle; a key holds only the writes of one station at one instant,
@@ -78,9 +80,8 @@ def upsert_readings(
     if existing is not None:
         rows = existing.withColumn("_src", F.lit(0)).unionByName(rows, allowMissingColumns=True)
     cols = [c for c in rows.columns if c not in (*READING_KEY, "_src")]
-    latest = rows.groupBy(*READING_KEY).agg(
-        F.max_by(F.struct(*cols), F.struct(F.col(order_col), F.col("_src"))).alias("_row")
-    )
+    preference = F.struct(F.col(order_col), (F.lit(1) - F.col("_src")).alias("_old"), *cols)
+    latest = rows.groupBy(*READING_KEY).agg(F.max_by(F.struct(*cols), preference).alias("_row"))
     return latest.select(*READING_KEY, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 

@@ -135,8 +135,13 @@ def test_upsert_keeps_the_last_write_per_key(readings_of):
     out = {(r.station_id, r.record_time, r.humidity) for r in upsert_readings(None, log).collect()}
     naive = t.replace(tzinfo=None)
     assert out == {("a", naive, 2.0), ("A", naive, 5.0), ("a", naive - timedelta(hours=1), 9.0)}
-    again = upsert_readings(upsert_readings(None, log), log)
-    assert again.count() == 3
+    once = upsert_readings(None, log)
+    again = upsert_readings(once, log)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, once.collect()))
+    tied = readings_of([row("t", t, h=1.0, batch=5), row("t", t, h=2.0, batch=5)])
+    first = upsert_readings(None, tied).collect()
+    assert first == upsert_readings(None, tied.repartition(2)).collect()
+    assert upsert_readings(upsert_readings(None, tied), tied).collect() == first
 
 
 def test_parse_record_time_and_stamp(spark):
