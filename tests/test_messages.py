@@ -291,3 +291,38 @@ def test_decoding_matches_plain_python_on_the_message_table(spark, data_dir):
     table = pd.read_parquet(path)
     for rid, payload in zip(table.ingest_id, table.payload):
         assert tuple(map(_norm, got[rid])) == tuple(map(_norm, expected(payload))), rid
+
+
+def test_scored_requests_answer_or_explain(spark, tmp_path):
+    import numpy as np
+
+    from conftest import utc
+    from stationwatch.plans.models import ModelStore, load_model
+    from stationwatch.plans.training import train_model
+
+    rng = np.random.default_rng(3)
+    rows = [(f"s{i % 3}", utc(2025, 3, 1, i % 24), float(rng.normal(60, 3)), float(rng.normal(50, 3)), float(rng.normal(25, 2)), i) for i in range(200)]
+    readings = spark.createDataFrame(rows, "station_id string, record_time timestamp, humidity double, noise_level double, temperature double, batch_id bigint")
+    store = ModelStore(spark, root=str(tmp_path / "store"))
+    run_id = train_model(readings, store, n_estimators=20, max_samples=64, promote=True).first().run_id
+    # Request bodies are made up for the test.
+    bodies = [
+        (1, '{"humidity": 60, "noise_level": 50, "temperature": 25, "note": "x"}'),
+        (2, '{"humidity": 5.2, "noise_level": 17.5, "temperature": 22.9}'),
+        (3, '{"humidity": 60}'),
+        (4, '{"humidity": 60, "noise_level": 50, "temperature": 25}'),
+    ]
+    df = spark.createDataFrame(bodies, "request_id bigint, body string")
+    out = {r.request_id: r for r in score_requests(df, load_model(store)).collect()}
+    assert out[1].error is None and out[1].model_version == run_id
+    assert out[1].features.asDict() == {"humidity": 60.0, "noise_level": 50.0, "temperature": 25.0}
+    assert out[1].is_anomaly == out[4].is_anomaly  # a repeated body is answered the same
+    from stationwatch.operators.detection import detect_outliers
+
+    batch = detect_outliers(
+        spark.createDataFrame([(5.2, 17.5, 22.9)], "humidity double, noise_level double, temperature double"),
+        load_model(store),
+    ).first()
+    assert out[2].is_anomaly == batch.is_outlier  # the same verdict as batch scoring
+    assert out[3].error == MISSING_FIELDS_ERROR
+    assert (out[3].is_anomaly, out[3].features, out[3].model_version) == (None, None, None)

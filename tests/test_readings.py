@@ -1,7 +1,6 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import utc
 from stationwatch.functions.timerange import parse_time_range
