@@ -4,18 +4,18 @@ Both come from one plan over the pooled empirical CDFs:
 
 1. unpivot both samples to (feature, value, side) and count per distinct
    value - a partial aggregation, so a value repeated by a third of all rows
-   becomes one row before the shuffle; the counts are checkpointed, so the
-   readings are scanned once;
-2. split each feature's distinct values into ranges at approximate quantiles
-   (the cut points only balance the work, they never change the result),
-   one range per VALUES_PER_RANGE distinct values, at most RANGES;
-3. per range: totals and first value (features x ranges rows, resolved on
-   the driver and broadcast back); their running prefix gives each range's
-   offset;
-4. a window partitioned by (feature, range) turns counts into the CDFs F and
+   becomes one row before the shuffle;
+2. range-partition the counts on (feature, value) - Spark samples the bounds
+   and places each value by binary search - and checkpoint them, so the
+   readings are scanned once and every slice is one ordered run of values;
+3. per (feature, slice): totals and first value, a table of about one row per
+   slice; windows over it give each slice's offsets and the next slice's
+   first value;
+4. a window partitioned by (feature, slice) turns counts into the CDFs F and
    G at each value, with the next pooled value for the Wasserstein area;
 5. D = max |F - G| and W = sum |F - G| * (next value - value) per feature.
 
+The slice bounds only balance the work; they never change the result.
 The p-value uses the limiting Kolmogorov distribution.
 """
 
@@ -29,11 +29,6 @@ from pyspark.sql import functions as F
 from stationwatch.config import FEATURES
 from stationwatch.functions.columns import is_finite
 
-# Most value ranges per feature, and distinct values per range, for the
-# range split of the CDF window.
-RANGES = 64
-VALUES_PER_RANGE = 250_000
-
 # Terms of the Kolmogorov series; at lambda >= 0.2 the 100th term is exp(-800).
 SERIES_TERMS = 100
 
@@ -64,69 +59,47 @@ def pooled_cdf(
     baseline: DataFrame,
     current: DataFrame,
     features: Sequence[str] = FEATURES,
-    ranges: int = RANGES,
-    values_per_range: int = VALUES_PER_RANGE,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Per feature and distinct pooled value: F, G and the next pooled value.
 
     Columns: feature, value, next_value, cdf_baseline, cdf_current,
-    n_baseline, n_current. The per-value counts are computed once and
-    checkpointed; each feature gets up to `ranges` value ranges, one per
-    `values_per_range` distinct values.
+    n_baseline, n_current. The per-value counts are range-partitioned on
+    (feature, value) into `num_partitions` slices (the session's shuffle
+    partitions by default) and checkpointed; a slice's rows form one ordered
+    run of one or more features' values.
     """
     feats = list(features)
     spark = baseline.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     pooled = _long(baseline, feats, 0).unionByName(_long(current, feats, 1))
-    counts = (
-        pooled.groupBy("feature", "value")
-        .agg(F.sum("nb").cast("bigint").alias("cb"), F.sum("nc").cast("bigint").alias("cc"))
+    counts = pooled.groupBy("feature", "value").agg(
+        F.sum("nb").cast("bigint").alias("cb"), F.sum("nc").cast("bigint").alias("cc")
+    )
+    ranged = (
+        counts.repartitionByRange(parts, "feature", "value")
+        .withColumn("range_id", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    # Cut points over the distinct values: features x `ranges` numbers.
-    fractions = [i / ranges for i in range(1, ranges)]
-    cuts = {}
-    for r in counts.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("value", fractions, 10_000).alias("cuts")
-    ).collect():
-        wanted = min(ranges, max(1, -(-r["n"] // values_per_range)))
-        step = ranges // wanted
-        cuts[r["feature"]] = sorted(set(r["cuts"][step - 1 :: step][: wanted - 1]))
-    if cuts:
-        cut_map = F.create_map(
-            *[x for f, c in cuts.items() for x in (F.lit(f), F.array(*[F.lit(float(v)) for v in c]).cast("array<double>"))]
-        )
-        range_id = F.size(F.filter(F.element_at(cut_map, F.col("feature")), lambda b: b < F.col("value")))
-    else:
-        range_id = F.lit(0)
-    ranged = counts.withColumn("range_id", range_id)
-    # Per-range totals: at most features x ranges rows, resolved on the driver.
-    totals = sorted(
-        (r["feature"], r["range_id"], r["rb"], r["rc"], r["first_value"])
-        for r in ranged.groupBy("feature", "range_id")
-        .agg(F.sum("cb").alias("rb"), F.sum("cc").alias("rc"), F.min("value").alias("first_value"))
-        .collect()
+    # One row per (feature, slice): far fewer than distinct values.
+    totals = ranged.groupBy("feature", "range_id").agg(
+        F.sum("cb").alias("rb"), F.sum("cc").alias("rc"), F.min("value").alias("first_value")
     )
-    sizes: dict[str, list[int]] = {}
-    for f, _rid, rb, rc, _first in totals:
-        acc = sizes.setdefault(f, [0, 0])
-        acc[0] += rb
-        acc[1] += rc
-    prefix = []
-    seen: dict[str, list[int]] = {}
-    for i, (f, rid, rb, rc, _first) in enumerate(totals):
-        off = seen.setdefault(f, [0, 0])
-        nxt = totals[i + 1][4] if i + 1 < len(totals) and totals[i + 1][0] == f else None
-        prefix.append((f, rid, off[0], off[1], nxt, sizes[f][0], sizes[f][1]))
-        off[0] += rb
-        off[1] += rc
-    offsets = spark.createDataFrame(
-        prefix,
-        "feature string, range_id int, off_b bigint, off_c bigint, next_range_value double, "
-        "n_baseline bigint, n_current bigint",
+    earlier = Window.partitionBy("feature").orderBy("range_id")
+    before = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("feature")
+    offsets = totals.select(
+        "feature",
+        "range_id",
+        F.coalesce(F.sum("rb").over(before), F.lit(0)).alias("off_b"),
+        F.coalesce(F.sum("rc").over(before), F.lit(0)).alias("off_c"),
+        F.lead("first_value").over(earlier).alias("next_range_value"),
+        F.sum("rb").over(whole).cast("bigint").alias("n_baseline"),
+        F.sum("rc").over(whole).cast("bigint").alias("n_current"),
     )
     inside = Window.partitionBy("feature", "range_id").orderBy("value")
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = ranged.join(F.broadcast(offsets), ["feature", "range_id"])
+    joined = ranged.join(offsets, ["feature", "range_id"])
     return joined.select(
         "feature",
         "value",
@@ -164,13 +137,12 @@ def drift_statistics(
     baseline: DataFrame,
     current: DataFrame,
     features: Sequence[str] = FEATURES,
-    ranges: int = RANGES,
-    values_per_range: int = VALUES_PER_RANGE,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """One row per feature: ks_statistic, ks_p_value, wasserstein_distance,
     n_baseline, n_current. Statistics are null when a sample is empty."""
     spark = baseline.sparkSession
-    cdf = pooled_cdf(baseline, current, features, ranges, values_per_range)
+    cdf = pooled_cdf(baseline, current, features, num_partitions)
     gap = F.abs(F.col("cdf_baseline") - F.col("cdf_current"))
     stats = cdf.groupBy("feature").agg(
         F.max(gap).alias("d"),
@@ -200,12 +172,11 @@ def drift_report(
     current: DataFrame,
     features: Sequence[str] = FEATURES,
     alpha: float = 0.05,
-    ranges: int = RANGES,
-    values_per_range: int = VALUES_PER_RANGE,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """drift_statistics plus `drifted` (p < alpha; false when a sample is
     empty). The Wasserstein distance is reported but never decides drift."""
-    stats = drift_statistics(baseline, current, features, ranges, values_per_range)
+    stats = drift_statistics(baseline, current, features, num_partitions)
     return stats.withColumn(
         "drifted", F.coalesce(F.col("ks_p_value") < F.lit(alpha), F.lit(False))
     )

@@ -69,8 +69,8 @@ def test_result_does_not_depend_on_the_range_split(spark):
     rng = random.Random(7)
     a = [round(rng.gauss(0, 1), 2) for _ in range(3000)]
     b = [round(rng.gauss(0.2, 1.1), 2) for _ in range(2500)]
-    one = stats(spark, a, b, values_per_range=10**9)
-    many = stats(spark, a, b, ranges=16, values_per_range=20)
+    one = stats(spark, a, b, num_partitions=1)
+    many = stats(spark, a, b, num_partitions=37)
     assert one.ks_statistic == pytest.approx(many.ks_statistic, abs=1e-12)
     assert one.wasserstein_distance == pytest.approx(many.wasserstein_distance, rel=1e-9)
 
@@ -89,7 +89,7 @@ def test_brute_force_on_random_samples(spark):
     w = sum(g * (pooled[i + 1] - pooled[i]) for i, g in enumerate(gaps[:-1]))
     lam = d * math.sqrt(len(a) * len(b) / (len(a) + len(b)))
     p = min(max(2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * lam * lam) for k in range(1, 101)), 0), 1)
-    r = stats(spark, a, b, ranges=8, values_per_range=10)
+    r = stats(spark, a, b, num_partitions=13)
     assert r.ks_statistic == pytest.approx(d)
     assert r.wasserstein_distance == pytest.approx(w)
     assert r.ks_p_value == pytest.approx(p, abs=1e-9)
