@@ -17,8 +17,29 @@ def test_count_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<record_time:timestamp,is_outlier:boolean>" in plan
 
 
+def _unpartitioned_windows(plan: str) -> list[tuple[str, str]]:
+    """(window line, the lines below it) for each window without partition
+    keys: such a window prints two bracketed lists instead of three."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Window [" not in line:
+            continue
+        depth = groups = 0
+        for ch in line[line.index("Window ") + len("Window "):]:
+            if ch == "[":
+                groups += depth == 0
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+        if groups == 2:
+            found.append((line, " ".join(lines[i + 1 : i + 5])))
+    return found
+
+
 def test_no_unpartitioned_window_over_rows(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
-    for job in (jobs.order_by_time, jobs.station_history, jobs.weighted_baseline):
-        plan = plan_text(job(spark, folder))
-        assert "SinglePartition" not in plan.split("Scan")[0] or "TakeOrderedAndProject" in plan
+    for job in (jobs.order_by_time, jobs.station_history, jobs.weighted_baseline, jobs.drift_report, jobs.upsert_readings):
+        for _line, below in _unpartitioned_windows(plan_text(job(spark, folder))):
+            # Only the one-row-per-slice offset table may be ordered in one task.
+            assert "keys=[_slice" in below
