@@ -17,22 +17,31 @@ def test_count_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<record_time:timestamp,is_outlier:boolean>" in plan
 
 
+def _bracket_groups(text: str) -> list[str]:
+    groups, depth, start = [], 0, 0
+    for i, ch in enumerate(text):
+        if ch == "[":
+            if depth == 0:
+                start = i
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+            if depth == 0:
+                groups.append(text[start : i + 1])
+    return groups
+
+
 def _unpartitioned_windows(plan: str) -> list[tuple[str, str]]:
     """(window line, the lines below it) for each window without partition
-    keys: such a window prints two bracketed lists instead of three."""
+    keys: it prints its expressions and then its ordering, with no list of
+    partition keys between them."""
     lines = plan.splitlines()
     found = []
     for i, line in enumerate(lines):
         if "Window [" not in line:
             continue
-        depth = groups = 0
-        for ch in line[line.index("Window ") + len("Window "):]:
-            if ch == "[":
-                groups += depth == 0
-                depth += 1
-            elif ch == "]":
-                depth -= 1
-        if groups == 2:
+        groups = _bracket_groups(line[line.index("Window ") + len("Window "):])
+        if len(groups) == 2 and (" ASC" in groups[1] or " DESC" in groups[1]):
             found.append((line, " ".join(lines[i + 1 : i + 5])))
     return found
 
