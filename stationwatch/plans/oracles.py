@@ -72,6 +72,7 @@ def oracle_statements() -> dict[str, str]:
         **dashboard_statements(),
         **scoring_statements(),
         "weighted_baseline": statement("weighted_baseline"),
+        "validate_requests": statement("validate_requests"),
     }
 
 
