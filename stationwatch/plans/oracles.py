@@ -147,7 +147,19 @@ def dashboard_statements() -> dict[str, str]:
 
 def scoring_statements() -> dict[str, str]:
     """Statements for the jobs that score readings with the serving model."""
-    scores = statement("forest_scores")
+    readings = (
+        "SELECT station_id, record_time, batch_id, humidity, noise_level, temperature FROM scored_readings"
+    )
+    scores = statement("forest_scores").replace("{rows}", readings)
+    requests = (
+        "SELECT v.request_id, v.error, "
+        + ", ".join(
+            f"CASE WHEN v.error IS NULL THEN TRY_CAST(json_extract(CAST(q.body AS JSON), '$.{f}') AS DOUBLE) END AS {f}"
+            for f in ("humidity", "noise_level", "temperature")
+        )
+        + f" FROM ({statement('validate_requests')}) AS v JOIN predict_requests q USING (request_id)"
+    )
+    request_scores = statement("forest_scores").replace("{rows}", requests)
     flagged = (
         "SELECT station_id, record_time, batch_id, humidity, noise_level, temperature, anomaly_score, "
         "anomaly_score > score_threshold AS is_outlier, run_id AS model_version "
@@ -163,6 +175,13 @@ def scoring_statements() -> dict[str, str]:
             "SELECT station_id, record_time, humidity, noise_level, temperature, batch_id, anomaly_score, "
             f"is_outlier, model_version FROM ({flagged}) AS f"
         ),
+        "score_prediction_requests": (
+            "SELECT request_id, CASE WHEN error IS NULL THEN anomaly_score > score_threshold END AS is_anomaly, "
+            "CASE WHEN error IS NULL THEN struct_pack(humidity := humidity, noise_level := noise_level, "
+            "temperature := temperature) END AS features, "
+            "CASE WHEN error IS NULL THEN run_id END AS model_version, error "
+            f"FROM ({request_scores}) AS s"
+        ),
         "contamination_threshold": (
             "SELECT threshold, n_rows, CAST(count(*) FILTER (WHERE anomaly_score > threshold) AS BIGINT) AS flagged "
             "FROM (SELECT anomaly_score, quantile_cont(anomaly_score, 1 - 0.00125) OVER () AS threshold, "

@@ -1,4 +1,5 @@
--- Isolation score of every reading under the serving model, walking each
+-- Isolation score of every input row (the rows placed at "source", with
+-- humidity, noise_level and temperature) under the serving model, walking each
 -- stored tree in SQL: start at node 0, go left when the scaled value of the
 -- node's feature is <= its threshold, until a leaf; path length is the
 -- leaf's depth plus c(node_size); score = 2^(-mean path / c(sample_size)).
@@ -26,13 +27,13 @@ nodes AS (
   LEFT JOIN stored l ON l.tree_id = s.tree_id AND l.node_id = s.left_child
   LEFT JOIN stored r ON r.tree_id = s.tree_id AND r.node_id = s.right_child
 ),
+source AS ({rows}),
 readings AS (
-  SELECT row_number() OVER () AS rid, station_id, record_time, batch_id, humidity, noise_level, temperature,
-         is_outlier AS old_flag, model_version AS old_version,
+  SELECT row_number() OVER () AS rid, *,
          (humidity - (SELECT mean FROM sc WHERE feature = 'humidity')) / (SELECT scale FROM sc WHERE feature = 'humidity') AS zh,
          (noise_level - (SELECT mean FROM sc WHERE feature = 'noise_level')) / (SELECT scale FROM sc WHERE feature = 'noise_level') AS zn,
          (temperature - (SELECT mean FROM sc WHERE feature = 'temperature')) / (SELECT scale FROM sc WHERE feature = 'temperature') AS zt
-  FROM scored_readings
+  FROM source
 ),
 finite AS (
   SELECT * FROM readings
@@ -65,7 +66,7 @@ norm AS (
          score_threshold, run_id
   FROM run
 )
-SELECT r.station_id, r.record_time, r.batch_id, r.humidity, r.noise_level, r.temperature,
+SELECT r.* EXCLUDE (rid, zh, zn, zt),
        CASE WHEN p.mean_path IS NULL THEN NULL
             WHEN (SELECT c FROM norm) = 0 THEN 0.5
             ELSE power(2.0, -p.mean_path / (SELECT c FROM norm)) END AS anomaly_score,
