@@ -73,6 +73,11 @@ def oracle_statements() -> dict[str, str]:
         **scoring_statements(),
         "weighted_baseline": statement("weighted_baseline"),
         "validate_requests": statement("validate_requests"),
+        "upsert_readings": statement("upsert_readings"),
+        "bulk_load_readings": (
+            "SELECT station_id, record_time, humidity, noise_level, temperature, is_outlier, model_version "
+            f"FROM ({statement('upsert_readings')}) AS u"
+        ),
     }
 
 
