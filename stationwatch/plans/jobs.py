@@ -71,54 +71,67 @@ def current_model(spark: SparkSession, folder: str) -> models.AnomalyModel:
 
 
 def count_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the readings log, repeats and null readings included."""
     return R.count_readings(readings(spark, folder))
 
 
 def count_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per station, compared exactly."""
     return R.count_by_station(readings(spark, folder))
 
 
 def filter_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows the model flagged; a null flag is never returned."""
     return R.filter_outliers(readings(spark, folder), True).select(*READING_COLUMNS)
 
 
 def within_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows recorded in the 4 hours ending at NOW, both ends inclusive."""
     return R.within_range(readings(spark, folder), FILTER_RANGE, NOW).select(*READING_COLUMNS)
 
 
 def outliers_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged rows in the 7 days ending at NOW, as one row."""
     return R.outliers_count(readings(spark, folder), COUNT_RANGE, NOW)
 
 
 def training_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest record time: readings after it count as new."""
     return R.training_cutoff(readings(spark, folder))
 
 
 def label_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row with its verdict as the text Outlier or Normal."""
     return detection.label_predictions(readings(spark, folder).select(*READING_COLUMNS))
 
 
 def label_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal, outlier and unlabelled counts with percentages and summary text."""
     return R.label_summary(readings(spark, folder))
 
 
 def latest_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten newest flagged rows, ranked."""
     return R.latest_anomalies(readings(spark, folder).select(*READING_COLUMNS), 10)
 
 
 def preview_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten rows in key order, ranked."""
     return R.preview_readings(readings(spark, folder).select(*READING_COLUMNS), 10)
 
 
 def order_by_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row with its position by record time."""
     return R.order_by_time(readings(spark, folder).select(*READING_COLUMNS))
 
 
 def station_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row with its position in its station's newest-first history."""
     return R.station_history(readings(spark, folder).select(*READING_COLUMNS))
 
 
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The three readings of every row, as doubles in feature order."""
     return R.select_features(readings(spark, folder))
 
 
@@ -132,17 +145,20 @@ def upsert_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rows_since_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows recorded strictly after the serving model's training range."""
     model = current_model(spark, folder)
     return R.rows_since(readings(spark, folder), model.run["train_to"]).select(*READING_COLUMNS)
 
 
 def apply_scaler(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading standardised with the serving model's scaler."""
     model = current_model(spark, folder)
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
     return scaling.apply_scaler(rows, model.scaler)
 
 
 def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading's isolation score under the serving model."""
     model = current_model(spark, folder)
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
     return detection.anomaly_scores(rows, model).select(
@@ -151,6 +167,7 @@ def anomaly_score(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reading scored and flagged by the serving model."""
     model = current_model(spark, folder)
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
     return detection.detect_outliers(rows, model).select(
@@ -187,14 +204,17 @@ def load_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promote_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each promotion with the time it stayed current and the run that served."""
     return models.promotion_history(model_store(spark, folder))
 
 
 def finite_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows whose three readings are all finite."""
     return readings(spark, folder).where(all_finite(FEATURES))
 
 
 def drift_samples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Baseline (before DRIFT_SPLIT) and current readings for the drift test."""
     rows = readings(spark, folder).select("record_time", *FEATURES)
     return (
         rows.where(F.col("record_time") < F.lit(DRIFT_SPLIT)),
@@ -203,21 +223,25 @@ def drift_samples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
 
 
 def ks_statistic(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-sample KS distance per feature between baseline and current readings."""
     base, cur = drift_samples(spark, folder)
     return drift_ops.drift_statistics(base, cur).select("feature", "ks_statistic", "n_baseline", "n_current")
 
 
 def ks_p_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The limiting Kolmogorov p-value of each feature's KS distance."""
     base, cur = drift_samples(spark, folder)
     return drift_ops.drift_statistics(base, cur).select("feature", "ks_statistic", "ks_p_value")
 
 
 def wasserstein_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Area between the baseline and current empirical CDFs per feature."""
     base, cur = drift_samples(spark, folder)
     return drift_ops.drift_statistics(base, cur).select("feature", "wasserstein_distance")
 
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature: KS distance, p-value, Wasserstein distance and verdict."""
     base, cur = drift_samples(spark, folder)
     return drift_ops.drift_report(base, cur, alpha=ALPHA).select(
         "feature", "ks_statistic", "ks_p_value", "wasserstein_distance",
@@ -226,18 +250,22 @@ def drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drift_detected(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether any feature drifted, and how many did."""
     return drift_ops.drift_detected(drift_report(spark, folder))
 
 
 def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and population deviation of each reading over finite rows."""
     return scaling.fit_scaler(readings(spark, folder))
 
 
 def fit_pca(spark: SparkSession, folder: str) -> DataFrame:
+    """The three principal axes of the standardised readings."""
     return pca_ops.fit_pca(readings(spark, folder), FEATURES, 3).axes_frame(spark)
 
 
 def project_pca(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite row's coordinates on the three principal axes."""
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
     return pca_ops.project_pca(rows, pca_ops.fit_pca(rows, FEATURES, 3), prefix="pca").select(
         "station_id", "record_time", "batch_id", "pca1", "pca2", "pca3"
@@ -245,6 +273,7 @@ def project_pca(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eda_pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite row's coordinates on the first two principal axes."""
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", *FEATURES)
     return pca_ops.project_pca(rows, pca_ops.fit_pca(rows, FEATURES, 2), prefix="pc").select(
         "station_id", "record_time", "batch_id", "pc1", "pc2"
@@ -252,6 +281,7 @@ def eda_pca_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outlier_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Plot data: three principal coordinates, label and recency shade of outliers."""
     rows = readings(spark, folder).select(
         "station_id", "record_time", "batch_id", "is_outlier", *FEATURES
     )
@@ -262,6 +292,7 @@ def outlier_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contamination_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """The score cut-off that flags 0.125% of the finite rows under the serving model."""
     model = current_model(spark, folder)
     rows = finite_readings(spark, folder).select(*FEATURES)
     scores = detection.anomaly_scores(rows, model).select("anomaly_score").checkpoint(eager=True)
@@ -286,11 +317,13 @@ def fit_isolation_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_initial_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, evaluate and store a model on the whole readings table."""
     store = model_store(spark, folder, writable=True)
     return training.train_model(readings(spark, folder), store, run_name="initial")
 
 
 def retrain_on_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Test new rows for drift against the serving model's training rows; retrain on drift."""
     store = model_store(spark, folder, writable=True)
     return training.retrain_on_drift(readings(spark, folder), store, FEATURES, alpha=ALPHA)
 
@@ -340,6 +373,7 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic record as typed readings with a malformed flag."""
     return message_ops.decode_messages(messages(spark, folder)).select(
         "ingest_id", "station_id", "event_time", *FEATURES, "malformed"
     )
@@ -364,6 +398,7 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stamp_record_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's time from its own event time, else the broker's, with lateness."""
     decoded = message_ops.decode_messages(messages(spark, folder), keep=("ingest_id", "broker_time", "payload"))
     return message_ops.stamp_record_time(decoded).select(
         "ingest_id", "broker_time", "event_time", "record_time", "lateness_seconds"
@@ -404,14 +439,17 @@ def _run_scoring(spark: SparkSession, folder: str, refresh: bool, preview: str |
 
 
 def score_message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the topic through the pinned serving model into a new table, across a restart."""
     return scoring.read_sink(spark, _run_scoring(spark, folder, False, None)).select(*scoring.SCORED_STREAM_COLUMNS)
 
 
 def score_stream_with_model_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring stream re-resolving the serving model before every micro-batch."""
     return scoring.read_sink(spark, _run_scoring(spark, folder, True, None)).select(*scoring.SCORED_STREAM_COLUMNS)
 
 
 def preview_scored_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring stream's preview sink: scored rows without record time."""
     preview = new_work_path(spark, "scored-preview")
     _run_scoring(spark, folder, False, preview)
     return scoring.read_sink(spark, preview).select(
@@ -433,14 +471,17 @@ def write_scored_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction request table."""
     return read_table(spark, folder, "predict_requests")
 
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's validation error, or null when valid."""
     return request_ops.validate_requests(predict_requests(spark, folder))
 
 
 def score_prediction_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's verdict under the serving model, or its error."""
     return request_ops.score_requests(predict_requests(spark, folder), current_model(spark, folder))
 
 
@@ -459,6 +500,7 @@ PARTITION_COUNT = "replica_partition_count"
 
 
 def metric_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The scraped metric samples."""
     return read_table(spark, folder, "metric_samples")
 
 
@@ -468,6 +510,7 @@ def _rates(spark: SparkSession, folder: str, metrics: list[str]) -> DataFrame:
 
 
 def select_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes-in samples of the brokers on station topics with an instance."""
     return series.select_series(
         metric_samples(spark, folder),
         BYTES_IN,
@@ -476,35 +519,42 @@ def select_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct instances of the brokers' messages-in series."""
     return series.label_values(metric_samples(spark, folder), MESSAGES_IN, "instance", [("job", "=", "brokers")])
 
 
 def series_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' latest sample at every hourly step of the last day."""
     return series.series_at(metric_samples(spark, folder), *INSTANT_STEPS, RATE_WINDOW).select(
         "metric", "job", "instance", "topic", "step_ts", "value", "sample_ts"
     )
 
 
 def counter_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-second messages-in rate over 5 minutes at every hourly step."""
     return _rates(spark, folder, [MESSAGES_IN])
 
 
 def counter_irate(spark: SparkSession, folder: str) -> DataFrame:
+    """Instant failed-produce rate from the last two samples at every hourly step."""
     samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(FAILED_PRODUCE))
     return series.counter_irate(samples, *RATE_STEPS, RATE_WINDOW)
 
 
 def counter_increase(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages-in growth over the whole two retained days."""
     samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(MESSAGES_IN))
     out = series.counter_increase(samples, RETAINED_END, RETAINED_END, RETAINED_SPAN, RETAINED_SPAN)
     return out.select("metric", "job", "instance", "topic", "increase")
 
 
 def aggregate_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages-in rate summed per topic at every step."""
     return series.aggregate_series(_rates(spark, folder, [MESSAGES_IN]), "rate", "sum", by=["topic"])
 
 
 def transform_series(spark: SparkSession, folder: str) -> DataFrame:
+    """CPU idle ratio as a busy percentage at every step."""
     samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(CPU_IDLE))
     idle = series.series_at(samples, *INSTANT_STEPS, RATE_WINDOW)
     busy = series.transform_series(idle, -100.0, 100.0, metric="cpu_busy_percent")
@@ -512,16 +562,19 @@ def transform_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threshold_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The display band of each busy percentage."""
     return series.threshold_status(transform_series(spark, folder)).select(
         "job", "instance", "topic", "step_ts", "value", "band"
     )
 
 
 def series_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes out as a percentage of bytes in, per matched series and step."""
     return series.series_ratio(_rates(spark, folder, [BYTES_OUT, BYTES_IN]), BYTES_OUT, BYTES_IN)
 
 
 def merge_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages-in, bytes-in and bytes-out rates side by side per series and step."""
     rates = _rates(spark, folder, [MESSAGES_IN, BYTES_IN, BYTES_OUT])
     return series.pivot_metrics(
         rates, "rate", {MESSAGES_IN: "messages_in", BYTES_IN: "bytes_in", BYTES_OUT: "bytes_out"}
@@ -529,10 +582,12 @@ def merge_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reduce_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series collapsed to last, last non-NaN, min, max and total."""
     return series.reduce_series(metric_samples(spark, folder))
 
 
 def sort_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Partition-count series ranked by current value."""
     samples = metric_samples(spark, folder).where(F.col("metric") == F.lit(PARTITION_COUNT))
     current = series.reduce_series(samples).where(F.col("last_not_nan").isNotNull()).select(
         "metric", "job", "instance", "topic", F.col("last_not_nan").alias("value")
@@ -541,6 +596,7 @@ def sort_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weighted_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's weighted mean of its station's earlier 300 finite temperatures."""
     rows = readings(spark, folder).select("station_id", "record_time", "batch_id", "temperature")
     return baseline_ops.weighted_baseline(rows, "temperature", keep=300, default=None)
 
