@@ -33,7 +33,14 @@ from stationwatch.functions.columns import is_finite
 SERIES_TERMS = 100
 
 
-def _long(df: DataFrame, features: Sequence[str], side: int) -> DataFrame:
+# Column that marks a row's sample in a single-scan drift input: true for the
+# baseline, false for the current sample, null for neither.
+SIDE_COLUMN = "_in_baseline"
+
+
+def _long(df: DataFrame, features: Sequence[str], side: Column) -> DataFrame:
+    """(feature, value, nb, nc) for every finite reading; `side` is true for
+    the baseline and false for the current sample (null rows are left out)."""
     pairs = F.explode(
         F.array(
             *[
@@ -43,26 +50,35 @@ def _long(df: DataFrame, features: Sequence[str], side: int) -> DataFrame:
         )
     )
     return (
-        df.select(pairs.alias("p"))
-        .select("p.feature", "p.value")
+        df.select(side.alias("_side"), pairs.alias("p"))
+        .where(F.col("_side").isNotNull())
+        .select("_side", "p.feature", "p.value")
         .where(is_finite("value"))
         .select(
             "feature",
             "value",
-            F.lit(1 - side).alias("nb"),
-            F.lit(side).alias("nc"),
+            F.when(F.col("_side"), 1).otherwise(0).alias("nb"),
+            F.when(F.col("_side"), 0).otherwise(1).alias("nc"),
         )
     )
 
 
+def split_samples(df: DataFrame, baseline: Column, current: Column) -> DataFrame:
+    """Mark each row of one table with its sample, so both samples come from a
+    single scan: SIDE_COLUMN is true where `baseline` holds, false where
+    `current` holds, null otherwise."""
+    return df.withColumn(SIDE_COLUMN, F.when(baseline, True).when(current, False))
+
+
 def pooled_cdf(
     baseline: DataFrame,
-    current: DataFrame,
+    current: DataFrame | None,
     features: Sequence[str] = FEATURES,
     num_partitions: int | None = None,
 ) -> DataFrame:
     """Per feature and distinct pooled value: F, G and the next pooled value.
 
+    `current` None means `baseline` is one table marked by split_samples.
     Columns: feature, value, next_value, cdf_baseline, cdf_current,
     n_baseline, n_current. The per-value counts are range-partitioned on
     (feature, value) into `num_partitions` slices (the session's shuffle
@@ -72,7 +88,11 @@ def pooled_cdf(
     feats = list(features)
     spark = baseline.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    pooled = _long(baseline, feats, 0).unionByName(_long(current, feats, 1))
+    if current is None:
+        # One table whose rows carry their sample (see split_samples).
+        pooled = _long(baseline, feats, F.col(SIDE_COLUMN))
+    else:
+        pooled = _long(baseline, feats, F.lit(True)).unionByName(_long(current, feats, F.lit(False)))
     counts = pooled.groupBy("feature", "value").agg(
         F.sum("nb").cast("bigint").alias("cb"), F.sum("nc").cast("bigint").alias("cc")
     )
@@ -135,7 +155,7 @@ def ks_p_value_column(d: Column, n: Column, m: Column) -> Column:
 
 def drift_statistics(
     baseline: DataFrame,
-    current: DataFrame,
+    current: DataFrame | None,
     features: Sequence[str] = FEATURES,
     num_partitions: int | None = None,
 ) -> DataFrame:
@@ -169,7 +189,7 @@ def drift_statistics(
 
 def drift_report(
     baseline: DataFrame,
-    current: DataFrame,
+    current: DataFrame | None,
     features: Sequence[str] = FEATURES,
     alpha: float = 0.05,
     num_partitions: int | None = None,

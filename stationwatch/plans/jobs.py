@@ -213,37 +213,35 @@ def finite_readings(spark: SparkSession, folder: str) -> DataFrame:
     return readings(spark, folder).where(all_finite(FEATURES))
 
 
-def drift_samples(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Baseline (before DRIFT_SPLIT) and current readings for the drift test."""
+def drift_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings marked as baseline (before DRIFT_SPLIT) or current, so
+    the drift test reads the table once."""
     rows = readings(spark, folder).select("record_time", *FEATURES)
-    return (
-        rows.where(F.col("record_time") < F.lit(DRIFT_SPLIT)),
-        rows.where(F.col("record_time") >= F.lit(DRIFT_SPLIT)),
-    )
+    t = F.col("record_time")
+    return drift_ops.split_samples(rows, t < F.lit(DRIFT_SPLIT), t >= F.lit(DRIFT_SPLIT))
 
 
 def ks_statistic(spark: SparkSession, folder: str) -> DataFrame:
     """Two-sample KS distance per feature between baseline and current readings."""
-    base, cur = drift_samples(spark, folder)
-    return drift_ops.drift_statistics(base, cur).select("feature", "ks_statistic", "n_baseline", "n_current")
+    stats = drift_ops.drift_statistics(drift_samples(spark, folder), None)
+    return stats.select("feature", "ks_statistic", "n_baseline", "n_current")
 
 
 def ks_p_value(spark: SparkSession, folder: str) -> DataFrame:
     """The limiting Kolmogorov p-value of each feature's KS distance."""
-    base, cur = drift_samples(spark, folder)
-    return drift_ops.drift_statistics(base, cur).select("feature", "ks_statistic", "ks_p_value")
+    stats = drift_ops.drift_statistics(drift_samples(spark, folder), None)
+    return stats.select("feature", "ks_statistic", "ks_p_value")
 
 
 def wasserstein_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Area between the baseline and current empirical CDFs per feature."""
-    base, cur = drift_samples(spark, folder)
-    return drift_ops.drift_statistics(base, cur).select("feature", "wasserstein_distance")
+    stats = drift_ops.drift_statistics(drift_samples(spark, folder), None)
+    return stats.select("feature", "wasserstein_distance")
 
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feature: KS distance, p-value, Wasserstein distance and verdict."""
-    base, cur = drift_samples(spark, folder)
-    return drift_ops.drift_report(base, cur, alpha=ALPHA).select(
+    return drift_ops.drift_report(drift_samples(spark, folder), None, alpha=ALPHA).select(
         "feature", "ks_statistic", "ks_p_value", "wasserstein_distance",
         "n_baseline", "n_current", "drifted",
     )
