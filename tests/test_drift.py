@@ -107,3 +107,20 @@ def test_report_flags_shifted_feature(spark):
     assert report["t"].drifted and not report["h"].drifted
     flag = drift_detected(drift_report(a, b, ["h", "t"])).first()
     assert flag.drift_detected and flag.n_drifted == 1
+
+
+def test_one_scan_input_equals_two_samples(spark):
+    from pyspark.sql import functions as F
+
+    from stationwatch.operators.drift import split_samples
+
+    rows = [(i % 3 == 0, float(v)) for i, v in enumerate([1, 2, 3, 4, 3, 4, 5, 6, 7, 2.5, None, float("nan")])]
+    df = spark.createDataFrame(rows + [(None, 100.0)], "early boolean, x double")
+    base = df.where(F.col("early")).select("x")
+    cur = df.where(~F.col("early")).select("x")
+    two = drift_statistics(base, cur, ["x"]).first()
+    marked = split_samples(df, F.col("early"), ~F.col("early"))
+    one = drift_statistics(marked, None, ["x"]).first()
+    assert (one.ks_statistic, one.wasserstein_distance, one.n_baseline, one.n_current) == (
+        two.ks_statistic, two.wasserstein_distance, two.n_baseline, two.n_current
+    )
