@@ -114,7 +114,8 @@ def test_one_scan_input_equals_two_samples(spark):
 
     from stationwatch.operators.drift import split_samples
 
-    rows = [(i % 3 == 0, float(v)) for i, v in enumerate([1, 2, 3, 4, 3, 4, 5, 6, 7, 2.5, None, float("nan")])]
+    values = [1.0, 2.0, 3.0, 4.0, 3.0, 4.0, 5.0, 6.0, 7.0, 2.5, None, float("nan")]
+    rows = [(i % 3 == 0, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows + [(None, 100.0)], "early boolean, x double")
     base = df.where(F.col("early")).select("x")
     cur = df.where(~F.col("early")).select("x")
