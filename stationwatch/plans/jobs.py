@@ -388,11 +388,17 @@ def quarantine_malformed_messages(spark: SparkSession, folder: str) -> DataFrame
 
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every stored reading as a replay message, write the messages as
-    text files and return them with the row they came from."""
-
-    encoded = message_ops.encode_messages(readings(spark, folder)).select("station_id", "record_time", "batch_id", "value")
-    message_ops.write_messages(encoded, new_work_path(spark, "replay-messages"))
-    return encoded
+    text files and return them with the row they came from. The readings are
+    encoded once: the encoded rows are landed, and both the replay files and
+    the result read that copy."""
+    encoded = message_ops.encode_messages(readings(spark, folder)).select(
+        "station_id", "record_time", "batch_id", "value"
+    )
+    landed = new_work_path(spark, "encoded-messages")
+    encoded.write.parquet(landed)
+    result = spark.read.parquet(landed)
+    message_ops.write_messages(result, new_work_path(spark, "replay-messages"))
+    return result
 
 
 def stamp_record_time(spark: SparkSession, folder: str) -> DataFrame:
