@@ -26,7 +26,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarra
     weights = np.r_[np.zeros(x.shape[1]), np.log(share / (1 - share))]
     if len(set(y.tolist())) < 2:
         return weights
-    x = np.c_[x, np.ones(len(x))]
+    scale = np.maximum(x.std(axis=0), 1e-9)
+    x = np.c_[x / scale, np.ones(len(x))]
     penalty = ridge * len(x) * np.diag(np.r_[np.ones(x.shape[1] - 1), 0.0])
     for _ in range(50):
         p = probability(x @ weights)
@@ -34,7 +35,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarra
         weights = weights + np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
-    return weights
+    return weights / np.r_[scale, 1.0]
 
 
 def probability(z: np.ndarray) -> np.ndarray:

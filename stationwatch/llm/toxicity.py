@@ -1,13 +1,14 @@
 """Toxicity by two Kneser-Ney models, one of toxic and one of ordinary text.
 
-The models spell words: each letter depends on up to four before it. A class
-counts its own five-letter sequences; where it has seen a sequence rarely, both
-fall back on one shared model of shorter sequences, built from how many letters
-a sequence follows. A rare but harmless word is therefore equally likely under
-both, while a rare form of a known insult is not.
-
-The counts cover every labelled document. A document's score compares its
-log-likelihoods per word, over the whole text and over its worst passage.
+The models spell words: each letter depends on up to six before it. A class has
+its own counts; where they are few, both classes fall back on one model with the
+counts of all text, and that one on shorter sequences, by how many letters they
+follow. A rare but harmless word is therefore equally likely under both, while a
+rare form of a known insult is not.
+
+The counts say how many different labelled texts use a word. A document's score
+compares its log-likelihoods per word. A difference counts only beyond a margin,
+as the small ones of many ordinary words would drown the few that matter.
 """
 
 from __future__ import annotations
@@ -24,27 +25,35 @@ from stationwatch.llm.labelled import bounded_sample, fit_logistic, known_labels
 from stationwatch.llm.tables import schema_of, stored
 from stationwatch.session import ship_package
 
-ORDER = 5
+ORDER = 7
 DISCOUNT = 0.75
+CLASS_DISCOUNT = 5.0  # texts: so many may share a word by chance
 CALIBRATION_ROWS = 20_000
 # The model is packed into this many slots, so the broadcast has a fixed size.
 TABLE_SLOTS = 1 << 22
-PASSAGE = 32
-STEADY = 8  # words added to each length, so that two words can't decide
+MARGINS = (2.0, 4.0)
+STEADY = 8  # words added to each length, so that one word can't decide
 KEPT_WORDS = 500_000
 EDGE = "\n"  # no word holds one
 
 
 def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """How often toxic and ordinary documents use each word."""
+    """How many toxic and ordinary texts use each word. Copies count once."""
+    text_hash = F.xxhash64("text").alias("text_hash")
+    labels = docs.select("doc_id", text_hash).join(labels, "doc_id").groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id"))
     words = docs.select("doc_id", "text").join(labels, "doc_id").select(
-        "label", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")
+        "label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("word")
     ).where("word <> ''")
     return words.groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(F.lit(1) - F.col("label")).alias("ordinary")
     )
 
 
+def smoothed(count: Column, kinds: Column, total: Column, before: Column) -> Column:
+    """Kneser-Ney: a discounted share, and what the discounts free by `before`."""
+    return (F.greatest(F.lit(0.0), count - DISCOUNT) + DISCOUNT * kinds * before) / total
+
+
 def sequence_ratios(words: DataFrame) -> DataFrame:
     """For each sequence seen, as `seen`, the log of its last letter's
     probability in toxic text over that in ordinary text. An entry that ends in
@@ -73,24 +82,27 @@ def sequence_ratios(words: DataFrame) -> DataFrame:
             level = level.withColumn("before", F.lit(1.0 / letters))
         else:
             level = level.join(lower.select(F.col("seen").alias("shorter"), F.col("p").alias("before")), "shorter")
-        level = level.select("seen", ((F.greatest(F.lit(0.0), F.col("n") - DISCOUNT) + DISCOUNT * F.col("kinds") * F.col("before")) / F.col("all")).alias("p"))
+        level = level.select("seen", smoothed(*map(F.col, ("n", "kinds", "all", "before"))).alias("p"))
         level = stored(level, "shared-model")
         shared = level if lower is None else shared.union(level)
         lower = level
 
     def of_class(name: str) -> list[Column]:
-        return [F.sum(name).alias(f"{name}_all"), F.sum((F.col(name) > 0).cast("long")).alias(f"{name}_kinds")]
+        return [F.sum(name).alias(f"{name}_all"), F.sum(F.least(F.col(name), F.lit(CLASS_DISCOUNT))).alias(f"{name}_freed")]
 
     full = grams.withColumn("history", history).withColumn("shorter", shorter)
-    sums = full.groupBy("history").agg(*of_class("toxic"), *of_class("ordinary"))
+    sums = full.groupBy("history").agg(*of_class("toxic"), *of_class("ordinary"), F.count(F.lit(1)).alias("kinds"))
+    # After a history that toxic text never has, both classes are alike.
+    sums = sums.where("toxic_all > 0")
     full = full.join(sums, "history").join(shared.select(F.col("seen").alias("shorter"), "p"), "shorter")
+    full = full.withColumn("p", smoothed(F.col("toxic") + F.col("ordinary"), F.col("kinds"), F.col("toxic_all") + F.col("ordinary_all"), F.col("p")))
 
     def likelihood(name: str) -> Column:
-        own = F.greatest(F.lit(0.0), F.col(name) - DISCOUNT) + DISCOUNT * F.col(f"{name}_kinds") * F.col("p")
+        own = F.greatest(F.lit(0.0), F.col(name) - CLASS_DISCOUNT) + F.col(f"{name}_freed") * F.col("p")
         return F.when(F.col(f"{name}_all") > 0, own / F.col(f"{name}_all")).otherwise(F.col("p"))
 
     def left_over(name: str) -> Column:
-        return F.when(F.col(f"{name}_all") > 0, DISCOUNT * F.col(f"{name}_kinds") / F.col(f"{name}_all")).otherwise(1.0)
+        return F.when(F.col(f"{name}_all") > 0, F.col(f"{name}_freed") / F.col(f"{name}_all")).otherwise(1.0)
 
     seen = full.select("seen", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("n"))
     unseen = sums.select(F.concat("history", F.lit(2 * EDGE)).alias("seen"), F.log(left_over("toxic") / left_over("ordinary")).alias("ratio"), F.lit(1).alias("n"))
@@ -132,17 +144,17 @@ class WordRatios(dict):
 
 
 def compared(text: str | None, ratios: WordRatios) -> tuple[float, float]:
-    """The log-likelihood ratio per word of the whole text and of its worst passage."""
+    """How far words exceed each margin in favour of toxic text, per word."""
     words = (text or "").lower().split()
     if not words:
         return 0.0, 0.0
-    sums = np.r_[0.0, np.cumsum(np.fromiter(map(ratios.__getitem__, words), np.float64, len(words)))]
-    length = min(PASSAGE, len(words))
-    return sums[-1] / (len(words) + STEADY), float((sums[length:] - sums[:-length]).max()) / (length + STEADY)
+    own = np.fromiter(map(ratios.__getitem__, words), np.float64, len(words))
+    low, high = (float(np.maximum(own - margin, 0).sum()) / (len(words) + STEADY) for margin in MARGINS)
+    return low, high
 
 
 def class_ratios(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """The columns of `docs` but its text, with `overall` and `worst`."""
+    """The columns of `docs` but its text, with `low` and `high`, what `compared` finds."""
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(table)
     others = [name for name in docs.columns if name != "text"]
@@ -151,9 +163,9 @@ def class_ratios(docs: DataFrame, table: np.ndarray) -> DataFrame:
         ratios = WordRatios(sent.value)
         for b in batches:
             found = np.array([compared(t.as_py(), ratios) for t in b["text"]]).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([*(b[name] for name in others), pa.array(found[:, 0]), pa.array(found[:, 1])], [*others, "overall", "worst"])
+            yield pa.RecordBatch.from_arrays([*(b[name] for name in others), pa.array(found[:, 0]), pa.array(found[:, 1])], [*others, "low", "high"])
 
-    return docs.mapInArrow(run, schema_of(docs, others, "overall double, worst double"))
+    return docs.mapInArrow(run, schema_of(docs, others, "low double, high double"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> DataFrame:
@@ -169,8 +181,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = C
     table = packed(sequence_ratios(word_counts(docs, known.where(~aside))))
     sample = F.broadcast(bounded_sample(known.where(aside), calibration_rows))
     fit = class_ratios(docs.select("doc_id", "text").join(sample, "doc_id").select("label", "text"), table).toArrow()
-    x = np.c_[fit["overall"].to_numpy(), fit["worst"].to_numpy()]
+    x = np.c_[fit["low"].to_numpy(), fit["high"].to_numpy()]
     a, b, c = (float(w) for w in fit_logistic(x, fit["label"].to_numpy().astype(float)))
     found = class_ratios(docs.select("doc_id", "text"), table)
-    z = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), a * F.col("overall") + b * F.col("worst") + c))
+    z = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), a * F.col("low") + b * F.col("high") + c))
     return found.select("doc_id", (1 / (1 + F.exp(-z))).alias("score"))
