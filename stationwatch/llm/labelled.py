@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 1_000_000  # some 16 MB
+
 
 def known_labels(labels: DataFrame) -> DataFrame:
     """One 0/1 label per document (doc_id, label): the larger if they differ.
@@ -14,6 +16,12 @@ def known_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label"))
 
 
+def to_join(labels: DataFrame) -> DataFrame:
+    """The labels as a side of a join with texts: sent to every executor if they
+    are few, so that no text moves. Beyond that Spark shuffles both sides."""
+    return F.broadcast(labels) if labels.count() <= BROADCAST_ROWS else labels
+
+
 def bounded_sample(labels: DataFrame, rows: int) -> DataFrame:
     """At most `rows` labelled ids, the same in every run."""
     return labels.orderBy(F.xxhash64(F.lit(11), "doc_id"), "doc_id").limit(rows)

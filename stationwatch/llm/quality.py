@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationwatch.llm.labelled import bounded_sample, fit_logistic, known_labels
+from stationwatch.llm.labelled import bounded_sample, fit_logistic, known_labels, to_join
 from stationwatch.llm.tables import schema_of
 from stationwatch.session import ship_package
 
@@ -130,7 +130,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     ship_package(spark)
     texts = docs.select("doc_id", "text")
     known = known_labels(labels)
-    ratios = spark.sparkContext.broadcast(log_ratios(texts.join(known, "doc_id").select("text", "label")))
+    ratios = spark.sparkContext.broadcast(log_ratios(texts.join(to_join(known), "doc_id").select("text", "label")))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()

@@ -13,6 +13,7 @@ as the small ones of many ordinary words would drown the few that matter.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationwatch.llm.labelled import bounded_sample, fit_logistic, known_labels
+from stationwatch.llm.labelled import bounded_sample, fit_logistic, known_labels, to_join
 from stationwatch.llm.tables import schema_of, stored
 from stationwatch.session import ship_package
 
@@ -40,8 +41,8 @@ EDGE = "\n"  # no word holds one
 def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """How many toxic and ordinary texts use each word. Copies count once."""
     text_hash = F.xxhash64("text").alias("text_hash")
-    labels = docs.select("doc_id", text_hash).join(labels, "doc_id").groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id"))
-    words = docs.select("doc_id", "text").join(labels, "doc_id").select(
+    labels = docs.select("doc_id", text_hash).join(to_join(labels), "doc_id").groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id"))
+    words = docs.select("doc_id", "text").join(to_join(stored(labels, "labelled-texts")), "doc_id").select(
         "label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("word")
     ).where("word <> ''")
     return words.groupBy("word").agg(
@@ -123,22 +124,31 @@ def packed(ratios: DataFrame) -> np.ndarray:
 
 
 class WordRatios(dict):
-    """The log ratio of each word, worked out when first asked for."""
+    """The log ratio of each word, worked out when first asked for and kept
+    for the later tasks of the same process."""
+
+    _kept: dict[str, WordRatios] = {}
 
     def __init__(self, table: np.ndarray):
-        self.table = table
+        self.table = memoryview(table)
+
+    @classmethod
+    def shared(cls, key: str, table: np.ndarray) -> WordRatios:
+        if key not in cls._kept:
+            cls._kept = {key: cls(table)}
+        return cls._kept[key]
 
     def __missing__(self, word: str) -> float:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        spelled, total = EDGE + word + EDGE, 0.0
+        spelled, total, table = EDGE + word + EDGE, 0.0, self.table
         for i in range(2, len(spelled) + 1):
-            seen = spelled[max(0, i - ORDER) : i]
-            ratio = self.table[slot_of(seen)]
+            seen = spelled[i - ORDER if i > ORDER else 0 : i]
+            ratio = table[slot_of(seen)]
             if ratio != ratio:
-                ratio = self.table[slot_of(seen[:-1] + 2 * EDGE)]
+                ratio = table[slot_of(seen[:-1] + 2 * EDGE)]
             if ratio == ratio:
-                total += float(ratio)
+                total += ratio
         self[word] = total
         return total
 
@@ -156,11 +166,11 @@ def compared(text: str | None, ratios: WordRatios) -> tuple[float, float]:
 def class_ratios(docs: DataFrame, table: np.ndarray) -> DataFrame:
     """The columns of `docs` but its text, with `low` and `high`, what `compared` finds."""
     ship_package(docs.sparkSession)
-    sent = docs.sparkSession.sparkContext.broadcast(table)
+    sent, key = docs.sparkSession.sparkContext.broadcast(table), uuid.uuid4().hex
     others = [name for name in docs.columns if name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios = WordRatios(sent.value)
+        ratios = WordRatios.shared(key, sent.value)
         for b in batches:
             found = np.array([compared(t.as_py(), ratios) for t in b["text"]]).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([*(b[name] for name in others), pa.array(found[:, 0]), pa.array(found[:, 1])], [*others, "low", "high"])
