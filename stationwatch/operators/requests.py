@@ -44,6 +44,9 @@ def parse_requests(df: DataFrame, features: Sequence[str] = FEATURES, body_col:
     staged = df.withColumn("_v", v)
     sv = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(sv).startswith("OBJECT"), F.lit(False))
+    # Text after the object would make the list below invalid or longer.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body_col), F.lit("]"))) == 1
+    is_object = is_object & F.coalesce(alone, F.lit(False))
     has_all = F.lit(True)
     for f in features:
         has_all = has_all & _field(sv, f).isNotNull()

@@ -95,11 +95,10 @@ def decode_messages(
     bare_int = ts_text.rlike("^-?[0-9]{1,18}$") & ~_quoted_value("timestamp")
     out = [F.col(c) for c in keep]
     out.append(F.when(~whole_bad, F.col("_parsed.station_id")).alias("station_id"))
-    out.append(
-        F.when(~whole_bad & bare_int, F.timestamp_seconds(ts_text.cast("bigint"))).alias(
-            "event_time"
-        )
-    )
+    # Seconds outside the years 1 to 9999 are no event time.
+    seconds = F.when(bare_int, ts_text.cast("bigint"))
+    in_range = seconds.between(-62_135_596_800, 253_402_300_799)
+    out.append(F.when(~whole_bad & in_range, F.timestamp_seconds(F.when(in_range, seconds))).alias("event_time"))
     for f in feats:
         out.append(F.when(~whole_bad & ~quoted[f], F.col(f"_parsed.{f}")).alias(f))
     out.append((whole_bad | field_bad).alias("malformed"))

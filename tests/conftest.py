@@ -1,7 +1,6 @@
 import os
 import sys
 import tempfile
-from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,12 +9,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-UTC = timezone.utc
-
-
-def utc(*parts) -> datetime:
-    return datetime(*parts, tzinfo=UTC)
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:

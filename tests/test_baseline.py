@@ -2,7 +2,7 @@ from datetime import timedelta
 
 import pytest
 
-from conftest import utc
+from station_times import utc
 from stationwatch.operators.baseline import weighted_baseline
 
 T0 = utc(2025, 3, 1)

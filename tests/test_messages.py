@@ -296,7 +296,7 @@ def test_decoding_matches_plain_python_on_the_message_table(spark, data_dir):
 def test_scored_requests_answer_or_explain(spark, tmp_path):
     import numpy as np
 
-    from conftest import utc
+    from station_times import utc
     from stationwatch.plans.models import ModelStore, load_model
     from stationwatch.plans.training import train_model
 
@@ -326,3 +326,19 @@ def test_scored_requests_answer_or_explain(spark, tmp_path):
     assert out[2].is_anomaly == batch.is_outlier  # the same verdict as batch scoring
     assert out[3].error == MISSING_FIELDS_ERROR
     assert (out[3].is_anomaly, out[3].features, out[3].model_version) == (None, None, None)
+
+
+def test_text_after_the_object_is_no_request(spark):
+    from stationwatch.operators.requests import MISSING_FIELDS_ERROR, validate_requests
+
+    good = '{"humidity": 1, "noise_level": 2, "temperature": 3}'
+    bodies = [(0, good), (1, good + "xyz"), (2, good + "{}"), (3, good + "," + good)]
+    found = validate_requests(spark.createDataFrame(bodies, "request_id long, body string")).collect()
+    assert {r.request_id: r.error for r in found} == {0: None, **dict.fromkeys((1, 2, 3), MISSING_FIELDS_ERROR)}
+
+
+def test_a_timestamp_out_of_range_is_no_event_time(spark):
+    # Made-up payload whose time is in microseconds.
+    payload = b'{"station_id": "s", "timestamp": 1742000000000000, "humidity": 1, "noise_level": 2, "temperature": 3}'
+    row = decode_messages(spark.createDataFrame([(1, payload)], "ingest_id long, payload binary")).first()
+    assert row.event_time is None and row.humidity == 1.0

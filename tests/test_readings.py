@@ -2,7 +2,7 @@ from datetime import timedelta
 
 import pytest
 
-from conftest import utc
+from station_times import utc
 from stationwatch.functions.timerange import parse_time_range
 from stationwatch.operators import readings as R
 from stationwatch.sources.tables import upsert_readings

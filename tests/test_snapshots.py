@@ -1,4 +1,4 @@
-from conftest import utc
+from station_times import utc
 from stationwatch.sources.snapshots import export_snapshot_csv, read_snapshot_csv
 
 DDL = "station_id string, record_time timestamp, humidity double, noise_level double, temperature double, is_outlier boolean, model_version string, batch_id bigint"
