@@ -13,14 +13,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """The rows written once to the session's shared folder and read back.
 
     Later steps then start from the files: nothing above is computed twice, and
-    a lost executor costs only the tasks it was running.
+    a lost executor costs only the tasks it was running. `options` are the
+    Parquet writer's.
     """
     path = new_work_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -128,9 +128,8 @@ def write_training_order(
     Returns one row per sequence: slot, shard, byte_offset in it, n_tokens in
     use, and the doc_ids it holds, in order.
 
-    The documents are read twice, once to number the sequences and once to write
-    them, so that tokens are never stored in between. Both passes must see the
-    same partitions, as they do for files; a pass that differs fails.
+    Each document is tokenised once. The sequences are stored before they are
+    numbered, since their slots depend on how many there are.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -140,48 +139,38 @@ def write_training_order(
     texts = docs.select("doc_id", "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, rows, check = TaskContext.get().partitionId(), [], 0
+    ids = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
+    listed = pa.schema([("part", pa.int64()), ("place", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(ids)), ("ids", pa.binary())])
+
+    def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, rows = TaskContext.get().partitionId(), []
         for place, (held, used, ids) in enumerate(packed(batches, Encoder.shared(ranks.value), length)):
-            check = zlib.crc32(ids, check)
-            rows.append({"part": part, "place": place, "check": check, "n_tokens": used, "doc_ids": held})
+            rows.append({"part": part, "place": place, "n_tokens": used, "doc_ids": held, "ids": ids})
             if len(rows) == 1000:
                 yield pa.RecordBatch.from_pylist(rows, listed)
                 rows = []
         if rows:
             yield pa.RecordBatch.from_pylist(rows, listed)
 
-    ids = pa.int64() if kind == "bigint" else pa.int32() if kind == "int" else pa.string()
-    listed = pa.schema([("part", pa.int64()), ("place", pa.int64()), ("check", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(ids))])
-    sequences = stored(texts.mapInArrow(number, f"part long, place long, check long, n_tokens long, doc_ids array<{kind}>"), "sequences")
+    schema = f"part long, place long, n_tokens long, doc_ids array<{kind}>, ids binary"
+    sequences = stored(texts.mapInArrow(tokenised, schema), "sequences", compression="zstd")
 
     # One entry per partition of the input.
-    parts = sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.max_by("check", "place").alias("check")).orderBy("part").collect()
     starts, total = {}, 0
-    for row in parts:
-        starts[row.part] = total, row.n, row.check
+    for row in sequences.groupBy("part").agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect():
+        starts[row.part] = total
         total += row.n
     per_shard = max(shard_bytes // record_bytes(length), 1)
     shards = max(-(-total // per_shard), 1)
 
-    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, n, expected = starts.get(TaskContext.get().partitionId(), (0, 0, 0))
-        press, check, count, rows = zstandard.ZstdCompressor(), 0, 0, []
-
-        def batch():
-            slots = permuted(np.arange(start + count - len(rows), start + count), total, key)
-            return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(rows, pa.binary())], ["slot", "ids"])
+    def slots(b: pa.RecordBatch) -> pa.Array:
+        index = np.array([starts[p] for p in b["part"].to_pylist()], np.int64) + b["place"].to_numpy()
+        return pa.array(permuted(index, total, key))
 
-        for _, _, ids in packed(batches, Encoder.shared(ranks.value), length):
-            check, count = zlib.crc32(ids, check), count + 1
-            rows.append(press.compress(ids))
-            if len(rows) == 1000:
-                yield batch()
-                rows = []
-        if (count, check) != (n, expected):
-            raise RuntimeError("the documents changed between the two passes; write them to a table first")
-        if rows:
-            yield batch()
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        press = zstandard.ZstdCompressor()
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([slots(b), pa.array([press.compress(x.as_py()) for x in b["ids"]], pa.binary())], ["slot", "ids"])
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
@@ -190,15 +179,14 @@ def write_training_order(
                 yield pa.RecordBatch.from_arrays([pa.array([press.decompress(x.as_py()) for x in b["ids"][i : i + 1000]], pa.binary())], ["ids"])
 
     if total:
-        slots = texts.mapInArrow(dealt, "slot long, ids binary")
+        pressed = sequences.select("part", "place", "ids").mapInArrow(dealt, "slot long, ids binary")
         shard = F.floor(F.col("slot") / per_shard).cast("int")
-        ordered = slots.repartitionById(shards, shard).sortWithinPartitions("slot").mapInArrow(opened, "ids binary")
+        ordered = pressed.repartitionById(shards, shard).sortWithinPartitions("slot").mapInArrow(opened, "ids binary")
         ordered.select(F.col("ids").cast("string")).write.option("lineSep", "\0\0").text(path)
 
     def slotted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            index = np.array([starts[p][0] for p in b["part"].to_pylist()], np.int64) + b["place"].to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(permuted(index, total, key)), b["n_tokens"], b["doc_ids"]], ["slot", "n_tokens", "doc_ids"])
+            yield pa.RecordBatch.from_arrays([slots(b), b["n_tokens"], b["doc_ids"]], ["slot", "n_tokens", "doc_ids"])
 
     placed = sequences.select("part", "place", "n_tokens", "doc_ids").mapInArrow(slotted, f"slot long, n_tokens long, doc_ids array<{kind}>")
     return placed.select(
