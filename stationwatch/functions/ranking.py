@@ -54,6 +54,8 @@ def rank_rows(
     )
     # One row per (group, slice): far fewer than rows, bounded by groups + slices.
     spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    if not group:
+        spans = F.broadcast(spans)  # one row per slice
     cond = [F.col(c).eqNullSafe(F.col(g)) for c, g in zip(group, gkeys)] + [
         F.col("_slice") == F.col("_s")
     ]

@@ -2,24 +2,20 @@
 
 A station's baseline at a row is the weighted mean of up to `keep` most
 recent earlier finite values, the j-th oldest of n (j from 0) weighing
-1 + 0.5 j / (n - 1). Number the station's finite values 1, 2, ... in order
-and let P(k) and Q(k) be the prefix sums of x and of idx * x up to value k.
-For a row with c finite values before it, the n = min(c, keep) wanted values
-are those numbered c - n + 1 .. c, so with S = P(c) - P(c - n) and
-T = Q(c) - Q(c - n) the weighted sum is S + 0.5 (T - (c - n + 1) S) / (n - 1)
-and the weights sum to 1.25 n.
+1 + 0.5 j / (n - 1), so the weights sum to 1.25 n.
 
 The plan never puts a station in one task and never re-aggregates a frame:
 
 1. rows are range-partitioned by (station, order) into slices, so a busy
-   station spans many tasks; running counts and sums are taken inside each
-   slice, and the slices are checkpointed;
-2. a table with one row per (station, slice) turns slice totals into the
-   offsets that make those running values station-wide;
-3. P(c - keep) and Q(c - keep) come from an equi-join on (station, value
-   number) with the finite rows themselves, a key no station can make hot.
-
-P and Q are DECIMAL sums, so their differences lose nothing however long a
+   station spans many tasks; finite values are counted inside each slice, and
+   a table with one row per (station, slice) makes the counts station-wide;
+2. the station's finite values are cut into blocks of `keep`. Any window is
+   the end of one block and the start of the next, and running sums from both
+   ends of a block give the two parts at every value;
+3. the parts are added per window and joined to the rows on (station, number
+   of earlier values), a key no station can make hot.
+
+No sum spans more than a block, so doubles lose nothing however long a
 station's history is.
 """
 
@@ -30,33 +26,6 @@ from pyspark.sql import functions as F
 
 from stationwatch.functions.columns import is_finite
 
-# Exact types: readings below 1e17 with 10 decimals and counts below 1e10 per
-# station. A count times a reading then fits 38 digits without rounding, and
-# sums are held at 37 digits so that adding two of them needs no rounding
-# either (Spark would otherwise drop decimals to stay within 38 digits).
-_VALUE = "decimal(27,10)"
-_COUNT = "decimal(10,0)"
-_SUM = "decimal(37,10)"
-
-
-def _times(count: Column, value: Column) -> Column:
-    return (count.cast(_COUNT) * value.cast(_VALUE)).cast(_SUM)
-
-
-def _exact(c: Column) -> Column:
-    return c.cast(_SUM)
-
-
-def _plus(*cols: Column) -> Column:
-    out = _exact(cols[0])
-    for c in cols[1:]:
-        out = _exact(out + _exact(c))
-    return out
-
-
-def _minus(a: Column, b: Column) -> Column:
-    return _exact(_exact(a) - _exact(b))
-
 
 def weighted_baseline(
     df: DataFrame,
@@ -76,89 +45,64 @@ def weighted_baseline(
     keys = [F.col(station_col).asc_nulls_first()] + [F.col(c).asc_nulls_last() for c in order]
     keys.append(x.asc_nulls_last())
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    station = F.col(station_col)
 
-    ok = F.when(is_finite(x), F.lit(1)).otherwise(F.lit(0))
-    value = F.when(is_finite(x), x.try_cast(_VALUE))
-    local = (
-        Window.partitionBy(station_col, "_slice")
-        .orderBy("_row")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_slice = Window.partitionBy(station_col, "_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     sliced = (
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_ok", ok)
-        .withColumn("_x", value)
-        .withColumn("_n_loc", F.sum("_ok").over(local))
-        .withColumn("_p_loc", _exact(F.sum("_x").over(local)))
-        .withColumn("_q_loc", _exact(F.sum(_times(F.col("_n_loc"), F.col("_x"))).over(local)))
+        .withColumn("_ok", is_finite(x).cast("long"))
+        .withColumn("_earlier", F.coalesce(F.sum("_ok").over(in_slice), F.lit(0)))
         .checkpoint(eager=True)
     )
-
-    # One row per (station, slice): totals, then station-wide offsets.
-    totals = sliced.groupBy(station_col, "_slice").agg(
-        F.sum("_ok").alias("_n"),
-        _exact(F.sum("_x")).alias("_p"),
-        _exact(F.sum(_times(F.col("_n_loc"), F.col("_x")))).alias("_q"),
-    )
-    before = Window.partitionBy(station_col).orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    totals = totals.withColumn("_n_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    zero = _exact(F.lit(0))
-    totals = totals.withColumn(
-        "_own_q",
-        _plus(F.coalesce(F.col("_q"), zero), _times(F.col("_n_off"), F.coalesce(F.col("_p"), zero))),
+    before = Window.partitionBy("_station").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy(F.col(station_col).alias("_station"), F.col("_slice").alias("_part"))
+        .agg(F.sum("_ok").alias("_n"))
+        .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     )
-    offsets = totals.select(
-        station_col,
-        "_slice",
-        "_n_off",
-        F.coalesce(_exact(F.sum("_p").over(before)), zero).alias("_p_off"),
-        F.coalesce(_exact(F.sum("_own_q").over(before)), zero).alias("_q_off"),
+    same_slice = F.col(station_col).eqNullSafe(F.col("_station")) & (F.col("_slice") == F.col("_part"))
+    rows = sliced.join(offsets, same_slice).select(
+        *df.columns, "_ok", (F.col("_offset") + F.col("_earlier")).alias("_count")
     )
 
-    # Station-wide running values, including the row itself.
-    numbered = sliced.join(offsets, [station_col, "_slice"]).select(
-        *df.columns,
-        "_ok",
-        "_x",
-        (F.col("_n_off") + F.col("_n_loc")).alias("_idx"),
-        _plus(F.col("_p_off"), F.coalesce(F.col("_p_loc"), zero)).alias("_p_in"),
-        _plus(
-            F.col("_q_off"),
-            F.coalesce(F.col("_q_loc"), zero),
-            _times(F.col("_n_off"), F.coalesce(F.col("_p_loc"), zero)),
-        ).alias("_q_in"),
+    # Each finite value with its block and its place there, from 0.
+    values = rows.where(F.col("_ok") == 1).select(
+        F.col(station_col).alias("_station"),
+        F.col("_count").alias("_index"),
+        F.floor(F.col("_count") / keep).alias("_block"),
+        (F.col("_count") % keep).alias("_place"),
+        x.cast("double").alias("_x"),
     )
-    c = F.col("_idx") - F.col("_ok")
-    rows = numbered.select(
-        *df.columns,
-        c.alias("_c"),
-        _minus(F.col("_p_in"), F.coalesce(F.col("_x"), zero)).alias("_p_c"),
-        _minus(F.col("_q_in"), F.coalesce(_times(F.col("_idx"), F.col("_x")), zero)).alias("_q_c"),
-        F.when(c > keep, c - keep).alias("_edge"),
+    block = Window.partitionBy("_station", "_block")
+    start = block.orderBy("_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = block.orderBy(F.col("_place").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    place, moment = F.col("_place"), F.col("_place") * F.col("_x")
+    sums = values.select(
+        "_station", "_index", "_place",
+        F.sum("_x").over(start).alias("_first"), F.sum(moment).over(start).alias("_first_moment"),
+        F.coalesce(F.sum("_x").over(end), F.lit(0.0)).alias("_last"),
+        F.coalesce(F.sum(moment).over(end), F.lit(0.0)).alias("_last_moment"),
     )
-    edges = numbered.where(F.col("_ok") == 1).select(
-        F.col(station_col).alias("_e_station"),
-        F.col("_idx").alias("_e_idx"),
-        F.col("_p_in").alias("_p_edge"),
-        F.col("_q_in").alias("_q_edge"),
-    )
-    joined = rows.join(
-        edges,
-        station.eqNullSafe(F.col("_e_station")) & (F.col("_edge") == F.col("_e_idx")),
-        "left",
+
+    def part(total: str, tilt: Column, n: Column) -> Column:
+        """What values contribute to the mean of n, `tilt` being the sum of j times the value."""
+        return (F.col(total) + F.lit(0.5) * tilt / F.greatest(n - 1, F.lit(1))) / F.when(n == 1, 1.0).otherwise(1.25 * n)
+
+    # The start of a block ends the window after this value; the values behind
+    # this one in the block begin the window that ends `keep` values later.
+    n = F.least(F.col("_index") + 1, F.lit(keep))
+    newest = part("_first", F.col("_first_moment") + (n - 1 - place) * F.col("_first"), n)
+    oldest = part("_last", F.col("_last_moment") - (place + 1) * F.col("_last"), F.lit(keep))
+    windows = (
+        sums.select("_station", F.explode(F.array(
+            F.struct((F.col("_index") + 1).alias("at"), newest.alias("part")),
+            F.struct((F.col("_index") + 1 + keep).alias("at"), oldest.alias("part")),
+        )).alias("_w"))
+        .groupBy("_station", F.col("_w.at").alias("_at"))
+        .agg(F.sum("_w.part").alias("_mean"))
     )
-    n = F.least(F.col("_c"), F.lit(keep))
-    s_dec = _minus(F.col("_p_c"), F.coalesce(F.col("_p_edge"), zero))
-    t_dec = _minus(F.col("_q_c"), F.coalesce(F.col("_q_edge"), zero))
-    first = F.col("_c") - n + 1
-    tilt = _minus(t_dec, _times(first, s_dec)).cast("double")
-    s = s_dec.cast("double")
-    weighted = (s + F.lit(0.5) * tilt / (n - 1).cast("double")) / (F.lit(1.25) * n)
-    baseline = F.when(n == 0, F.lit(default).cast("double")).when(n == 1, s).otherwise(weighted)
-    return joined.select(*df.columns, baseline.alias("baseline"))
+    same_window = F.col(station_col).eqNullSafe(F.col("_station")) & (F.col("_count") == F.col("_at"))
+    baseline = F.when(F.col("_count") == 0, F.lit(default).cast("double")).otherwise(F.col("_mean"))
+    return rows.join(windows, same_window, "left").select(*df.columns, baseline.alias("baseline"))

@@ -308,6 +308,15 @@ def fit_isolation_forest(
         F.xxhash64(F.lit(seed), *[F.col(c) for c in ident]).alias("_draw"),
     )
     draw_order = [F.col("_draw")] + [F.col(f) for f in feats]
+    # Only rows whose hash is below the needed share, with a margin, are sorted;
+    # rows that share a hash can leave too few, and then the share grows.
+    share = (pool_size + 8 * math.sqrt(pool_size) + 100) / n
+    while share < 1:
+        near = hashed.where(F.col("_draw") < F.lit(int(share * 2**64) - 2**63))
+        if near.count() >= pool_size:
+            hashed = near
+            break
+        share *= 2
     # A bounded top-k (TakeOrderedAndProject): at most n_estimators * psi rows.
     pool = hashed.orderBy(*draw_order).limit(pool_size)
     # Numbering the bounded pool in one partition is model-sized work.

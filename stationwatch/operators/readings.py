@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,15 +38,23 @@ def filter_outliers(df: DataFrame, outlier: bool = True) -> DataFrame:
     return df.where(F.col("is_outlier") == F.lit(outlier))
 
 
+def _from_date(df: DataFrame, time: datetime) -> DataFrame:
+    """Without the dates before `time`, where the table is partitioned by UTC date."""
+    if "record_date" not in df.columns:
+        return df
+    day = (time if time.tzinfo else time.astimezone()).astimezone(timezone.utc).date()
+    return df.where(F.col("record_date") >= F.lit(day))
+
+
 def rows_since(df: DataFrame, cutoff: datetime) -> DataFrame:
     """Rows recorded strictly after `cutoff`, at full precision."""
-    return df.where(F.col("record_time") > F.lit(cutoff))
+    return _from_date(df, cutoff).where(F.col("record_time") > F.lit(cutoff))
 
 
 def within_range(df: DataFrame, time_range: str, now: datetime) -> DataFrame:
     """Rows with now - range <= record_time <= now, both ends inclusive."""
     span = parse_time_range(time_range)
-    return df.where(F.col("record_time").between(F.lit(now - span), F.lit(now)))
+    return _from_date(df, now - span).where(F.col("record_time").between(F.lit(now - span), F.lit(now)))
 
 
 def outliers_count(df: DataFrame, time_range: str, now: datetime) -> DataFrame:

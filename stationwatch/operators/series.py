@@ -76,6 +76,8 @@ def assign_steps(df: DataFrame, start: datetime, end: datetime, step: timedelta,
     (t <= end) with t - window < ts <= t, as column `step_ts`."""
     s0, st, win = _micros(start), _span_micros(step), _span_micros(window)
     last = step_count(start, end, step) - 1
+    # Said of the column itself, so that the scan skips other times.
+    df = df.where((F.col("ts") > F.lit(start - window)) & (F.col("ts") <= F.lit(end)))
     ts = F.unix_micros("ts")
     lo = F.greatest(F.ceil((ts - F.lit(s0)) / F.lit(st)), F.lit(0)).cast("bigint")
     hi = F.least(F.floor((ts + F.lit(win - 1) - F.lit(s0)) / F.lit(st)), F.lit(last)).cast("bigint")

@@ -204,7 +204,12 @@ def load_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def promote_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each promotion with the time it stayed current and the run that served."""
+    """Each promotion with the time it stayed current and the run that served.
+
+    The serving version is promoted again in a store of its own, after the
+    check that its files exist; the log that was given stays as it is."""
+    store = model_store(spark, folder, writable=True)
+    models.promote_model(store, models.load_model(store).run_id)
     return models.promotion_history(model_store(spark, folder))
 
 
@@ -331,7 +336,10 @@ def backfill_labels(spark: SparkSession, folder: str) -> DataFrame:
     new readings table (partitioned by date); returns the written rows."""
 
     model = current_model(spark, folder)
-    rescored = training.backfill_labels(readings(spark, folder), model)
+    # Sorting into files samples its input first; from a stored copy, no row is scored twice.
+    scored = new_work_path(spark, "readings-rescored")
+    training.backfill_labels(readings(spark, folder), model).write.parquet(scored)
+    rescored = spark.read.parquet(scored)
     out = new_work_path(spark, "readings-backfilled")
     tables.write_readings(rescored, out, mode="errorifexists")
     return spark.read.parquet(out).select(

@@ -80,14 +80,21 @@ def decode_messages(
     step = df.select(*keep, text.alias("_text")).withColumn(
         "_parsed", F.from_json(F.col("_text"), schema, _JSON_OPTIONS)
     )
-    trimmed = F.trim(F.col("_text"))
-    one_object = trimmed.startswith("{") & trimmed.endswith("}")
+    # In a list before an empty object, text with anything beside its object
+    # gives no list or one of another length.
+    listed = F.from_json(
+        F.concat(F.lit("["), F.col("_text"), F.lit(",{}]")), "array<map<string,string>>", _JSON_OPTIONS
+    )
+    one_object = F.ltrim(F.col("_text"), F.lit(" \t\r\n")).startswith("{") & (F.size(listed) == 2)
     whole_bad = (
         F.col("_parsed").isNull()
         | F.col("_text").isNull()
         | ~F.coalesce(one_object, F.lit(False))
     )
-    quoted = {f: _quoted_value(f) for f in feats}
+    for f in feats:  # Infinity is no number of the format
+        whole_bad = whole_bad | F.coalesce(F.abs(F.col(f"_parsed.{f}")) == float("inf"), F.lit(False))
+    # Of quoted values, only 'NaN' is read as a number.
+    quoted = {f: F.coalesce(F.isnan(F.col(f"_parsed.{f}")), F.lit(False)) & _quoted_value(f) for f in feats}
     field_bad = F.col("_parsed._corrupt").isNotNull()
     for f in feats:
         field_bad = field_bad | quoted[f]

@@ -45,3 +45,11 @@ def test_matches_brute_force_with_gaps_and_small_keep(spark):
     want = brute(values, 7, default=-1.0)
     for i, expected in enumerate(want):
         assert got[(T0 + timedelta(minutes=i)).replace(tzinfo=None)] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("value", [1e18, 1e-12])
+def test_very_large_and_very_small_values_count(spark, value):
+    df = spark.createDataFrame([("s", T0 + timedelta(minutes=i), 0, value) for i in range(4)], DDL)
+    got = [r.baseline for r in weighted_baseline(df, keep=2).orderBy("record_time").collect()]
+    assert got[0] is None
+    assert got[1:] == pytest.approx([value] * 3, rel=1e-12, abs=0)

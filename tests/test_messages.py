@@ -25,6 +25,13 @@ CASES = [
     ("{'station_id': 's9', 'humidity': None}", (None, None, None, None, True)),
     ("{'station_id': 's10', 'humidity': 1", (None, None, None, None, True)),
     ("{} trailing junk", (None, None, None, None, True)),
+    ("{'station_id': 's11'}{'station_id': 's12'}", (None, None, None, None, True)),
+    ("{'station_id': 's13'}, {'station_id': 's14'}", (None, None, None, None, True)),
+    ("{'station_id': 's15'} junk }", (None, None, None, None, True)),
+    ("{'station_id': 's16', 'humidity': 1}\n", ("s16", 1.0, None, None, False)),
+    ("{'station_id': 's17', 'humidity': Infinity}", (None, None, None, None, True)),
+    ("""{'station_id': 's18', 'humidity': 1, 'debug': "'humidity': '2'"}""", ("s18", 1.0, None, None, False)),
+    ("{'station_id': 's19', 'humidity': 1, 'debug': {'humidity': '2'}}", ("s19", 1.0, None, None, False)),
     ("", (None, None, None, None, True)),
     (None, (None, None, None, None, True)),
     (b"\xff\xfe\x00junk", (None, None, None, None, True)),

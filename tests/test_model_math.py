@@ -136,9 +136,8 @@ def test_packed_walk_matches_a_per_row_walk(spark):
 def test_exact_quantile_matches_numpy_with_ties(spark, monkeypatch):
     import stationwatch.functions.quantile as q
 
-    # Small buckets and fetch limit force several refinement passes.
+    # Few buckets force several passes.
     monkeypatch.setattr(q, "BUCKETS", 8)
-    monkeypatch.setattr(q, "FETCH_LIMIT", 50)
     rng = np.random.default_rng(2)
     values = np.concatenate([rng.normal(0, 1, 3000).round(3), np.full(700, 0.25)])
     df = spark.createDataFrame([(float(v),) for v in values], "s double")
@@ -148,6 +147,11 @@ def test_exact_quantile_matches_numpy_with_ties(spark, monkeypatch):
         assert got == pytest.approx(float(np.quantile(values, quantile)), abs=1e-12)
 
 
+def test_exact_quantile_between_two_repeated_values(spark):
+    df = spark.createDataFrame([(v,) for v in [0.25] * 50 + [0.75] * 50], "s double")
+    assert linear_quantile(df, "s", 0.5) == (0.5, 100)
+
+
 def test_contamination_threshold_flags_the_expected_count(spark):
     values = np.random.default_rng(4).permutation(10_001) / 10_001.0
     df = spark.createDataFrame([(float(v),) for v in values], "anomaly_score double")

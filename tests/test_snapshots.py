@@ -1,5 +1,5 @@
 from station_times import utc
-from stationwatch.sources.snapshots import export_snapshot_csv, read_snapshot_csv
+from stationwatch.sources.snapshots import bulk_load_csv, export_snapshot_csv, read_snapshot_csv
 
 DDL = "station_id string, record_time timestamp, humidity double, noise_level double, temperature double, is_outlier boolean, model_version string, batch_id bigint"
 
@@ -30,3 +30,13 @@ def test_columns_are_matched_by_header_and_legacy_name(spark, tmp_path):
     )
     export_snapshot_csv(shuffled, path)
     assert read_snapshot_csv(spark, path).collect() == df.collect()
+
+
+def test_a_repeated_bulk_load_adds_nothing(spark, tmp_path):
+    rows = [("s", utc(2025, 3, 1), 1.0, 2.0, 3.0, False, "run", b) for b in (7, 8)]
+    rows.append((None, utc(2025, 3, 2), 1.0, 2.0, 3.0, False, "run", 7))
+    path = str(tmp_path / "backup")
+    export_snapshot_csv(spark.createDataFrame(rows, DDL), path)
+    for _ in range(2):
+        loaded = bulk_load_csv(spark, path, "readings_loaded_twice", str(tmp_path / "table"))
+        assert loaded.count() == 2
