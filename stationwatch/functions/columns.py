@@ -31,6 +31,26 @@ def finite_or_null(c: Column | str) -> Column:
     return F.when(is_finite(c), c)
 
 
+def round_exactly(c: Column | str) -> Column:
+    """A double to two decimals, from its exact binary value, halves to even.
+
+    Spark's own `round` and `bround` start from the shortest decimal text, which
+    makes 2.675 a half although the stored value lies below it. Here the value is
+    split into two parts whose products with 100 are exact.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    wide = c * F.lit(float(2**27 + 1))
+    high = wide - (wide - c)
+    a, b = high * 100.0, (c - high) * 100.0
+    whole = F.rint(a) + F.rint(b)
+    rest_a, rest_b = a - F.rint(a), b - F.rint(b)
+    odd = F.abs(whole % 2.0) == 1.0
+    up, down = 0.5 - rest_a, -0.5 - rest_a
+    step = F.when((rest_b > up) | ((rest_b == up) & odd), 1.0).when((rest_b < down) | ((rest_b == down) & odd), -1.0).otherwise(0.0)
+    # From 2^46 on, neighbouring doubles are further apart than a hundredth.
+    return F.when(F.abs(c) < float(2**46), (whole + step) / 100.0).otherwise(c)
+
+
 def reading_tiebreak(features: Sequence[str] = FEATURES) -> list[Column]:
     """Order that makes a listing of readings repeatable once time, station and
     batch tie: readings ascending (NaN above numbers, nulls last), then model

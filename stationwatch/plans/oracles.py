@@ -39,6 +39,9 @@ def oracle_statements() -> dict[str, str]:
     return {
         "count_readings": statement("count_readings"),
         "count_by_station": statement("count_by_station"),
+        "station_outlier_rates": statement("station_outlier_rates"),
+        "sentinel_readings": statement("sentinel_readings"),
+        "duplicate_payloads": statement("duplicate_payloads"),
         "filter_outliers": statement("filter_outliers"),
         "within_range": statement("within_range"),
         "outliers_count": statement("outliers_count"),
