@@ -4,7 +4,8 @@ A document's lines are grouped into chunks. A chunk ends where a rolling hash
 over the last two line hashes says so, hence an inserted line shifts no later
 boundary and a passage is cut alike wherever it stands. A long line is a chunk
 of its own. Chunks whose hash occurs more than once are compared byte by byte;
-the first occurrence stays and the others go.
+the first occurrence stays and the others go, with the lines around them that
+the first has as well.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from stationwatch.llm.tables import stored
 LONG_LINE = 200  # bytes: some 40 words
 ENDS_ONE_IN = 2
 KEY = ["doc_id", "text_hash"]
+WHOLE = 1 << 30  # lines: more than any chunk has
 
 
 def line_chunks(text: str = "text", long_line: int = LONG_LINE) -> Column:
@@ -38,19 +40,59 @@ def with_key(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
 
 
-def repeated_chunks(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
-    """Occurrences to remove: doc_id, text_hash and the chunk's number `at`.
+def with_neighbours(chunks: str = "chunks") -> Column:
+    """Each chunk with the line hashes of the two chunks before and after it."""
+    none = F.array().cast("array<bigint>")
+    hashes = F.transform(chunks, lambda chunk: F.transform(F.split(chunk, "\n"), lambda line: F.xxhash64(line)))
+    n = F.size(chunks)
+    before = lambda k: F.slice(F.concat(F.array_repeat(none, k), hashes), F.lit(1), n)
+    after = lambda k: F.slice(F.concat(hashes, F.array_repeat(none, k)), F.lit(k + 1), n)
+    return F.arrays_zip(
+        F.col(chunks).alias("chunk"), before(1).alias("before"), before(2).alias("before_2"), after(1).alias("after"), after(2).alias("after_2")
+    )
+
+
+def in_common(a: Column, b: Column) -> Column:
+    """How many entries two arrays share from their start."""
+    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
+    differs = F.array_position(same, False)
+    return F.when(differs == 0, F.size(same)).otherwise(differs - 1).cast("int")
 
-    Single short lines are no passages and always stay."""
-    chunks = with_key(docs).select(*KEY, F.posexplode(line_chunks(long_line=long_line)).alias("at", "chunk")).where(
+
+def repeated_lines(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
+    """What to remove: doc_id, text_hash, the chunk's number `at`, and how many
+    lines go from its `head` and its `tail`. A repeated chunk goes whole.
+
+    A passage seldom starts and ends where a chunk does. So the lines around a
+    repeated chunk are compared with those around its first occurrence, and go
+    as far as they agree. Single short lines are no passages by themselves."""
+    chunks = with_key(docs).select(*KEY, line_chunks(long_line=long_line).alias("chunks")).select(
+        *KEY, F.posexplode(with_neighbours()).alias("at", "found")
+    ).select(*KEY, "at", "found.*").where(
         F.col("chunk").contains("\n") | (F.octet_length("chunk") > long_line)
     ).withColumn("chunk_hash", F.xxhash64("chunk"))
     hashes = stored(chunks.select("chunk_hash"), "chunk-hashes")
     often = hashes.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
     suspects = stored(chunks.join(often, "chunk_hash"), "repeated-chunks")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "at")
-    first = suspects.groupBy("chunk_hash", "chunk").agg(F.min(place).alias("first"))
-    return suspects.join(first, ["chunk_hash", "chunk"]).where(place != F.col("first")).select(*KEY, "at")
+    lines_before = F.concat(F.reverse("before"), F.reverse("before_2"))
+    lines_after = F.concat("after", "after_2")
+    first = suspects.groupBy("chunk_hash", "chunk").agg(
+        F.min(F.struct(place.alias("place"), lines_before.alias("before"), lines_after.alias("after"))).alias("first")
+    )
+    later = suspects.join(first, ["chunk_hash", "chunk"]).where(place != F.col("first.place")).select(
+        *KEY, "at", F.size("before").alias("n_before"), F.size("after").alias("n_after"),
+        in_common(lines_before, F.col("first.before")).alias("back"), in_common(lines_after, F.col("first.after")).alias("on"),
+    )
+    cut = lambda at, head, tail: F.struct((F.col("at") + at).alias("at"), head.cast("int").alias("head"), tail.cast("int").alias("tail"))
+    none = F.lit(0)
+    cuts = F.array(
+        cut(0, F.lit(WHOLE), none),
+        cut(-1, none, F.least("back", "n_before")), cut(-2, none, F.col("back") - F.col("n_before")),
+        cut(1, F.least("on", "n_after"), none), cut(2, F.col("on") - F.col("n_after"), none),
+    )
+    rows = later.select(*KEY, F.inline(F.filter(cuts, lambda c: (c["head"] > 0) | (c["tail"] > 0))))
+    return rows.groupBy(*KEY, "at").agg(F.max("head").alias("head"), F.max("tail").alias("tail"))
 
 
 def remove_repeated_lines(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
@@ -59,17 +101,26 @@ def remove_repeated_lines(docs: DataFrame, long_line: int = LONG_LINE) -> DataFr
 
     Documents come in order of doc_id, a null id last. A null text stays null;
     fully repeated rows count as one document and are treated alike. Returns
-    doc_id, text and removed_chunks.
+    doc_id, text and removed_chunks, the number of chunks removed whole.
     """
-    gone = repeated_chunks(docs, long_line).distinct().groupBy(*KEY).agg(F.collect_set("at").alias("gone"))
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "gone")
+    cuts = repeated_lines(docs, long_line).groupBy(*KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct("at", F.struct("head", "tail")))).alias("cuts"),
+        F.count_if(F.col("head") == WHOLE).alias("gone"),
+    )
+    cuts = cuts.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "cuts", "gone")
     rows = with_key(docs).join(
-        gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left"
+        cuts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left"
     )
-    kept = F.filter(line_chunks(long_line=long_line), lambda chunk, i: ~F.array_contains("gone", i))
-    text = F.regexp_replace(F.array_join(kept, "\n"), "(?dm)^>", "")
+
+    def rest(chunk: Column, at: Column) -> Column:
+        lines, cut = F.split(chunk, "\n"), F.col("cuts")[at]
+        left = F.size(lines) - cut["head"] - cut["tail"]
+        return F.when(cut.isNull(), chunk).when(left > 0, F.array_join(F.slice(lines, cut["head"] + 1, left), "\n"))
+
+    # array_join leaves out the chunks of which nothing is left.
+    text = F.regexp_replace(F.array_join(F.transform(line_chunks(long_line=long_line), rest), "\n"), "(?dm)^>", "")
     return rows.select(
         "doc_id",
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(text).alias("text"),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("removed_chunks"),
+        F.when(F.col("cuts").isNull(), F.col("text")).otherwise(text).alias("text"),
+        F.coalesce("gone", F.lit(0)).cast("int").alias("removed_chunks"),
     )

@@ -1,6 +1,7 @@
 """Exact and near duplicates and repeated passages, against brute force."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -125,7 +126,26 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert found[2].text == "\n> second\n"
     assert found[3].text == "other\nstart"
     assert found[4].text == texts[3][1]
-    left = found[5].text.split("\n")
-    assert {"else", "more", "last"} <= set(left) and len(left) < 15
+    assert found[5].text == "else\nmore\nlast"
     assert [found[i].text for i in (6, 7, 8, 9, 10)] == ["first", "first", None, "", "\n\n"]
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_repeated_passage_goes_from_its_first_line_to_its_last(spark):
+    passage = "\n".join(f"line {i} of the passage" for i in range(12))
+    texts = [(1, f"own start\n{passage}\nown end")] + [(i, f"start {i}\nmore {i}\n{passage}\nend {i}") for i in range(2, 40)]
+    found = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(texts, SCHEMA)).collect()}
+    assert found.pop(1) == texts[0][1]
+    assert found == {i: f"start {i}\nmore {i}\nend {i}" for i in range(2, 40)}
+
+
+def test_every_line_stays_somewhere(spark):
+    # Few different lines, so that repeats overlap and follow each other in one text.
+    rng = random.Random(3)
+    texts = [(i, "\n".join(rng.choice("abcde") for _ in range(rng.randrange(1, 60)))) for i in range(60)]
+    texts += [(100, "a\n" * 50), (101, "a\nb\n" * 50), (102, "a\nb\n" * 50 + "z")]
+    kept = {r.doc_id: r.text.split("\n") for r in remove_repeated_lines(spark.createDataFrame(texts, SCHEMA)).collect()}
+    assert {line for own in kept.values() for line in own} == {line for _, text in texts for line in text.split("\n")}
+    for i, text in texts:
+        lines = iter(text.split("\n"))
+        assert all(line in lines for line in kept[i] if line)  # the order stays
