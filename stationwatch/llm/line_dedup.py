@@ -77,9 +77,10 @@ def repeated_lines(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "at")
     lines_before = F.concat(F.reverse("before"), F.reverse("before_2"))
     lines_after = F.concat("after", "after_2")
-    first = suspects.groupBy("chunk_hash", "chunk").agg(
+    # Stored, so that the join deals both sides anew and Spark can split a passage that very many documents have.
+    first = stored(suspects.groupBy("chunk_hash", "chunk").agg(
         F.min(F.struct(place.alias("place"), lines_before.alias("before"), lines_after.alias("after"))).alias("first")
-    )
+    ), "first-chunks")
     later = suspects.join(first, ["chunk_hash", "chunk"]).where(place != F.col("first.place")).select(
         *KEY, "at", F.size("before").alias("n_before"), F.size("after").alias("n_after"),
         in_common(lines_before, F.col("first.before")).alias("back"), in_common(lines_after, F.col("first.after")).alias("on"),
