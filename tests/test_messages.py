@@ -70,8 +70,9 @@ def test_quarantine_covers_exactly_the_malformed_records(spark):
     decoded = decode_messages(recs).collect()
     assert {r.ingest_id for r in bad} == {r.ingest_id for r in decoded if r.malformed}
     raw = {r.ingest_id: r.raw_payload for r in bad}
-    assert raw[12] is None
-    assert "�" in raw[13]
+    payloads = [c[0] for c in CASES]
+    assert raw[payloads.index(None)] is None
+    assert "�" in raw[payloads.index(b"\xff\xfe\x00junk")]
     assert raw[2] == CASES[2][0]
 
 
