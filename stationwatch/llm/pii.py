@@ -22,6 +22,13 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]){11,30}(?![0-9A-Za-z])")
+# How long an account number is depends on its country.
+IBAN_LENGTHS = {country: int(length) for length, countries in (entry.split(":") for entry in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG "
+    "25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV "
+    "29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU"
+).split()) for country in countries.split(",")}
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 # How sure a confirmed span is by itself, and words nearby that make it surer.
@@ -75,6 +82,23 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(last, at + 1))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers. Capitals or digits that follow one match the pattern too,
+    so it ends with the group that completes its country's length, or, if the
+    country is not listed, with the last group for which the check digits hold."""
+    found = IBAN.search(text)
+    while found:
+        start, after = found.start(), found.start() + 1
+        ends = [start + i for i, c in enumerate(found[0]) if c == " "] + [found.end()]
+        for end in reversed(ends):
+            number = text[start:end].replace(" ", "")
+            if 15 <= len(number) == IBAN_LENGTHS.get(number[:2], len(number)) and mod97(number):
+                yield start, end
+                after = end
+                break
+        found = IBAN.search(text, after)
+
+
 def proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans that match a pattern and pass its check."""
     yield from (("email", *span) for span in emails(text))
@@ -87,9 +111,7 @@ def proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 10 <= len(digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in accounts(text))
     yield from (("ssn", *m.span()) for m in SSN.finditer(text))
 
 

@@ -32,6 +32,9 @@ def test_checksums():
     ("4111 1111 1111 1112", []),
     ("call +49 (30) 123-456-78.", [("phone", "+49 (30) 123-456-78")]),
     ("IBAN GB82 WEST 1234 5698 7654 32", [("iban", "GB82 WEST 1234 5698 7654 32")]),
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF", [("iban", "DE89 3704 0044 0532 0130 00")]),
+    ("pay DE89 3704 0044 0532 0130 00 I think", [("iban", "DE89 3704 0044 0532 0130 00")]),
+    ("REF AB12 DE89370400440532013000 GB82 WEST 1234 5698 7654 32 OK", [("iban", "DE89370400440532013000"), ("iban", "GB82 WEST 1234 5698 7654 32")]),
     ("SSN 123-45-6789", [("ssn", "123-45-6789")]),
     ("part 123-45-6789", []),
 ])
