@@ -1,127 +1,99 @@
 """Removing passages that repeat across documents, by content-defined chunks.
 
-A document's lines are grouped into chunks. A chunk ends where a rolling hash
-over the last two line hashes says so, hence an inserted line shifts no later
-boundary and a passage is cut alike wherever it stands. A long line is a chunk
-of its own. Chunks whose hash occurs more than once are compared byte by byte;
-the first occurrence stays and the others go, with the lines around them that
-the first has as well.
+From each line on, the shortest stretch of whole lines that is long enough to be
+a passage is a chunk, and so is the shortest one back from each line. Where a
+chunk ends depends on its own text only, so a passage has the same chunks
+wherever it stands, and together they cover it from its first line to its last.
+Chunks are equal if their SHA-256 digests are; the lines of all but the first go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationwatch.llm.tables import stored
+from stationwatch.llm.tables import stored, text_or_empty
 
-LONG_LINE = 200  # bytes: some 40 words
-ENDS_ONE_IN = 2
+# A passage has so many bytes (some 40 words), or so many words if they are very short.
+LEAST_BYTES = 200
+LEAST_WORDS = 50
 KEY = ["doc_id", "text_hash"]
-WHOLE = 1 << 30  # lines: more than any chunk has
-
-
-def line_chunks(text: str = "text", long_line: int = LONG_LINE) -> Column:
-    """The chunks of a text, in order. A chunk's lines each start with a mark
-    (`>`), so an empty line can't be taken for the gap between two chunks."""
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
-    seen = F.transform(lines, lambda line: F.struct(
-        line.alias("line"), F.xxhash64(line).alias("hash"), (F.octet_length(line) >= long_line).alias("long")
-    ))
-    following = F.concat(F.slice(seen, F.lit(2), F.size(lines)), F.array(F.lit(None)))
-    rolling = lambda a, b: F.pmod(F.xxhash64(a["hash"], b["hash"]), F.lit(ENDS_ONE_IN)) == 0
-    marked = F.zip_with(seen, following, lambda a, b: F.concat(
-        F.lit(">"), a["line"], F.when(a["long"] | b["long"] | rolling(a, b), "\n").otherwise("")
-    ))
-    return F.split(F.regexp_replace(F.array_join(marked, "\n"), r"\n\z", ""), "\n\n")
 
 
 def with_key(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
 
 
-def with_neighbours(chunks: str = "chunks") -> Column:
-    """Each chunk with the line hashes of the two chunks before and after it."""
-    none = F.array().cast("array<bigint>")
-    hashes = F.transform(chunks, lambda chunk: F.transform(F.split(chunk, "\n"), lambda line: F.xxhash64(line)))
-    n = F.size(chunks)
-    before = lambda k: F.slice(F.concat(F.array_repeat(none, k), hashes), F.lit(1), n)
-    after = lambda k: F.slice(F.concat(hashes, F.array_repeat(none, k)), F.lit(k + 1), n)
-    return F.arrays_zip(
-        F.col(chunks).alias("chunk"), before(1).alias("before"), before(2).alias("before_2"), after(1).alias("after"), after(2).alias("after_2")
+def shortest_passages(text: Column) -> Column:
+    """For each line, the shortest passage that starts with it, or an empty text."""
+    found = lambda least: F.regexp_extract_all(text, F.lit(rf"(?dms)^(?=({least}.*?$)|)"), F.lit(1))
+    # White space and words are bounded, so that a long run isn't searched again from each line.
+    words = rf"(?:\s{{0,{LEAST_BYTES}}}+\S{{1,{LEAST_BYTES}}}+){{{LEAST_WORDS}}}"
+    return F.zip_with(
+        found(f".{{{LEAST_BYTES}}}"), found(words), lambda a, b: F.when(F.length(b).between(1, LEAST_BYTES - 1), b).otherwise(a)
     )
 
 
-def in_common(a: Column, b: Column) -> Column:
-    """How many entries two arrays share from their start."""
-    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
-    differs = F.array_position(same, False)
-    return F.when(differs == 0, F.size(same)).otherwise(differs - 1).cast("int")
-
-
-def repeated_lines(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
-    """What to remove: doc_id, text_hash, the chunk's number `at`, and how many
-    lines go from its `head` and its `tail`. A repeated chunk goes whole.
-
-    A passage seldom starts and ends where a chunk does. So the lines around a
-    repeated chunk are compared with those around its first occurrence, and go
-    as far as they agree. Single short lines are no passages by themselves."""
-    chunks = with_key(docs).select(*KEY, line_chunks(long_line=long_line).alias("chunks")).select(
-        *KEY, F.posexplode(with_neighbours()).alias("at", "found")
-    ).select(*KEY, "at", "found.*").where(
-        F.col("chunk").contains("\n") | (F.octet_length("chunk") > long_line)
-    ).withColumn("chunk_hash", F.xxhash64("chunk"))
-    hashes = stored(chunks.select("chunk_hash"), "chunk-hashes")
-    often = hashes.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
-    suspects = stored(chunks.join(often, "chunk_hash"), "repeated-chunks")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "at")
-    lines_before = F.concat(F.reverse("before"), F.reverse("before_2"))
-    lines_after = F.concat("after", "after_2")
+def line_chunks(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash, the chunk's first and last line, `at` and `last`, and its digest."""
+    # One character a byte, so that lengths are in bytes.
+    text = F.decode(text_or_empty().cast("binary"), "ISO-8859-1")
+    breaks = lambda chunk: F.regexp_count(chunk, F.lit("\n"))
+    on = F.transform(shortest_passages(text), lambda chunk, i: F.struct(i.alias("at"), (i + breaks(chunk)).alias("last"), chunk.alias("chunk")))
+    back = F.transform(shortest_passages(F.reverse(text)), lambda chunk, i: F.struct(
+        (F.col("breaks") - i - breaks(chunk)).alias("at"), (F.col("breaks") - i).alias("last"), chunk.alias("chunk")
+    ))
+    rows = with_key(docs).withColumn("breaks", breaks(text)).select(*KEY, on.alias("on"), back.alias("back"))
+    some = lambda c: c["chunk"] != ""
+    # Most chunks are found in both directions and are needed once.
+    chunks = F.concat(F.filter("on", some), F.filter("back", lambda c: some(c) & (c["last"] != F.get("on", c["at"])["last"])))
+    return rows.select(*KEY, F.inline(chunks)).select(*KEY, "at", "last", F.unhex(F.sha2("chunk", 256)).alias("digest"))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """The chunks to remove: doc_id, text_hash, `at` and `last`. A chunk that
+    overlaps its first occurrence, as in a run of equal lines, stays."""
+    chunks = stored(line_chunks(docs), "line-chunks")
+    doc = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
     # Stored, so that the join deals both sides anew and Spark can split a passage that very many documents have.
-    first = stored(suspects.groupBy("chunk_hash", "chunk").agg(
-        F.min(F.struct(place.alias("place"), lines_before.alias("before"), lines_after.alias("after"))).alias("first")
-    ), "first-chunks")
-    later = suspects.join(first, ["chunk_hash", "chunk"]).where(place != F.col("first.place")).select(
-        *KEY, "at", F.size("before").alias("n_before"), F.size("after").alias("n_after"),
-        in_common(lines_before, F.col("first.before")).alias("back"), in_common(lines_after, F.col("first.after")).alias("on"),
-    )
-    cut = lambda at, head, tail: F.struct((F.col("at") + at).alias("at"), head.cast("int").alias("head"), tail.cast("int").alias("tail"))
-    none = F.lit(0)
-    cuts = F.array(
-        cut(0, F.lit(WHOLE), none),
-        cut(-1, none, F.least("back", "n_before")), cut(-2, none, F.col("back") - F.col("n_before")),
-        cut(1, F.least("on", "n_after"), none), cut(2, F.col("on") - F.col("n_after"), none),
+    first = stored(
+        chunks.groupBy("digest").agg(F.min(F.struct(doc.alias("doc"), "at", "last")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("digest", "first"),
+        "first-chunks",
     )
-    rows = later.select(*KEY, F.inline(F.filter(cuts, lambda c: (c["head"] > 0) | (c["tail"] > 0))))
-    return rows.groupBy(*KEY, "at").agg(F.max("head").alias("head"), F.max("tail").alias("tail"))
+    return chunks.join(first, "digest").where((doc != F.col("first.doc")) | (F.col("at") > F.col("first.last"))).select(*KEY, "at", "last")
 
 
-def remove_repeated_lines(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every row of `docs` (doc_id, text) without the passages that an earlier
     document, or an earlier place in the same one, already has.
 
     Documents come in order of doc_id, a null id last. A null text stays null;
     fully repeated rows count as one document and are treated alike. Returns
-    doc_id, text and removed_chunks, the number of chunks removed whole.
+    doc_id, text and removed_chunks, the number of separate stretches removed.
     """
-    cuts = repeated_lines(docs, long_line).groupBy(*KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("at", F.struct("head", "tail")))).alias("cuts"),
-        F.count_if(F.col("head") == WHOLE).alias("gone"),
+    before = Window.partitionBy(*KEY).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.max("last").over(before) + 1, F.lit(0))
+    # What stays are the gaps between the removed lines, and the lines after the last of them.
+    cuts = repeated_lines(docs).withColumn("start", start).groupBy(*KEY).agg(
+        F.sort_array(F.collect_list(F.when(F.col("at") > F.col("start"), F.struct("start", (F.col("at") - F.col("start")).alias("n"))))).alias("gaps"),
+        F.min("at").alias("first_cut"), (F.max("last") + 1).alias("rest"),
     )
-    cuts = cuts.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "cuts", "gone")
+    cuts = cuts.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "gaps", "first_cut", "rest")
     rows = with_key(docs).join(
         cuts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left"
     )
 
-    def rest(chunk: Column, at: Column) -> Column:
-        lines, cut = F.split(chunk, "\n"), F.col("cuts")[at]
-        left = F.size(lines) - cut["head"] - cut["tail"]
-        return F.when(cut.isNull(), chunk).when(left > 0, F.array_join(F.slice(lines, cut["head"] + 1, left), "\n"))
+    def kept(lines: Column) -> Column:
+        part = lambda start, n: F.array_join(F.slice(lines, start + 1, n), "\n")
+        after = F.size(lines) - F.col("rest")
+        gaps = F.transform("gaps", lambda gap: part(gap["start"], gap["n"]))
+        return F.array_join(F.concat(gaps, F.array(F.when(after > 0, part(F.col("rest"), after)))), "\n")
 
-    # array_join leaves out the chunks of which nothing is left.
-    text = F.regexp_replace(F.array_join(F.transform(line_chunks(long_line=long_line), rest), "\n"), "(?dm)^>", "")
+    # Through an array of one, so that the text is split once and not for each gap.
+    text = F.transform(F.array(F.split("text", "\n")), kept)[0]
     return rows.select(
         "doc_id",
-        F.when(F.col("cuts").isNull(), F.col("text")).otherwise(text).alias("text"),
-        F.coalesce("gone", F.lit(0)).cast("int").alias("removed_chunks"),
+        F.when(F.col("gaps").isNull(), F.col("text")).otherwise(text).alias("text"),
+        F.when(F.col("gaps").isNull(), 0).otherwise(F.size("gaps") + (F.col("first_cut") == 0).cast("int")).alias("removed_chunks"),
     )

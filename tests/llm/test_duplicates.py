@@ -139,6 +139,18 @@ def test_a_repeated_passage_goes_from_its_first_line_to_its_last(spark):
     assert found == {i: f"start {i}\nmore {i}\nend {i}" for i in range(2, 40)}
 
 
+@pytest.mark.parametrize("n_lines", [2, 4, 8, 60])
+def test_passages_of_few_or_short_lines_go_whole(spark, n_lines):
+    texts, expected = [], {}
+    for k in range(20):
+        words = [f"w{k}x{i}" if n_lines < 60 else f"{chr(97 + k)}{i % 9}" for i in range(60)]
+        passage = "\n".join(" ".join(words[i :: n_lines]) for i in range(n_lines))
+        texts += [(2 * k, f"own {k}\n{passage}\nend {k}"), (2 * k + 1, f"more\nother {k}\n{passage}\n\nlast {k}")]
+        expected |= {2 * k: (texts[-2][1], 0), 2 * k + 1: (f"more\nother {k}\n\nlast {k}", 1)}
+    found = remove_repeated_lines(spark.createDataFrame(texts, SCHEMA)).collect()
+    assert {r.doc_id: (r.text, r.removed_chunks) for r in found} == expected
+
+
 def test_every_line_stays_somewhere(spark):
     # Few different lines, so that repeats overlap and follow each other in one text.
     rng = random.Random(3)
