@@ -13,38 +13,33 @@ as the small ones of many ordinary words would drown the few that matter.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationwatch.llm.labelled import bounded_sample, fit_logistic, known_labels, to_join
-from stationwatch.llm.tables import schema_of, stored
-from stationwatch.session import ship_package
+from stationwatch.llm.tables import stored, text_or_empty
 
 ORDER = 7
 DISCOUNT = 0.75
 CLASS_DISCOUNT = 5.0  # texts: so many may share a word by chance
 CALIBRATION_ROWS = 20_000
-# The model is packed into this many slots, so the broadcast has a fixed size.
-TABLE_SLOTS = 1 << 22
 MARGINS = (2.0, 4.0)
 STEADY = 8  # words added to each length, so that one word can't decide
-KEPT_WORDS = 500_000
 EDGE = "\n"  # no word holds one
 
 
+def words_of(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+
+
 def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """How many toxic and ordinary texts use each word. Copies count once."""
     text_hash = F.xxhash64("text").alias("text_hash")
     labels = docs.select("doc_id", text_hash).join(to_join(labels), "doc_id").groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id"))
     words = docs.select("doc_id", "text").join(to_join(stored(labels, "labelled-texts")), "doc_id").select(
-        "label", F.explode(F.array_distinct(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"))).alias("word")
-    ).where("word <> ''")
+        "label", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word")
+    )
     return words.groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(F.lit(1) - F.col("label")).alias("ordinary")
     )
@@ -55,14 +50,19 @@ def smoothed(count: Column, kinds: Column, total: Column, before: Column) -> Col
     return (F.greatest(F.lit(0.0), count - DISCOUNT) + DISCOUNT * kinds * before) / total
 
 
+def letter_sequences(word: str = "word") -> Column:
+    """Each letter of a word, and its end, with up to six letters before it."""
+    spelled = F.concat(F.lit(EDGE), F.col(word), F.lit(EDGE))
+    at = lambda i: F.substring(spelled, F.greatest(F.lit(1), i - (ORDER - 1)), F.least(i, F.lit(ORDER)))
+    return F.transform(F.sequence(F.lit(2), F.length(spelled)), at)
+
+
 def sequence_ratios(words: DataFrame) -> DataFrame:
     """For each sequence seen, as `seen`, the log of its last letter's
     probability in toxic text over that in ordinary text. An entry that ends in
     two line ends holds the same for all letters never seen after a history."""
-    spelled = F.concat(F.lit(EDGE), F.col("word"), F.lit(EDGE))
-    at = lambda i: F.substring(spelled, F.greatest(F.lit(1), i - (ORDER - 1)), F.least(i, F.lit(ORDER)))
     grams = stored(
-        words.select("toxic", "ordinary", F.explode(F.transform(F.sequence(F.lit(2), F.length(spelled)), at)).alias("seen"))
+        words.select("toxic", "ordinary", F.explode(letter_sequences()).alias("seen"))
         .groupBy("seen").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
         "letter-sequences",
     )
@@ -105,77 +105,37 @@ def sequence_ratios(words: DataFrame) -> DataFrame:
     def left_over(name: str) -> Column:
         return F.when(F.col(f"{name}_all") > 0, F.col(f"{name}_freed") / F.col(f"{name}_all")).otherwise(1.0)
 
-    seen = full.select("seen", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"), (F.col("toxic") + F.col("ordinary")).alias("n"))
-    unseen = sums.select(F.concat("history", F.lit(2 * EDGE)).alias("seen"), F.log(left_over("toxic") / left_over("ordinary")).alias("ratio"), F.lit(1).alias("n"))
+    seen = full.select("seen", F.log(likelihood("toxic") / likelihood("ordinary")).alias("ratio"))
+    unseen = sums.select(F.concat("history", F.lit(2 * EDGE)).alias("seen"), F.log(left_over("toxic") / left_over("ordinary")).alias("ratio"))
     return seen.union(unseen)
 
 
-def slot_of(sequence: str) -> int:
-    return xxhash.xxh64_intdigest(sequence.encode("utf-8", "surrogatepass"), 42) & (TABLE_SLOTS - 1)
-
-
-def packed(ratios: DataFrame) -> np.ndarray:
-    """The ratios by slot; sequences that share one share their weighted mean."""
-    slot = F.xxhash64("seen").bitwiseAND(F.lit(TABLE_SLOTS - 1)).cast("int")
-    rows = ratios.groupBy(slot.alias("slot")).agg((F.sum(F.col("ratio") * F.col("n")) / F.sum("n")).cast("float").alias("ratio")).toArrow()
-    table = np.full(TABLE_SLOTS, np.nan, dtype=np.float32)
-    table[rows["slot"].to_numpy()] = rows["ratio"].to_numpy()
-    return table
-
-
-class WordRatios(dict):
-    """The log ratio of each word, worked out when first asked for and kept
-    for the later tasks of the same process."""
-
-    _kept: dict[str, WordRatios] = {}
-
-    def __init__(self, table: np.ndarray):
-        self.table = memoryview(table)
-
-    @classmethod
-    def shared(cls, key: str, table: np.ndarray) -> WordRatios:
-        if key not in cls._kept:
-            cls._kept = {key: cls(table)}
-        return cls._kept[key]
-
-    def __missing__(self, word: str) -> float:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        spelled, total, table = EDGE + word + EDGE, 0.0, self.table
-        for i in range(2, len(spelled) + 1):
-            seen = spelled[i - ORDER if i > ORDER else 0 : i]
-            ratio = table[slot_of(seen)]
-            if ratio != ratio:
-                ratio = table[slot_of(seen[:-1] + 2 * EDGE)]
-            if ratio == ratio:
-                total += ratio
-        self[word] = total
-        return total
-
-
-def compared(text: str | None, ratios: WordRatios) -> tuple[float, float]:
-    """How far words exceed each margin in favour of toxic text, per word."""
-    words = (text or "").lower().split()
-    if not words:
-        return 0.0, 0.0
-    own = np.fromiter(map(ratios.__getitem__, words), np.float64, len(words))
-    low, high = (float(np.maximum(own - margin, 0).sum()) / (len(words) + STEADY) for margin in MARGINS)
-    return low, high
-
-
-def class_ratios(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """The columns of `docs` but its text, with `low` and `high`, what `compared` finds."""
-    ship_package(docs.sparkSession)
-    sent, key = docs.sparkSession.sparkContext.broadcast(table), uuid.uuid4().hex
-    others = [name for name in docs.columns if name != "text"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios = WordRatios.shared(key, sent.value)
-        for b in batches:
-            found = np.array([compared(t.as_py(), ratios) for t in b["text"]]).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([*(b[name] for name in others), pa.array(found[:, 0]), pa.array(found[:, 1])], [*others, "low", "high"])
-
-    return docs.mapInArrow(run, schema_of(docs, others, "low double, high double"))
+def telling_words(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The words of `docs` whose log ratio exceeds the lower margin: word, ratio."""
+    words = stored(docs.select(F.explode(words_of(F.col("text"))).alias("word")).distinct(), "words")
+    spelled = words.select("word", F.explode(letter_sequences()).alias("seen"))
+    ratios = stored(ratios, "sequence-ratios")
+    # What a sequence never seen falls back on is looked up once for all words that have it.
+    unseen = ratios.select(F.col("seen").alias("history"), F.col("ratio").alias("left_over"))
+    known = spelled.select("seen").distinct().join(ratios, "seen", "left").withColumn(
+        "history", F.concat(F.expr("substring(seen, 1, length(seen) - 1)"), F.lit(2 * EDGE))
+    ).join(unseen, "history", "left").select("seen", F.coalesce("ratio", "left_over").alias("ratio")).where("ratio is not null")
+    return spelled.join(stored(known, "known-sequences"), "seen").groupBy("word").agg(F.sum("ratio").alias("ratio")).where(F.col("ratio") > min(MARGINS))
+
+
+def compared(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """For every row of `docs`, doc_id and how far its words exceed each margin
+    in favour of toxic text, per word: `low` and `high`."""
+    # A mark that no word equals stands for the row itself, so that rows without a telling word stay.
+    mark = telling.sparkSession.range(1).select(F.lit(EDGE).alias("word"), F.lit(0.0).alias("ratio"))
+    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(text_or_empty()).alias("words"))
+    words = words.select("doc_id", "text_hash", F.size("words").alias("n"), F.explode(F.concat("words", F.array(F.lit(EDGE)))).alias("word"))
+    over = [F.sum(F.greatest(F.col("ratio") - margin, F.lit(0.0))).alias(name) for name, margin in zip(("low", "high"), MARGINS)]
+    found = words.join(stored(telling.union(mark), "telling-words"), "word").groupBy("doc_id", "text_hash", "n").agg(
+        *over, F.count_if(F.col("word") == EDGE).cast("int").alias("copies")
+    )
+    per_word = [(F.col(name) / F.col("copies") / (F.col("n") + STEADY)).alias(name) for name in ("low", "high")]
+    return found.select("doc_id", *per_word, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = CALIBRATION_ROWS) -> DataFrame:
@@ -188,11 +148,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = C
     """
     known = known_labels(labels)
     aside = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(5)) == 0
-    table = packed(sequence_ratios(word_counts(docs, known.where(~aside))))
+    ratios = sequence_ratios(word_counts(docs, known.where(~aside)))
+    found = stored(compared(docs, telling_words(docs, ratios)), "compared-texts")
     sample = F.broadcast(bounded_sample(known.where(aside), calibration_rows))
-    fit = class_ratios(docs.select("doc_id", "text").join(sample, "doc_id").select("label", "text"), table).toArrow()
+    fit = found.join(sample, "doc_id").select("label", "low", "high").toArrow()
     x = np.c_[fit["low"].to_numpy(), fit["high"].to_numpy()]
     a, b, c = (float(w) for w in fit_logistic(x, fit["label"].to_numpy().astype(float)))
-    found = class_ratios(docs.select("doc_id", "text"), table)
     z = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), a * F.col("low") + b * F.col("high") + c))
     return found.select("doc_id", (1 / (1 + F.exp(-z))).alias("score"))

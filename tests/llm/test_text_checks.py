@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationwatch.llm.decontamination import find_benchmark, without_contaminated
 from stationwatch.llm.pii import find_personal_data, luhn, mod97, personal_spans
 from stationwatch.llm.quality import score_quality
-from stationwatch.llm.toxicity import score_toxicity
+from stationwatch.llm.toxicity import EDGE, score_toxicity, telling_words
 
 SCHEMA = "doc_id long, text string"
 
@@ -120,6 +120,15 @@ def test_held_out_accuracy(spark, labelled, score, which, least):
     assert right >= 0.97 * len(held_out)
 
 
+def test_each_letter_sequence_keeps_its_own_ratio(spark):
+    # So many made-up sequences that a table of a few million slots would mix them.
+    others = spark.range(3_000_000).select(F.concat(F.lit("#"), "id").alias("seen"), F.lit(-9.0).alias("ratio"))
+    own = [(f"{EDGE}{chr(0x4E00 + i)}", 3.0 + i) for i in range(200)] + [(f"{EDGE}q{2 * EDGE}", 5.0)]
+    docs = spark.createDataFrame([(1, " ".join(seen[1] for seen, _ in own)), (2, "x")], SCHEMA)
+    found = telling_words(docs, others.union(spark.createDataFrame(own, "seen string, ratio double"))).collect()
+    assert {r.word: r.ratio for r in found} == {seen[1]: ratio for seen, ratio in own}
+
+
 @pytest.mark.parametrize("score", [score_toxicity, score_quality])
 def test_without_labels_or_documents(spark, labelled, score):
     none = spark.createDataFrame([], "doc_id long, label int")
