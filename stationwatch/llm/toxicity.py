@@ -113,14 +113,14 @@ def sequence_ratios(words: DataFrame) -> DataFrame:
 def telling_words(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     """The words of `docs` whose log ratio exceeds the lower margin: word, ratio."""
     words = stored(docs.select(F.explode(words_of(F.col("text"))).alias("word")).distinct(), "words")
-    spelled = words.select("word", F.explode(letter_sequences()).alias("seen"))
+    history = F.concat(F.expr("substring(seen, 1, length(seen) - 1)"), F.lit(2 * EDGE))
+    spelled = words.select("word", F.explode(letter_sequences()).alias("seen")).withColumn("history", history)
     ratios = stored(ratios, "sequence-ratios")
-    # What a sequence never seen falls back on is looked up once for all words that have it.
-    unseen = ratios.select(F.col("seen").alias("history"), F.col("ratio").alias("left_over"))
-    known = spelled.select("seen").distinct().join(ratios, "seen", "left").withColumn(
-        "history", F.concat(F.expr("substring(seen, 1, length(seen) - 1)"), F.lit(2 * EDGE))
-    ).join(unseen, "history", "left").select("seen", F.coalesce("ratio", "left_over").alias("ratio")).where("ratio is not null")
-    return spelled.join(stored(known, "known-sequences"), "seen").groupBy("word").agg(F.sum("ratio").alias("ratio")).where(F.col("ratio") > min(MARGINS))
+    left_over = F.col("seen").endswith(2 * EDGE)
+    unseen = ratios.where(left_over).select(F.col("seen").alias("history"), F.col("ratio").alias("left_over"))
+    # A history without an entry is alike in both classes, and so is all that follows it.
+    rated = spelled.join(to_join(unseen), "history").join(to_join(ratios.where(~left_over)), "seen", "left")
+    return rated.groupBy("word").agg(F.sum(F.coalesce("ratio", "left_over")).alias("ratio")).where(F.col("ratio") > min(MARGINS))
 
 
 def compared(docs: DataFrame, telling: DataFrame) -> DataFrame:

@@ -123,10 +123,12 @@ def test_held_out_accuracy(spark, labelled, score, which, least):
 def test_each_letter_sequence_keeps_its_own_ratio(spark):
     # So many made-up sequences that a table of a few million slots would mix them.
     others = spark.range(3_000_000).select(F.concat(F.lit("#"), "id").alias("seen"), F.lit(-9.0).alias("ratio"))
-    own = [(f"{EDGE}{chr(0x4E00 + i)}", 3.0 + i) for i in range(200)] + [(f"{EDGE}q{2 * EDGE}", 5.0)]
-    docs = spark.createDataFrame([(1, " ".join(seen[1] for seen, _ in own)), (2, "x")], SCHEMA)
-    found = telling_words(docs, others.union(spark.createDataFrame(own, "seen string, ratio double"))).collect()
-    assert {r.word: r.ratio for r in found} == {seen[1]: ratio for seen, ratio in own}
+    own = [(f"{EDGE}{chr(0x4E00 + i)}", 3.0 + i) for i in range(200)]
+    # What a first letter and a second one after it fall back on.
+    starts = [(3 * EDGE, 0.0), *((seen + 2 * EDGE, 0.0) for seen, _ in own), (f"{EDGE}q{2 * EDGE}", 5.0)]
+    docs = spark.createDataFrame([(1, " ".join(seen[1] for seen, _ in own)), (2, "x q")], SCHEMA)
+    found = telling_words(docs, others.union(spark.createDataFrame(own + starts, "seen string, ratio double"))).collect()
+    assert {r.word: r.ratio for r in found} == {seen[1]: ratio for seen, ratio in own} | {"q": 5.0}
 
 
 @pytest.mark.parametrize("score", [score_toxicity, score_quality])
