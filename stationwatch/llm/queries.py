@@ -1,7 +1,8 @@
 """The corpus operators applied to a folder of tables.
 
 `documents` holds doc_id, text, lang and source; `labels` holds 0/1 labels of
-some documents; `benchmark` holds test questions and answers.
+some documents; `benchmark` holds test questions and answers; `conversations`
+holds turns; `embeddings` holds vectors.
 """
 
 from __future__ import annotations
@@ -9,17 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationwatch.llm.collocations import collocations
 from stationwatch.llm.decontamination import find_benchmark
 from stationwatch.llm.exact_dedup import exact_duplicates
 from stationwatch.llm.line_dedup import remove_repeated_lines
 from stationwatch.llm.mixing import mix_sources
 from stationwatch.llm.pii import find_personal_data
+from stationwatch.llm.prefix_trie import conversation_keys, prefix_trie
 from stationwatch.llm.quality import score_quality
 from stationwatch.llm.sharding import shard_records
 from stationwatch.llm.simhash import near_duplicates
-from stationwatch.llm.tables import read_table
+from stationwatch.llm.tables import read_table, stored
 from stationwatch.llm.toxicity import score_toxicity
 from stationwatch.llm.training_order import training_order
+from stationwatch.llm.vector_search import nearest_vectors
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
@@ -102,3 +106,30 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def branched_conversations(conversations: DataFrame) -> DataFrame:
+    """Conversations that branch off: each starts with up to three turns of the
+    nearest id divisible by 20 below its own, in place of as many of its own."""
+    own = stored(conversation_keys(conversations), "conversations")
+    heads = own.where("conv_id % 20 = 0").select(F.col("conv_id").alias("base"), F.slice("turns", 1, 3).alias("head"))
+    h = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4).cast("int")
+    head = F.coalesce(F.slice("head", F.lit(1), h), F.expr("slice(turns, 1, 0)"))
+    return own.join(heads, F.col("conv_id") - F.col("conv_id") % 20 == F.col("base"), "left").select(
+        "conv_id", F.concat(head, F.slice("turns", h + 1, F.size("turns"))).alias("turns")
+    )
+
+
+def shared_conversation_starts(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of all branched conversations."""
+    return prefix_trie(branched_conversations(read_table(spark, folder, "conversations")))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest word combinations of each language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar vectors for every fiftieth one."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
