@@ -101,10 +101,10 @@ def phrase_runs(docs: DataFrame, buckets: int) -> DataFrame:
     integers, and mass, the sum of the counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, numbers in numbered_words(batches):
-            codes = [code for _, code in phrase_codes(lang, words, numbers, buckets)]
-            if not codes:
-                continue
+            codes = [np.zeros(0, np.uint64), *(code for _, code in phrase_codes(lang, words, numbers, buckets))]
             codes, counts = np.unique(np.concatenate(codes), return_counts=True)
+            if not len(codes):
+                continue
             bucket = (codes >> np.uint64(32)).astype(np.int64)
             starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(codes)])
             parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(codes)], strict=True)]

@@ -108,10 +108,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def branched_conversations(conversations: DataFrame) -> DataFrame:
-    """Conversations that branch off: each starts with up to three turns of the
-    nearest id divisible by 20 below its own, in place of as many of its own."""
-    own = stored(conversation_keys(conversations), "conversations")
+def branched_conversations(own: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turns) that branch off: each starts with up to
+    three turns of the nearest id divisible by 20 that isn't above its own, in
+    place of as many of its own."""
     heads = own.where("conv_id % 20 = 0").select(F.col("conv_id").alias("base"), F.slice("turns", 1, 3).alias("head"))
     h = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % 4).cast("int")
     head = F.coalesce(F.slice("head", F.lit(1), h), F.expr("slice(turns, 1, 0)"))
@@ -122,7 +122,8 @@ def branched_conversations(conversations: DataFrame) -> DataFrame:
 
 def shared_conversation_starts(spark: SparkSession, folder: str) -> DataFrame:
     """The prefix trie of all branched conversations."""
-    return prefix_trie(branched_conversations(read_table(spark, folder, "conversations")))
+    own = stored(conversation_keys(read_table(spark, folder, "conversations")), "conversations")
+    return prefix_trie(branched_conversations(own))
 
 
 def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
