@@ -13,6 +13,8 @@ as the small ones of many ordinary words would drown the few that matter.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ CALIBRATION_ROWS = 20_000
 MARGINS = (2.0, 4.0)
 STEADY = 8  # words added to each length, so that one word can't decide
 EDGE = "\n"  # no word holds one
+# Telling words are sent to the texts in parts of at most so many bytes.
+SENT_BYTES = 32 << 20
+ROW_BYTES = 48
 
 
 def words_of(text: Column) -> Column:
@@ -128,10 +133,16 @@ def compared(docs: DataFrame, telling: DataFrame) -> DataFrame:
     in favour of toxic text, per word: `low` and `high`."""
     # A mark that no word equals stands for the row itself, so that rows without a telling word stay.
     mark = telling.sparkSession.range(1).select(F.lit(EDGE).alias("word"), F.lit(0.0).alias("ratio"))
+    telling = stored(telling.union(mark), "telling-words")
+    size = telling.agg(F.sum(F.octet_length("word") + ROW_BYTES)).first()[0]
+    parts = -(-size // SENT_BYTES)
     words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(text_or_empty()).alias("words"))
     words = words.select("doc_id", "text_hash", F.size("words").alias("n"), F.explode(F.concat("words", F.array(F.lit(EDGE)))).alias("word"))
+    # The telling words go to the texts, so that only words found are shuffled.
+    part = F.pmod(F.xxhash64("word"), F.lit(parts))
+    hits = [words.join(F.broadcast(telling.where(part == i)), "word") for i in range(parts)]
     over = [F.sum(F.greatest(F.col("ratio") - margin, F.lit(0.0))).alias(name) for name, margin in zip(("low", "high"), MARGINS)]
-    found = words.join(stored(telling.union(mark), "telling-words"), "word").groupBy("doc_id", "text_hash", "n").agg(
+    found = reduce(DataFrame.union, hits).groupBy("doc_id", "text_hash", "n").agg(
         *over, F.count_if(F.col("word") == EDGE).cast("int").alias("copies")
     )
     per_word = [(F.col(name) / F.col("copies") / (F.col("n") + STEADY)).alias(name) for name in ("low", "high")]
