@@ -1,12 +1,11 @@
 """Sensor topic messages: decode, stamp, quarantine and encode.
 
 Payloads are a Python dict's text in most records (single quotes), strict
-JSON in some. Decoding is one `from_json` with a corrupt-record column plus
-three cheap checks that `from_json` does not make on its own: the text must
-be exactly one object (no leading or trailing junk), a reading must not be a
-quoted string (Spark would read the string 'NaN' as a number), and the event
-time must be a bare integer. Everything stays in JVM expressions, so decoding
-runs inside the scan's code-generated stage, in batch or stream.
+JSON in some. Decoding is one `from_json` with a corrupt-record column and a
+second one that reads the event time and checks that the text is exactly one
+object. Both see top-level values only, so keys inside other values never count.
+Everything stays in JVM expressions, so decoding runs inside the scan's
+code-generated stage, in batch or stream.
 """
 
 from __future__ import annotations
@@ -53,11 +52,6 @@ def readable_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def _quoted_value(key: str) -> Column:
-    """True when the payload gives `key` a quoted (string) value."""
-    return F.col("_text").rlike(f"""['"]{key}['"]\\s*:\\s*['"]""")
-
-
 def decode_messages(
     df: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -74,42 +68,38 @@ def decode_messages(
     exactly as sent.
     """
     feats = list(features)
-    schema = "station_id STRING, timestamp STRING, " + ", ".join(f"{f} DOUBLE" for f in feats)
-    schema += ", _corrupt STRING"
-    text = payload_text(F.col(payload_col))
-    step = df.select(*keep, text.alias("_text")).withColumn(
-        "_parsed", F.from_json(F.col("_text"), schema, _JSON_OPTIONS)
-    )
-    # In a list before an empty object, text with anything beside its object
-    # gives no list or one of another length.
-    listed = F.from_json(
-        F.concat(F.lit("["), F.col("_text"), F.lit(",{}]")), "array<map<string,string>>", _JSON_OPTIONS
-    )
-    one_object = F.ltrim(F.col("_text"), F.lit(" \t\r\n")).startswith("{") & (F.size(listed) == 2)
-    whole_bad = (
-        F.col("_parsed").isNull()
-        | F.col("_text").isNull()
-        | ~F.coalesce(one_object, F.lit(False))
+    readings = ", ".join(f"{f} DOUBLE" for f in feats)
+    text = F.col("_text")
+    step = df.select(*keep, payload_text(F.col(payload_col)).alias("_text")).select(
+        *keep,
+        "_text",
+        F.from_json(text, f"station_id STRING, {readings}, _corrupt STRING", _JSON_OPTIONS).alias("_parsed"),
+        # In a list before an empty object, text with anything beside its object
+        # gives no list or one of another length. The event time is read here,
+        # where a value of another type is null and spoils nothing else.
+        F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<timestamp: bigint>>", _JSON_OPTIONS).alias("_listed"),
     )
+    one_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.size("_listed") == 2)
+    whole_bad = F.col("_parsed").isNull() | ~F.coalesce(one_object, F.lit(False))
     for f in feats:  # Infinity is no number of the format
         whole_bad = whole_bad | F.coalesce(F.abs(F.col(f"_parsed.{f}")) == float("inf"), F.lit(False))
-    # Of quoted values, only 'NaN' is read as a number.
-    quoted = {f: F.coalesce(F.isnan(F.col(f"_parsed.{f}")), F.lit(False)) & _quoted_value(f) for f in feats}
+    # Of quoted values, only 'NaN' is read as a number. Read as text, it has no
+    # quotes, while the bare token gets some. Few records need this reading.
+    as_text = F.from_json(text, readings.replace("DOUBLE", "STRING"), _JSON_OPTIONS)
+    quoted = {f: F.when(F.isnan(f"_parsed.{f}"), as_text[f] == "NaN").otherwise(False) for f in feats}
     field_bad = F.col("_parsed._corrupt").isNotNull()
     for f in feats:
         field_bad = field_bad | quoted[f]
-    ts_text = F.col("_parsed.timestamp")
-    bare_int = ts_text.rlike("^-?[0-9]{1,18}$") & ~_quoted_value("timestamp")
-    out = [F.col(c) for c in keep]
-    out.append(F.when(~whole_bad, F.col("_parsed.station_id")).alias("station_id"))
     # Seconds outside the years 1 to 9999 are no event time.
-    seconds = F.when(bare_int, ts_text.cast("bigint"))
+    seconds = F.get("_listed", F.lit(0))["timestamp"]
     in_range = seconds.between(-62_135_596_800, 253_402_300_799)
-    out.append(F.when(~whole_bad & in_range, F.timestamp_seconds(F.when(in_range, seconds))).alias("event_time"))
-    for f in feats:
-        out.append(F.when(~whole_bad & ~quoted[f], F.col(f"_parsed.{f}")).alias(f))
-    out.append((whole_bad | field_bad).alias("malformed"))
-    return step.select(*out)
+    return step.select(
+        *keep,
+        F.when(~whole_bad, F.col("_parsed.station_id")).alias("station_id"),
+        F.when(~whole_bad & in_range, F.timestamp_seconds(F.when(in_range, seconds))).alias("event_time"),
+        *[F.when(~whole_bad & ~quoted[f], F.col(f"_parsed.{f}")).alias(f) for f in feats],
+        (whole_bad | field_bad).alias("malformed"),
+    )
 
 
 def stamp_record_time(decoded: DataFrame, broker_col: str = "broker_time") -> DataFrame:

@@ -350,3 +350,19 @@ def test_a_timestamp_out_of_range_is_no_event_time(spark):
     payload = b'{"station_id": "s", "timestamp": 1742000000000000, "humidity": 1, "noise_level": 2, "temperature": 3}'
     row = decode_messages(spark.createDataFrame([(1, payload)], "ingest_id long, payload binary")).first()
     assert row.event_time is None and row.humidity == 1.0
+
+
+def test_keys_inside_other_values_never_count(spark):
+    # Payloads made up for the test.
+    payloads = [
+        "{'timestamp': 1740000000, 'humidity': NaN, 'meta': {'timestamp': '2025', 'humidity': 'NaN'}}",
+        "{'humidity': NaN, 'raw': {'humidity': '7'}, 'note': \"'timestamp': '1'\"}",
+        "{'meta': {'timestamp': 5, 'temperature': 3, 'humidity': 'x'}, 'temperature': 2}",
+        "{'timestamp': '1740000000', 'humidity': 'NaN'}",
+    ]
+    df = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "ingest_id long, payload binary")
+    first, second, third, fourth = decode_messages(df).orderBy("ingest_id").collect()
+    assert first.event_time is not None and math.isnan(first.humidity) and not first.malformed
+    assert second.event_time is None and math.isnan(second.humidity) and not second.malformed
+    assert (third.event_time, third.humidity, third.temperature, third.malformed) == (None, None, 2.0, False)
+    assert (fourth.event_time, fourth.humidity, fourth.malformed) == (None, None, True)
