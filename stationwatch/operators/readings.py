@@ -12,6 +12,7 @@ from stationwatch.config import FEATURES
 from stationwatch.functions.columns import reading_tiebreak
 from stationwatch.functions.ranking import rank_rows
 from stationwatch.functions.timerange import parse_time_range
+from stationwatch.sources.tables import stored_dates
 
 
 def select_features(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -115,12 +116,29 @@ def label_summary(df: DataFrame, flag: str = "is_outlier") -> DataFrame:
     return df.sparkSession.createDataFrame([(*r, *values)], SUMMARY_DDL)
 
 
+def _newest_dates(df: DataFrame, limit: int) -> DataFrame:
+    """`df` without the dates that can't be among the newest `limit` outliers.
+    Looks at one date, then at twice as many each time, until it has enough."""
+    dates = stored_dates(df) if "record_date" in df.columns else []
+    found, start, n = 0, 0, 1
+    while start < len(dates):
+        part = dates[start : start + n]
+        rows = df.where(F.col("record_date").between(part[-1], part[0]))
+        found += filter_outliers(rows).limit(limit - found).count()
+        if found >= limit:
+            return df.where(F.col("record_date") >= part[-1])
+        start, n = start + n, 2 * n
+    return df
+
+
 def latest_anomalies(df: DataFrame, limit: int = 10) -> DataFrame:
     """The newest `limit` flagged rows with rank 1..limit: record_time
     descending, then station ascending, then batch descending. Planned as a
-    top-k (TakeOrderedAndProject), never a full sort."""
+    top-k (TakeOrderedAndProject), never a full sort. Of a table partitioned by
+    record date only the newest dates are read, as many as it takes."""
     if limit < 0:
         raise ValueError("limit must not be negative")
+    df = _newest_dates(df, limit)
     order = [
         F.col("record_time").desc_nulls_last(),
         F.col("station_id").asc_nulls_last(),

@@ -54,7 +54,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """The scored readings log."""
-    return read_table(spark, folder, "scored_readings")
+    ship_package(spark)
+    return tables.scan_readings(spark, f"{folder.rstrip('/')}/scored_readings.parquet")
 
 
 def model_store(spark: SparkSession, folder: str, writable: bool = False) -> models.ModelStore:
@@ -112,7 +113,7 @@ def label_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The ten newest flagged rows, ranked."""
-    return R.latest_anomalies(readings(spark, folder).select(*READING_COLUMNS), 10)
+    return R.latest_anomalies(readings(spark, folder), 10).select(*READING_COLUMNS, "rank")
 
 
 def preview_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,12 +137,10 @@ def select_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Collapse the log to its last write per key and write it to a new
-    location; returns the written table."""
-    collapsed = tables.upsert_readings(None, readings(spark, folder))
+    """Apply the log to a new keyed table, in which the last write per station
+    and record time wins; returns the written table."""
     out = new_work_path(spark, "readings-upserted")
-    collapsed.select(*READING_COLUMNS).write.parquet(out)
-    return spark.read.parquet(out)
+    return tables.merge_writes(readings(spark, folder), out).select(*READING_COLUMNS)
 
 
 def rows_since_training(spark: SparkSession, folder: str) -> DataFrame:

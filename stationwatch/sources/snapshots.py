@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwatch.config import LEGACY_VERSION_COLUMN, READING_COLUMNS, READING_KEY
-from stationwatch.sources.tables import create_readings_table, upsert_readings, with_record_date
+from stationwatch.config import LEGACY_VERSION_COLUMN
+from stationwatch.sources.tables import create_readings_table, merge_writes
 
 # ISO 8601 with microseconds and UTC offset, e.g. 2025-03-01T01:24:28.475000Z.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -88,15 +88,13 @@ def read_snapshot_csv(
 
 
 def bulk_load_csv(spark: SparkSession, path: str, table: str, location: str) -> DataFrame:
-    """Seed the keyed readings table from a headed backup: create the table
-    if absent, read the backup by header name, keep the last write (largest
-    batch_id) per station and record time, and append the keys that the table
-    does not have yet, so a repeated load changes nothing. Returns the table."""
+    """Load a headed backup into the keyed readings table: create the table if
+    absent, read the backup by header name and apply it as writes, so that the
+    last one (largest batch_id) per station and record time wins, whether it
+    comes from the backup or is in the table. A repeated load changes nothing.
+    Returns the table's readings."""
     create_readings_table(spark, table, location)
-    backup = read_snapshot_csv(spark, path)
-    known = spark.table(table).select(*[F.col(c).alias(f"_{c}") for c in READING_KEY])
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in READING_KEY]
-    latest = upsert_readings(None, backup).join(known, same, "left_anti")
-    rows = with_record_date(latest).select(*[c for c in READING_COLUMNS if c != "batch_id"], "record_date")
-    rows.write.insertInto(table)
-    return spark.table(table).drop("record_date")
+    merge_writes(read_snapshot_csv(spark, path), location)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+    return spark.table(table).drop("record_date", "batch_id")

@@ -1,21 +1,27 @@
 """The readings table: scan, create, keyed upsert and writes.
 
-The table is an append log keyed by (station_id, record_time); a later
-`batch_id` is a later write. Storage is Parquet partitioned by record date and
-sorted by station and time within files, so time filters prune partitions and
-per-station scans read contiguous row groups.
+Readings are keyed by (station_id, record_time); a later `batch_id` is a later
+write. Storage is Parquet partitioned by record date and sorted by station and
+time within files, so time filters prune partitions and per-station scans read
+contiguous row groups. New writes are merged into a stored table date by date:
+only the dates that they touch are read and written again.
 """
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwatch.config import READING_COLUMNS, READING_KEY
+from stationwatch.config import READING_COLUMNS, READING_KEY, new_work_path
 
+# batch_id keeps the order of the writes, so that a later one can replace a row.
 READINGS_DDL = (
     "station_id STRING, record_time TIMESTAMP, humidity DOUBLE, noise_level DOUBLE, "
-    "temperature DOUBLE, is_outlier BOOLEAN, model_version STRING, record_date DATE"
+    "temperature DOUBLE, is_outlier BOOLEAN, model_version STRING, batch_id BIGINT, record_date DATE"
 )
 
 
@@ -33,7 +39,7 @@ def scan_readings(
 
 
 def create_readings_table(spark: SparkSession, name: str, location: str) -> None:
-    """Create the seven-column readings table if absent, partitioned by date."""
+    """Create the readings table if absent, partitioned by date."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({READINGS_DDL}) USING parquet "
         f"PARTITIONED BY (record_date) LOCATION '{location}'"
@@ -85,7 +91,52 @@ def upsert_readings(
     return latest.select(*READING_KEY, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def readings_columns(df: DataFrame, with_batch: bool = True) -> DataFrame:
-    """The readings log's columns in stored order."""
-    cols = [c for c in READING_COLUMNS if with_batch or c != "batch_id"]
-    return df.select(*cols)
+def stored_dates(df: DataFrame) -> list[date]:
+    """The record dates that a partitioned table has files for, newest first,
+    from the names of its folders; no file is opened. Rows without a record time
+    have no date. A table that isn't partitioned by date gives none."""
+    found = {re.search(r"/record_date=(\d{4}-\d\d-\d\d)/", name) for name in df.inputFiles()}
+    return sorted({date.fromisoformat(match[1]) for match in found if match}, reverse=True)
+
+
+def table_at(spark: SparkSession, path: str) -> DataFrame | None:
+    """The readings table stored at `path`, or None if there is none yet."""
+    try:
+        return spark.read.schema(READINGS_DDL).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def merge_writes(writes: DataFrame, path: str) -> DataFrame:
+    """Apply `writes` (a readings log with batch_id) to the table stored at
+    `path`, by the rule of `upsert_readings`, and return the table.
+
+    Only the record dates that occur in `writes` are read and replaced; the
+    files of all other dates stay as they are. Applying the same writes again
+    changes no row. One writer at a time: two that touch one date at once would
+    lose each other's rows.
+    """
+    spark = writes.sparkSession
+    table = table_at(spark, path)
+    writes = upsert_readings(None, with_record_date(writes.select(*READING_COLUMNS)))
+    if table is not None and table.inputFiles():
+        # Staged by date: the dates are then known without reading the writes twice.
+        staged = new_work_path(spark, "staged-writes")
+        _by_date(writes).write.partitionBy("record_date").parquet(staged)
+        writes = spark.read.schema(READINGS_DDL).parquet(staged)
+        dates = stored_dates(writes)
+        # Rows without a record time are few and lie in a folder of their own.
+        touched = F.col("record_date").isin(dates) | F.col("record_date").isNull()
+        writes = upsert_readings(table.where(touched), writes)
+    _by_date(writes).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("record_date").parquet(path)
+    return table_at(spark, path)
+
+
+def _by_date(rows: DataFrame) -> DataFrame:
+    """Rows dealt by date for writing: large dates over several tasks, small
+    ones together, sorted as the table is."""
+    return rows.hint("rebalance", F.col("record_date")).sortWithinPartitions(
+        "record_date", "station_id", F.col("record_time").desc()
+    )
