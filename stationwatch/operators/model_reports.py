@@ -3,6 +3,8 @@ verdicts differ from the current model's."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ from stationwatch.operators.forest import anomaly_score_column
 from stationwatch.operators.scaling import scaled_columns
 from stationwatch.plans.models import AnomalyModel
 
+MODELS_AT_ONCE = 8
+COMPARISON = (
+    "model_version string, is_current boolean, n_rows bigint, n_outliers bigint, "
+    "n_both bigint, n_only_this bigint, n_only_current bigint"
+)
+
 # Scores this close count as equal, so that rounding never decides.
 ROUNDING = 1e-9
 
@@ -39,12 +47,26 @@ def explain_anomalies(df: DataFrame, model: AnomalyModel) -> DataFrame:
     return flagged.select("*", *scores).withColumn("main_feature", main)
 
 
-def compare_models(df: DataFrame, versions: dict[str, AnomalyModel | None], current: str) -> DataFrame:
-    """How many finite readings each model flags, alone and together with the
-    `current` one. A version given as None has no usable model and flags nothing.
+def compare_models(df: DataFrame, versions: list[str], current: str, load: Callable[[str], AnomalyModel | None]) -> DataFrame:
+    """How many finite readings each of `versions` flags, alone and together with
+    the `current` one. `load` gives a version's model; one without a usable model
+    gives None and flags nothing.
 
-    All models score the rows in one pass over them.
+    Models are loaded and sent out a few at a time, however many there are; each
+    group scores the rows in one pass over them.
     """
+    own, others, found = load(current), [v for v in versions if v != current], []
+    for start in range(0, len(others) or 1, MODELS_AT_ONCE):
+        group = {v: load(v) for v in others[start : start + MODELS_AT_ONCE]}
+        rows = _compared(df, {current: own} | group, current).collect()
+        found += rows if not found else [r for r in rows if r.model_version != current]
+        for model in filter(None, group.values()):
+            model.broadcast_forest(df.sparkSession).unpersist()
+    return df.sparkSession.createDataFrame(sorted(found), COMPARISON)
+
+
+def _compared(df: DataFrame, versions: dict[str, AnomalyModel | None], current: str) -> DataFrame:
+    """One row per version, in a few sums over the rows."""
     features = sorted({f for model in versions.values() if model for f in model.features})
     rows = spread(df.where(all_finite()).select(*features)) if features else df.where(all_finite())
     spark, flags = df.sparkSession, []

@@ -5,7 +5,10 @@ A model store is a folder of append-only Parquet tables:
 - `model_runs`: one record per training run (params, counts, training range,
   rows per tree and score threshold);
 - `model_promotions`: which run became current, in `promo_seq` order;
-- `scaler_params` and `forest_nodes`: the fitted model of each run;
+- `scaler_params` and `forest_nodes`: the fitted model of each run, each
+  forest in a folder of its own;
+- `model_versions`: the runs whose scaler and forest are both stored, so that
+  nobody has to look for them among the forests;
 - `run_artifacts`: what a run records besides the model itself (feature
   signature, input example, PCA axes, summary text), as JSON text.
 
@@ -18,12 +21,15 @@ current version whose files are missing.
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import cached_property
 
 import pandas as pd
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,6 +63,13 @@ PROMOTION_SCHEMA = T.StructType(
     ]
 )
 
+FOREST_SCHEMA = (
+    "tree_id int, node_id int, depth int, feature string, threshold double, "
+    "left_child int, right_child int, node_size bigint, run_id string"
+)
+
+VERSION_SCHEMA = "run_id string"
+
 # Hyper-parameters of the first model, used when a run logged none.
 DEFAULT_PARAMS = {
     "n_estimators": "1000",
@@ -76,20 +89,23 @@ class ModelStore:
         self.root = root.rstrip("/") if root else None
         self.base = base.rstrip("/") if base else None
 
-    def _read(self, path: str) -> DataFrame | None:
+    def _read(self, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            return reader.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def table(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         parts = []
         if self.base:
             found = self._read(f"{self.base}/{name}.parquet")
             if found is not None:
                 parts.append(found)
         if self.root:
-            found = self._read(f"{self.root}/{name}")
+            found = self._read(f"{self.root}/{name}", schema)
             if found is not None:
                 parts.append(found)
         if not parts:
@@ -101,10 +117,10 @@ class ModelStore:
             out = out.unionByName(p, allowMissingColumns=True)
         return out
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame, *partition_by: str) -> None:
         if not self.root:
             raise ValueError("this model store is read-only: it has no root folder")
-        df.write.mode("append").parquet(f"{self.root}/{name}")
+        df.write.mode("append").partitionBy(*partition_by).parquet(f"{self.root}/{name}")
 
     def runs(self) -> DataFrame:
         return self.table("model_runs", RUN_SCHEMA)
@@ -116,43 +132,49 @@ class ModelStore:
         return self.table("scaler_params")
 
     def forest_nodes(self) -> DataFrame:
-        return self.table("forest_nodes")
+        return self.table("forest_nodes", FOREST_SCHEMA)
+
+    def forest(self, version: str) -> DataFrame:
+        """The nodes of one version's trees; no other version's files are read."""
+        own = self._read(f"{self.root}/forest_nodes", FOREST_SCHEMA) if version in self._own_versions() else None
+        return (self.forest_nodes() if own is None else own).where(F.col("run_id") == version)
 
+    def _own_versions(self) -> set[str]:
+        own = self._read(f"{self.root}/model_versions", VERSION_SCHEMA) if self.root else None
+        return set() if own is None else {r[0] for r in own.collect()}
 
-def runs_with_model(store: ModelStore) -> DataFrame:
-    """run_id of every run that has rows in both scaler_params and forest_nodes."""
-    scaler = store.scaler_params().select("run_id").distinct()
-    forest = store.forest_nodes().select("run_id").distinct()
-    return scaler.join(forest, "run_id", "left_semi")
+    @cached_property
+    def _base_versions(self) -> set[str]:
+        """The base tables never change, so their forests are looked through once."""
+        tables = [self._read(f"{self.base}/{name}.parquet") for name in ("scaler_params", "forest_nodes")] if self.base else [None]
+        if any(table is None for table in tables):
+            return set()
+        scaler, forest = (table.select("run_id").distinct() for table in tables)
+        return {r[0] for r in scaler.join(forest, "run_id", "left_semi").collect()}
+
+    def complete_versions(self) -> set[str]:
+        """The runs that have both a scaler and a forest."""
+        return self._base_versions | self._own_versions()
 
 
 def promotion_history(store: ModelStore) -> DataFrame:
     """One row per promotion: the time range it was current, whether its run
     has a stored model, and the run that actually served (the earliest-started
     run with a model when the promoted one has none)."""
-    runs = store.runs()
-    with_model = runs_with_model(store).withColumn("has_model", F.lit(True))
-    fallback = (
-        runs.join(with_model, "run_id")
-        .agg(F.min_by("run_id", F.struct("start_time", "run_id")))
-        .first()[0]
-    )
-    promos = store.promotions()
+    catalog = Catalog(store)
+    with_model = store.spark.createDataFrame([(v, True) for v in sorted(catalog.with_model)], "run_id string, has_model boolean")
     nxt = Window.orderBy("promo_seq")
-    # The promotion log is a fixed-size table, so one ordered window is cheap.
+    # The promotion log has a row per promotion, so one ordered window is cheap.
     return (
-        promos.withColumn("effective_to", F.lead("promoted_at").over(nxt))
+        store.promotions().withColumn("effective_to", F.lead("promoted_at").over(nxt))
         .join(with_model, "run_id", "left")
-        .withColumn("fallback_run_id", F.lit(fallback).cast("string"))
         .select(
             "promo_seq",
             "run_id",
             F.col("promoted_at").alias("effective_from"),
             "effective_to",
             F.coalesce("has_model", F.lit(False)).alias("has_model"),
-            F.when(F.col("has_model"), F.col("run_id"))
-            .otherwise(F.col("fallback_run_id"))
-            .alias("serving_run_id"),
+            F.when(F.col("has_model"), F.col("run_id")).otherwise(F.lit(catalog.fallback())).alias("serving_run_id"),
         )
     )
 
@@ -167,26 +189,29 @@ class Resolution:
         return self.requested_run_id != self.run_id
 
 
-@dataclass
 class Catalog:
-    """The store's model metadata, fetched once: run records, promotions,
-    scaler rows and the runs that have a stored forest. All are small:
-    one row per run, promotion or (run, feature)."""
-
-    runs: pd.DataFrame
-    promotions: pd.DataFrame
-    scaler: pd.DataFrame
-    with_model: set[str]
-
-    @classmethod
-    def read(cls, store: ModelStore) -> "Catalog":
-        runs = store.runs().toArrow().to_pandas()
-        promotions = store.promotions().toArrow().to_pandas()
-        scaler = store.scaler_params().toArrow().to_pandas()
-        forest_runs = {
-            r[0] for r in store.forest_nodes().select("run_id").distinct().collect()
-        }
-        return cls(runs, promotions, scaler, set(scaler["run_id"]) & forest_runs)
+    """The store's model metadata, each table fetched when first needed: run
+    records, promotions, scaler rows and the complete versions. All are small:
+    one row per run, promotion or (run, feature). Forests are never read."""
+
+    def __init__(self, store: ModelStore):
+        self.store = store
+
+    @cached_property
+    def runs(self) -> pd.DataFrame:
+        return self.store.runs().toArrow().to_pandas()
+
+    @cached_property
+    def promotions(self) -> pd.DataFrame:
+        return self.store.promotions().toArrow().to_pandas()
+
+    @cached_property
+    def scaler(self) -> pd.DataFrame:
+        return self.store.scaler_params().toArrow().to_pandas()
+
+    @cached_property
+    def with_model(self) -> set[str]:
+        return self.store.complete_versions()
 
     def run(self, run_id: str) -> dict | None:
         found = self.runs[self.runs["run_id"] == run_id]
@@ -200,19 +225,21 @@ class Catalog:
         return cands.sort_values(["start_time", "run_id"]).iloc[0]["run_id"]
 
     def resolve(self) -> Resolution:
+        requested = None
+        if not self.promotions.empty:
+            requested = self.promotions.sort_values("promo_seq").iloc[-1]["run_id"]
+            if requested in self.with_model:
+                return Resolution(requested, requested)
         fallback = self.fallback()
         if fallback is None:
             raise LookupError("no run in the model store has a stored model")
-        if self.promotions.empty:
-            return Resolution(None, fallback)
-        requested = self.promotions.sort_values("promo_seq").iloc[-1]["run_id"]
-        return Resolution(requested, requested if requested in self.with_model else fallback)
+        return Resolution(requested, fallback)
 
 
 def resolve_current(store: ModelStore) -> Resolution:
     """The run named by the highest promo_seq, or the earliest-started run with
     a stored model when that run has none (or nothing was promoted)."""
-    return Catalog.read(store).resolve()
+    return Catalog(store).resolve()
 
 
 @dataclass
@@ -257,10 +284,11 @@ def _py(value):
 
 
 def load_model(
-    store: ModelStore, version: str | None = None, features: Sequence[str] = FEATURES
+    store: ModelStore, version: str | None = None, features: Sequence[str] = FEATURES, catalog: Catalog | None = None
 ) -> AnomalyModel:
-    """Load a named version, or the current one (with its fallback)."""
-    catalog = Catalog.read(store)
+    """Load a named version, or the current one (with its fallback). A `catalog`
+    that was read before saves reading it again."""
+    catalog = catalog or Catalog(store)
     if version is None:
         res = catalog.resolve()
         version, requested = res.run_id, res.requested_run_id
@@ -276,8 +304,7 @@ def load_model(
     # A forest is bounded by its parameters; fetching one row past the limit
     # tells an oversized forest apart without pulling all of it.
     nodes: pd.DataFrame = (
-        store.forest_nodes()
-        .where(F.col("run_id") == version)
+        store.forest(version)
         .drop("run_id")
         .limit(MAX_FOREST_NODES + 1)
         .toArrow()
@@ -351,7 +378,9 @@ def save_model(
             tag, "tree_id", "node_id", "depth", "feature", "threshold",
             "left_child", "right_child", "node_size",
         ),
+        "run_id",
     )
+    store.append("model_versions", spark.createDataFrame([(run_id,)], VERSION_SCHEMA))
     # Everything a run records besides its model, in one append: the feature
     # signature, an input example, the PCA axes and the summary text, as JSON.
     artifacts = [(run_id, "signature", json.dumps([{"name": f, "type": "double"} for f in features]))]
@@ -372,17 +401,43 @@ def save_model(
     return run_id
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create the empty file `path`. False if it exists: of several writers that
+    try at once, exactly one succeeds."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getUri().getScheme() == "file":
+        # Hadoop's local file system looks first and creates then, which isn't one step.
+        local = target.toUri().getPath()
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        try:
+            os.close(os.open(local, os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        files.create(target, False).close()
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in str(error.java_exception):
+            raise
+        return False
+    return True
+
+
 def promote_model(store: ModelStore, run_id: str) -> int:
     """Make a stored version current by appending a promotion; returns its seq.
 
     Refuses a version whose scaler or forest is missing, so promotions always
-    follow the version's files.
+    follow the version's files. A number is claimed before it is used, so two
+    promotions at once get different ones; one that fails leaves a gap.
     """
-    ok = runs_with_model(store).where(F.col("run_id") == run_id).count()
-    if not ok:
+    if not store.root:
+        raise ValueError("this model store is read-only: it has no root folder")
+    if run_id not in store.complete_versions():
         raise LookupError(f"version {run_id} has no stored scaler and forest")
-    last = store.promotions().agg(F.max("promo_seq")).first()[0]
-    seq = int(last or 0) + 1
+    seq = int(store.promotions().agg(F.max("promo_seq")).first()[0] or 0) + 1
+    while not claim(store.spark, f"{store.root}/promotion_claims/{seq}"):
+        seq += 1
     now = datetime.now(timezone.utc)
     store.append(
         "model_promotions",

@@ -64,10 +64,13 @@ def explain_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """What promoting or rolling back to each stored model would change."""
     store = model_store(spark, folder)
-    catalog = models.Catalog.read(store)
-    usable = {r["run_id"] for r in store.runs().where("sample_size is not null and score_threshold is not null").select("run_id").collect()}
-    versions = {v: models.load_model(store, v) if v in usable else None for v in sorted(catalog.with_model)}
-    return model_reports.compare_models(readings(spark, folder), versions, catalog.resolve().run_id)
+    catalog = models.Catalog(store)
+    runs = catalog.runs
+    usable = set(runs[runs["sample_size"].notna() & runs["score_threshold"].notna()]["run_id"])
+    return model_reports.compare_models(
+        readings(spark, folder), sorted(catalog.with_model), catalog.resolve().run_id,
+        lambda version: models.load_model(store, version, catalog=catalog) if version in usable else None,
+    )
 
 
 def _log_of_stream(spark: SparkSession, folder: str, name: str, start: Callable[..., StreamingQuery]) -> DataFrame:
