@@ -69,12 +69,13 @@ def epoch_seconds(c: Column | str) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that has fewer partitions than the cluster
-    has cores, before CPU-heavy per-row work such as tree walking. Large
-    inputs already have enough partitions and are left as they are."""
+    """Round-robin a batch input that would come in fewer tasks than the cluster
+    has cores, before CPU-heavy per-row work such as tree walking. The number of
+    tasks is judged by the plan's estimated size, so no job runs for it. Large
+    inputs already have enough tasks and are left as they are."""
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    per_task = df._jdf.sparkSession().sessionState().conf().filesMaxPartitionBytes()
+    return df.repartition(cores) if size < cores * per_task else df

@@ -70,32 +70,43 @@ def split_samples(df: DataFrame, baseline: Column, current: Column) -> DataFrame
     return df.withColumn(SIDE_COLUMN, F.when(baseline, True).when(current, False))
 
 
-def pooled_cdf(
-    baseline: DataFrame,
-    current: DataFrame | None,
-    features: Sequence[str] = FEATURES,
-    num_partitions: int | None = None,
-) -> DataFrame:
+def value_counts(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """How often each finite value of each feature occurs: feature, value, n.
+    Counts of separate rows can be added up."""
+    return _long(df, features, F.lit(True)).groupBy("feature", "value").agg(F.sum("nb").alias("n"))
+
+
+def counted_samples(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """Two samples given as value_counts, side by side: feature, value, cb, cc."""
+    none = F.lit(0).cast("bigint")
+    both = baseline.select("feature", "value", F.col("n").alias("cb"), none.alias("cc")).unionByName(
+        current.select("feature", "value", none.alias("cb"), F.col("n").alias("cc"))
+    )
+    return both.groupBy("feature", "value").agg(F.sum("cb").alias("cb"), F.sum("cc").alias("cc"))
+
+
+def sample_counts(baseline: DataFrame, current: DataFrame | None, features: Sequence[str] = FEATURES) -> DataFrame:
+    """How often each value occurs in two samples of rows: feature, value, cb, cc.
+    `current` None means `baseline` is one table marked by split_samples."""
+    if current is None:
+        pooled = _long(baseline, features, F.col(SIDE_COLUMN))
+    else:
+        pooled = _long(baseline, features, F.lit(True)).unionByName(_long(current, features, F.lit(False)))
+    return pooled.groupBy("feature", "value").agg(
+        F.sum("nb").cast("bigint").alias("cb"), F.sum("nc").cast("bigint").alias("cc")
+    )
+
+
+def pooled_cdf(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Per feature and distinct pooled value: F, G and the next pooled value.
 
-    `current` None means `baseline` is one table marked by split_samples.
     Columns: feature, value, next_value, cdf_baseline, cdf_current,
     n_baseline, n_current. The per-value counts are range-partitioned on
     (feature, value) into `num_partitions` slices (the session's shuffle
     partitions by default) and checkpointed; a slice's rows form one ordered
     run of one or more features' values.
     """
-    feats = list(features)
-    spark = baseline.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    if current is None:
-        # One table whose rows carry their sample (see split_samples).
-        pooled = _long(baseline, feats, F.col(SIDE_COLUMN))
-    else:
-        pooled = _long(baseline, feats, F.lit(True)).unionByName(_long(current, feats, F.lit(False)))
-    counts = pooled.groupBy("feature", "value").agg(
-        F.sum("nb").cast("bigint").alias("cb"), F.sum("nc").cast("bigint").alias("cc")
-    )
+    parts = num_partitions or int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (
         counts.repartitionByRange(parts, "feature", "value")
         .withColumn("range_id", F.spark_partition_id())
@@ -161,8 +172,16 @@ def drift_statistics(
 ) -> DataFrame:
     """One row per feature: ks_statistic, ks_p_value, wasserstein_distance,
     n_baseline, n_current. Statistics are null when a sample is empty."""
-    spark = baseline.sparkSession
-    cdf = pooled_cdf(baseline, current, features, num_partitions)
+    return count_statistics(sample_counts(baseline, current, features), features, num_partitions)
+
+
+def count_statistics(
+    counts: DataFrame, features: Sequence[str] = FEATURES, num_partitions: int | None = None
+) -> DataFrame:
+    """drift_statistics of two samples given by the counts of their values
+    (see sample_counts and counted_samples)."""
+    spark = counts.sparkSession
+    cdf = pooled_cdf(counts, num_partitions)
     gap = F.abs(F.col("cdf_baseline") - F.col("cdf_current"))
     stats = cdf.groupBy("feature").agg(
         F.max(gap).alias("d"),
@@ -196,7 +215,10 @@ def drift_report(
 ) -> DataFrame:
     """drift_statistics plus `drifted` (p < alpha; false when a sample is
     empty). The Wasserstein distance is reported but never decides drift."""
-    stats = drift_statistics(baseline, current, features, num_partitions)
+    return with_verdict(drift_statistics(baseline, current, features, num_partitions), alpha)
+
+
+def with_verdict(stats: DataFrame, alpha: float = 0.05) -> DataFrame:
     return stats.withColumn(
         "drifted", F.coalesce(F.col("ks_p_value") < F.lit(alpha), F.lit(False))
     )

@@ -52,10 +52,14 @@ def rows_since(df: DataFrame, cutoff: datetime) -> DataFrame:
     return _from_date(df, cutoff).where(F.col("record_time") > F.lit(cutoff))
 
 
+def rows_between(df: DataFrame, first: datetime, last: datetime) -> DataFrame:
+    """Rows recorded from `first` to `last`, both included."""
+    return _from_date(df, first).where(F.col("record_time").between(F.lit(first), F.lit(last)))
+
+
 def within_range(df: DataFrame, time_range: str, now: datetime) -> DataFrame:
     """Rows with now - range <= record_time <= now, both ends inclusive."""
-    span = parse_time_range(time_range)
-    return _from_date(df, now - span).where(F.col("record_time").between(F.lit(now - span), F.lit(now)))
+    return rows_between(df, now - parse_time_range(time_range), now)
 
 
 def outliers_count(df: DataFrame, time_range: str, now: datetime) -> DataFrame:

@@ -327,7 +327,8 @@ def train_initial_model(spark: SparkSession, folder: str) -> DataFrame:
 def retrain_on_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Test new rows for drift against the serving model's training rows; retrain on drift."""
     store = model_store(spark, folder, writable=True)
-    return training.retrain_on_drift(readings(spark, folder), store, FEATURES, alpha=ALPHA)
+    baselines = new_work_path(spark, "drift-baselines")
+    return training.retrain_on_drift(readings(spark, folder), store, FEATURES, alpha=ALPHA, baselines=baselines)
 
 
 def backfill_labels(spark: SparkSession, folder: str) -> DataFrame:
