@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwatch.config import LEGACY_VERSION_COLUMN
+from stationwatch.sources.csv_records import block_starts, csv_lines, csv_records
 from stationwatch.sources.tables import create_readings_table, merge_writes
 
 # ISO 8601 with microseconds and UTC offset, e.g. 2025-03-01T01:24:28.475000Z.
@@ -62,19 +63,23 @@ def read_snapshot_csv(
 ) -> DataFrame:
     """Read a headed snapshot back with explicit types, matching columns by
     header name. The model version column may be headed `model_version` or
-    `mlflow_id`; a timestamp that does not parse becomes null."""
+    `mlflow_id`; a timestamp that does not parse becomes null. A large file is
+    read by many tasks, also if its fields hold line breaks; all files of a
+    snapshot have the same header."""
     wanted = dict(types or READING_TYPES)
-    raw = (
-        spark.read.options(**_CSV_OPTIONS)
-        # Null is written as an unquoted empty field and empty text as "".
-        # A null marker that never occurs in text makes the reader keep the
-        # two apart instead of reading both as null.
-        .option("nullValue", "\u0000")
-        .option("inferSchema", "false")
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    # Null is written as an unquoted empty field and empty text as "".
+    # A null marker that never occurs in text makes the reader keep the
+    # two apart instead of reading both as null.
+    options = {**_CSV_OPTIONS, "nullValue": "\u0000", "inferSchema": "false", "mode": "PERMISSIVE"}
+    lines = csv_lines(spark, path)
+    inside = block_starts(lines)
+    if inside is None:
+        raw = spark.read.options(**options, lineSep="\n").csv(path)
+    else:
+        header = spark.read.options(**options, multiLine="true").csv(path).columns
+        names = ", ".join("`" + name.replace("`", "``") + "` string" for name in header)
+        fields = F.from_csv("record", names, options)
+        raw = csv_records(lines, inside).select(fields.alias("fields")).select("fields.*")
     present = set(raw.columns)
     cols = []
     for name, kind in wanted.items():

@@ -1,4 +1,5 @@
 from station_times import utc
+from stationwatch.sources.csv_records import csv_lines
 from stationwatch.sources.snapshots import bulk_load_csv, export_snapshot_csv, read_snapshot_csv
 
 DDL = "station_id string, record_time timestamp, humidity double, noise_level double, temperature double, is_outlier boolean, model_version string, batch_id bigint"
@@ -40,3 +41,22 @@ def test_a_repeated_bulk_load_adds_nothing(spark, tmp_path):
     for _ in range(2):
         loaded = bulk_load_csv(spark, path, "readings_loaded_twice", str(tmp_path / "table"))
         assert loaded.count() == 2
+
+
+def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    # Invented texts; some are longer than a block, so that records reach across several.
+    texts = [["plain", 'a "quoted"\nline', "x\n\n\ny", "\r\n", '"\n"', "", "end,\n" * 300, None][i % 8] for i in range(400)]
+    df = spark.createDataFrame([(text, None, float(i), 2.0, 3.0, None, "v", i) for i, text in enumerate(texts)], DDL)
+    path = str(tmp_path / "one")
+    export_snapshot_csv(df.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1000")
+    try:
+        read = read_snapshot_csv(spark, path)
+        assert {r.batch_id: r.station_id for r in read.collect()} == dict(enumerate(texts))
+        assert read.count() == len(texts)
+        assert csv_lines(spark, path).select("file", "start").distinct().count() > 50
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
