@@ -23,6 +23,7 @@ from stationwatch.llm.tables import stored
 MAX_SOURCES = 100_000
 BLOCK_WORDS = 4096
 MOST_REPEATS = 3
+MOST_DRAWN_FROM = 10**9  # numpy's hypergeometric distribution takes fewer
 # Stretches of the permuted order within a source, so that a source with a
 # third of all rows is spread over many tasks.
 STRETCH_BITS = 10
@@ -44,6 +45,16 @@ def source_targets(sizes: list[int], weights: list[float], most: float = MOST_RE
     return targets
 
 
+def drawn(own: int, others: int, draws: int, rng: np.random.Generator) -> int:
+    """How many of `draws` blocks, taken without replacement, are a source's own."""
+    if own + others < MOST_DRAWN_FROM:
+        return int(rng.hypergeometric(own, others, draws))
+    # Of so many blocks the number is normally distributed but for less than one block.
+    share, every = own / (own + others), own + others
+    spread = math.sqrt(draws * share * (1 - share) * (every - draws) / (every - 1))
+    return min(max(round(draws * share + spread * rng.standard_normal()), draws - others, 0), own, draws)
+
+
 def split_blocks(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
     """Blocks of each source (rows) for each shard (columns). Every node of the
     tree draws the left half's blocks from what it has, without replacement."""
@@ -54,11 +65,19 @@ def split_blocks(blocks: np.ndarray, shards: int, rng: np.random.Generator) -> n
     draws, left = total * left_shards // shards, np.zeros_like(blocks)
     for i, own in enumerate(blocks):
         total -= int(own)
-        left[i] = rng.hypergeometric(own, total, draws) if draws and own else 0
+        left[i] = drawn(int(own), total, draws, rng) if draws and own else 0
         draws -= int(left[i])
     return np.hstack([split_blocks(left, left_shards, rng), split_blocks(blocks - left, shards - left_shards, rng)])
 
 
+def coprime(n: int, rng: np.random.Generator) -> int:
+    """A random factor that permutes 0 to n - 1. Its products with them stay within 64 bits."""
+    while True:
+        factor = int(rng.integers(1, min(n, 2**63 // n - 1) + 1))
+        if math.gcd(factor, n) == 1:
+            return factor
+
+
 def mixing_plan(totals: list, shards: int, seed: int) -> list[tuple]:
     """One row per source, in code point order, null last: its target, whole
     repeats, remaining words, the permutation of its blocks and the shards' cuts."""
@@ -70,7 +89,7 @@ def mixing_plan(totals: list, shards: int, seed: int) -> list[tuple]:
     cuts = split_blocks(blocks, shards, rng).cumsum(axis=1)
     plan = []
     for row, target, n_words, n_blocks, cut in zip(totals, targets, words, blocks.tolist(), cuts.tolist(), strict=True):
-        factor = next((a for a in iter(lambda n=n_blocks: int(rng.integers(1, n + 1)), None) if math.gcd(a, n_blocks) == 1), 1) if n_blocks else 1
+        factor = coprime(n_blocks, rng) if n_blocks else 1
         whole, rest = divmod(n_words, row.source_size) if row.source_size else (0, 0)
         plan.append((row.source, row.source_size, target, whole, rest, max(n_blocks, 1), factor, cut))
     return plan
