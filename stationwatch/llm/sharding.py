@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import bisect
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -42,8 +43,9 @@ def rebalanced(slot_map: list[int], sizes: dict[int, int], shards: int) -> list[
     Slots move one at a time from the fullest shard to the emptiest, each time
     the slot nearest to half of their difference, until no move helps. A new
     shard starts empty, so growing moves slots only into it until it is full.
+    The slots of shards that no longer exist are dealt out first.
     """
-    edited = list(slot_map)
+    edited = [shard if shard < shards else slot % shards for slot, shard in enumerate(slot_map)]
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
     for slot, shard in enumerate(edited):
         bisect.insort(held[shard], (sizes.get(slot, 0), slot))
@@ -79,21 +81,42 @@ def load_map(spark: SparkSession, path: str, version: int | None = None) -> Data
     return versions.where(F.col("version") == version).select("virtual_slot", "shard")
 
 
-def shard_records(docs: DataFrame, shards: int = 8, slots: int = SLOTS) -> DataFrame:
+def newest_map(spark: SparkSession, path: str) -> tuple[int, list[int]]:
+    """The newest version's number and map; 0 and no slots if there is none yet."""
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, []
+    version = versions.agg(F.max("version")).first()[0]
+    return version, [r.shard for r in load_map(spark, path, version).orderBy("virtual_slot").collect()]
+
+
+def shard_records(docs: DataFrame, shards: int = 8, slots: int = SLOTS, maps: str | None = None) -> DataFrame:
     """Deal every row of `docs` (doc_id, text) into `shards` shards of near
     equal bytes.
 
+    `maps` is the folder of the map's versions. The newest one is edited, so that
+    records stay where they are as far as balance allows, and the edit is stored
+    as the next version; its number of slots holds. Without a folder the map is new.
+
     A null text has no bytes and a null id hashes like any other value. Returns
     doc_id, size, text_crc32, virtual_slot, shard and slot, the row's place
     within its shard, gapless from 0.
     """
     spark = docs.sparkSession
-    rows = stored(slot_rows(docs, slots), "slot-rows")
-    first = [slot % shards for slot in range(slots)]
-    path = new_work_path(spark, "slot-map")
-    save_map(spark, path, 1, first)
-    save_map(spark, path, 2, rebalanced(first, slot_sizes(rows), shards))
-    slot_map = load_map(spark, path)
+    path = maps or new_work_path(spark, "slot-map")
+    version, old = newest_map(spark, path) if maps else (0, [])
+    if not version:
+        version, old = 1, [slot % shards for slot in range(slots)]
+        save_map(spark, path, version, old)
+    rows = stored(slot_rows(docs, len(old)), "slot-rows")
+    edited = rebalanced(old, slot_sizes(rows), shards)
+    if edited != old:
+        version += 1
+        save_map(spark, path, version, edited)
+    slot_map = load_map(spark, path, version)
 
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = (

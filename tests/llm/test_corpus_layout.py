@@ -1,6 +1,7 @@
 """Mixing, sharding and training order: laws and exact round trips."""
 
 import glob
+import math
 import os
 from collections import Counter
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stationwatch.llm.mixing import mix_sources, mixed_documents, source_targets, split_blocks
+from stationwatch.llm.mixing import coprime, mix_sources, mixed_documents, source_targets, split_blocks
 from stationwatch.llm.sharding import load_map, rebalanced, save_map, shard_records
 from stationwatch.llm.training_order import END, VOCABULARY, Encoder, permuted, write_training_order
 
@@ -83,6 +84,25 @@ def test_a_new_shard_only_receives(spark, tmp_path):
     assert [r.shard for r in load_map(spark, path, 1).orderBy("virtual_slot").collect()] == eight
 
 
+def test_a_stored_map_is_edited_and_not_replaced(docs, spark, tmp_path):
+    path = str(tmp_path / "maps")
+    eight = {r.virtual_slot: r.shard for r in shard_records(docs, maps=path).collect()}
+    assert {r.virtual_slot: r.shard for r in shard_records(docs, maps=path).collect()} == eight
+    nine = {r.virtual_slot: r.shard for r in shard_records(docs, shards=9, maps=path).collect()}
+    assert {nine[slot] for slot in nine if nine[slot] != eight[slot]} <= {8}
+    assert {r.shard for r in shard_records(docs, shards=5, maps=path).collect()} <= set(range(5))
+
+
+def test_mixing_plans_hold_for_very_large_sources():
+    rng = np.random.default_rng(1)
+    for n in (1, 2, 10**6, 4 * 10**9, 10**13):
+        factor = coprime(n, rng)
+        assert math.gcd(factor, n) == 1 and (n - 1) * factor < 2**63
+    blocks = np.array([10**12, 7, 10**10])
+    quotas = split_blocks(blocks, 8, rng)
+    assert (quotas.sum(axis=1) == blocks).all() and (quotas >= 0).all() and np.ptp(quotas.sum(axis=0)) <= 3
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 5, 64, 1000, 4097])
 def test_permutation_uses_every_slot_once(n):
     slots = permuted(np.arange(n), n, key=9)
