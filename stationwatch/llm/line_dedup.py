@@ -17,6 +17,7 @@ from stationwatch.llm.tables import stored, text_or_empty
 # A passage has so many bytes (some 40 words), or so many words if they are very short.
 LEAST_BYTES = 200
 LEAST_WORDS = 50
+LONG_LINE = 16_384
 KEY = ["doc_id", "text_hash"]
 
 
@@ -34,10 +35,19 @@ def shortest_passages(text: Column) -> Column:
     )
 
 
+def with_short_lines(text: Column) -> Column:
+    """The text with a digest in place of each very long line, as a line is
+    copied for every chunk that reaches it. The digest is long enough for a passage."""
+    shortened = F.transform(F.split(text, "\n"), lambda line: F.when(
+        F.length(line) > LONG_LINE, F.repeat(F.sha2(line.cast("binary"), 256), -(-LEAST_BYTES // 64))
+    ).otherwise(line))
+    return F.when(F.length(text) > LONG_LINE, F.array_join(shortened, "\n")).otherwise(text)
+
+
 def line_chunks(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash, the chunk's first and last line, `at` and `last`, and its digest."""
     # One character a byte, so that lengths are in bytes.
-    text = F.decode(text_or_empty().cast("binary"), "ISO-8859-1")
+    text = with_short_lines(F.decode(text_or_empty().cast("binary"), "ISO-8859-1"))
     breaks = lambda chunk: F.regexp_count(chunk, F.lit("\n"))
     on = F.transform(shortest_passages(text), lambda chunk, i: F.struct(i.alias("at"), (i + breaks(chunk)).alias("last"), chunk.alias("chunk")))
     back = F.transform(shortest_passages(F.reverse(text)), lambda chunk, i: F.struct(

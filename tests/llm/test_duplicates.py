@@ -151,6 +151,18 @@ def test_passages_of_few_or_short_lines_go_whole(spark, n_lines):
     assert {r.doc_id: (r.text, r.removed_chunks) for r in found} == expected
 
 
+def test_long_lines_after_many_short_ones(spark):
+    long = "word " * 1_600_000
+    texts = [(1, "\n" * 199 + long), (2, "own\n" + long + "\nend"), (3, long[:-2] + "\nend")]
+    df = spark.createDataFrame([(i, "", "") for i, _ in texts], "doc_id long, before string, after string")
+    # Built by Spark, as rows of this size don't fit into a task's description.
+    word = F.repeat(F.lit("word "), 1_600_000)
+    text = F.when(F.col("doc_id") == 1, F.concat(F.repeat(F.lit("\n"), 199), word)).when(F.col("doc_id") == 2, F.concat(F.lit("own\n"), word, F.lit("\nend")))
+    text = text.otherwise(F.concat(F.expr("left(repeat('word ', 1600000), 7999998)"), F.lit("\nend")))
+    found = {r.doc_id: r.text for r in remove_repeated_lines(df.select("doc_id", text.alias("text"))).collect()}
+    assert found == {1: texts[0][1], 2: "own\nend", 3: texts[2][1]}
+
+
 def test_every_line_stays_somewhere(spark):
     # Few different lines, so that repeats overlap and follow each other in one text.
     rng = random.Random(3)
