@@ -10,18 +10,21 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationwatch.llm.tables import schema_of
+from stationwatch.llm.tables import schema_of, stored
 from stationwatch.session import ship_package
 
-COUNTS = "n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>"
+HIT = ["first", "last", "start", "end"]
+HITS = "n_words long, items array<string>, hits array<struct<first: long, last: long, start: long, end: long>>"
 WINDOW = 13
-MAX_BENCHMARK_BYTES = 64 << 20
+# An automaton takes some 150 times its text in every Python worker.
+PART_BYTES = 2 << 20
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 # Bytes outside words become spaces and A-Z become a-z.
 FOLD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
@@ -36,9 +39,9 @@ class Windows:
 
     _built: dict[str, Windows] = {}
 
-    def __init__(self, items: list[tuple[str, str]]):
+    def __init__(self, items: list[tuple[str | None, str]]):
         self.ids: dict[bytes, int] = {}
-        found: dict[tuple[int, ...], set[str]] = {}
+        found: dict[tuple[int, ...], set[str | None]] = {}
         for item, text in items:
             words = [self.ids.setdefault(w, len(self.ids) + 1) for w in words_of(text) if w]
             for i in range(max(len(words) - WINDOW, 0) + 1 if words else 0):
@@ -51,18 +54,18 @@ class Windows:
         self.any = bool(found)
 
     @classmethod
-    def shared(cls, key: str, items: list[tuple[str, str]]) -> Windows:
+    def shared(cls, key: str, items: list[tuple[str | None, str]]) -> Windows:
         if key not in cls._built:
             cls._built = {key: cls(items)}
         return cls._built[key]
 
-    def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str]]:
+    def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], set[str | None]]:
         """The number of words, the runs of words hit (end exclusive) and the
         items found."""
         get = self.ids.get
         words = [get(w, 0) for w in words_of(text) if w]
         runs: list[tuple[int, int]] = []
-        items: set[str] = set()
+        items: set[str | None] = set()
         if self.any and words:
             for end, (length, names) in self.automaton.iter(tuple(words)):
                 start = end + 1 - length
@@ -73,47 +76,90 @@ class Windows:
         return len(words), runs, items
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """What every row of `docs` (doc_id, text) shares with `benchmark` (item_id,
-    text). A-Z count as a-z; an item of fewer than 13 words is one window; null
-    and wordless texts neither hit nor are hit.
+def joined_hits(hits: list[dict]) -> list[dict]:
+    """Stretches of words in order, those that overlap or touch made one."""
+    joined: list[dict] = []
+    for hit in sorted(hits, key=lambda h: h["first"]):
+        if joined and hit["first"] <= joined[-1]["last"]:
+            for name in ("last", "end"):
+                joined[-1][name] = max(joined[-1][name], hit[name])
+        else:
+            joined.append(dict(hit))
+    return joined
 
-    Returns doc_id, n_words, n_hit (words inside a window), items (sorted ids),
-    spans (start and end in code points of the original text) and contaminated:
-    a twentieth of the words or more are hit.
 
-    The automaton is sent to every executor, so the benchmark's size is checked
-    first; split a larger one and join the results.
-    """
-    spark = docs.sparkSession
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; the automaton takes {MAX_BENCHMARK_BYTES}")
-    ship_package(spark)
-    items = [(str(r[0]), r[1]) for r in benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct().collect()]
-    key = hashlib.sha256(repr(sorted(items)).encode("utf-8", "surrogatepass")).hexdigest()
-    sent = spark.sparkContext.broadcast(items)
+def scan_texts(rows: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The columns of `rows` but its text, and what each text shares with a
+    benchmark that fits into one automaton."""
+    items = [(r[0] if r[0] is None else str(r[0]), r[1]) for r in benchmark.where("text is not null").select("item_id", "text").distinct().collect()]
+    key = hashlib.sha256(repr(sorted(items, key=repr)).encode("utf-8", "surrogatepass")).hexdigest()
+    sent = rows.sparkSession.sparkContext.broadcast(items)
+    kept = [name for name in rows.columns if name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows.shared(key, sent.value)
         for b in batches:
-            n_words, n_hit, found, spans = [], [], [], []
+            n_words, found, hits = [], [], []
             for value in b["text"]:
                 text = value.as_py()
                 n, runs, names = windows.scan(text)
                 at = [m.span() for m in WORD.finditer(text)] if runs else []
                 n_words.append(n)
-                n_hit.append(sum(end - start for start, end in runs))
-                found.append(sorted(names))
-                spans.append([{"start": at[start][0], "end": at[end - 1][1]} for start, end in runs])
+                found.append(sorted(names - {None}) + [None] * (None in names))
+                hits.append([dict(zip(HIT, (first, last, at[first][0], at[last - 1][1]), strict=True)) for first, last in runs])
             yield pa.RecordBatch.from_arrays([
-                b["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(found, pa.list_(pa.string())),
-                pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-            ], ["doc_id", "n_words", "n_hit", "items", "spans"])
+                *(b[name] for name in kept), pa.array(n_words, pa.int64()), pa.array(found, pa.list_(pa.string())),
+                pa.array(hits, pa.list_(pa.struct([(name, pa.int64()) for name in HIT]))),
+            ], [*kept, "n_words", "items", "hits"])
+
+    return rows.mapInArrow(run, schema_of(rows, kept, HITS))
+
+
+def scan_in_parts(rows: DataFrame, benchmark: DataFrame, parts: int) -> DataFrame:
+    """`scan_texts` for a benchmark of any size: each part has an automaton of its
+    own, one after the other, and what they hit is put together per text."""
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    found = [stored(scan_texts(rows, benchmark.where(part == i)), "benchmark-hits") for i in range(parts)]
+    hits = reduce(DataFrame.union, (one.where(F.size("hits") > 0) for one in found))
+    # Repeated rows have the same hits, so one of them stands for all.
+    together = hits.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("_items"), F.flatten(F.collect_set("hits")).alias("_hits")
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            joined = pa.array([joined_hits(hits) for hits in b["_hits"].to_pylist()], b["_hits"].type)
+            yield pa.RecordBatch.from_arrays([b["_id"], b["_hash"], b["_items"], joined], b.schema.names)
+
+    together = together.mapInArrow(run, together.schema)
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("text_hash").eqNullSafe(F.col("_hash"))
+    nulls_last = F.concat(F.filter("_items", lambda x: x.isNotNull()), F.filter("_items", lambda x: x.isNull()))
+    return found[0].join(together, same, "left").select(
+        "doc_id", "n_words", F.coalesce(nulls_last, "items").alias("items"), F.coalesce("_hits", "hits").alias("hits")
+    )
+
+
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """What every row of `docs` (doc_id, text) shares with `benchmark` (item_id,
+    text). A-Z count as a-z; an item of fewer than 13 words is one window; null
+    and wordless texts neither hit nor are hit.
+
+    Returns doc_id, n_words, n_hit (words inside a window), items (sorted ids; a
+    null id comes last), spans (start and end in code points of the original
+    text) and contaminated: a twentieth of the words or more are hit.
 
-    rows = docs.select("doc_id", "text")
-    found = rows.mapInArrow(run, schema_of(rows, ["doc_id"], COUNTS))
-    return found.withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
+    An automaton is sent to every executor and takes at most `part_bytes` of
+    text; a larger benchmark is searched for in parts.
+    """
+    ship_package(docs.sparkSession)
+    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows, parts = docs.select("doc_id", "text"), -(-size // part_bytes)
+    found = scan_in_parts(rows, benchmark, parts) if parts > 1 else scan_texts(rows, benchmark)
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit["last"] - hit["first"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), "items", F.transform("hits", lambda hit: F.struct(hit["start"], hit["end"])).alias("spans")
+    ).withColumn("contaminated", (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words")))
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

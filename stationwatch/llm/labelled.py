@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000  # some 16 MB
+BROADCAST_ROWS = 1_000_000  # rows of a few numbers or letters: some 60 MB at most
 
 
 def known_labels(labels: DataFrame) -> DataFrame:

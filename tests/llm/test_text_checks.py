@@ -86,6 +86,30 @@ def test_benchmark_windows(spark):
     assert find_benchmark(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_a_benchmark_in_parts_hits_the_same_words(spark):
+    rng = random.Random(5)
+    word = lambda: rng.choice("abc")
+    # Invented items and texts of so few words that windows of several items overlap.
+    bench = [(str(i), " ".join(word() for _ in range(rng.randrange(1, 16)))) for i in range(25)] + [(None, "z z"), ("9", None), ("8", "!")]
+    rows = [(i, " ".join(word() for _ in range(rng.randrange(40)))) for i in range(60)] + [(1, "Z, z b"), (1, "Z, z b"), (None, "z z"), (70, None)]
+    docs, items = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(bench, "item_id string, text string")
+    whole, parts = (find_benchmark(docs, items, part_bytes=n).collect() for n in (1 << 20, 60))
+    assert sorted(map(str, whole)) == sorted(map(str, parts))
+
+    expected = []
+    for doc_id, text in rows:
+        words, hit, names = re.findall("[a-z]+", (text or "").lower()), set(), set()
+        for item, own in bench:
+            own = re.findall("[a-z]+", own or "")
+            for window in {tuple(own[i : i + 13]) for i in range(max(len(own) - 12, 1))} - {()}:
+                for at in range(len(words) - len(window) + 1):
+                    if tuple(words[at : at + len(window)]) == window:
+                        hit.update(range(at, at + len(window)))
+                        names.add(item)
+        expected.append((doc_id, len(words), len(hit), sorted(names - {None}) + [None] * (None in names), len(hit) > 0 and 20 * len(hit) >= len(words)))
+    assert sorted(map(str, expected)) == sorted(str((r.doc_id, r.n_words, r.n_hit, r["items"], r.contaminated)) for r in whole)
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Invented texts. Every other tenth is "toxic" by made-up insults with
