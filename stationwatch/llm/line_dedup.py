@@ -17,7 +17,7 @@ from stationwatch.llm.tables import stored, text_or_empty
 # A passage has so many bytes (some 40 words), or so many words if they are very short.
 LEAST_BYTES = 200
 LEAST_WORDS = 50
-LONG_LINE = 16_384
+LONG_LINE = 65_536
 KEY = ["doc_id", "text_hash"]
 
 
