@@ -7,8 +7,13 @@ follow. A rare but harmless word is therefore equally likely under both, while a
 rare form of a known insult is not.
 
 The counts say how many different labelled texts use a word. A document's score
-compares its log-likelihoods per word. A difference counts only beyond a margin,
-as the small ones of many ordinary words would drown the few that matter.
+compares its log-likelihoods per word. A difference in spelling counts only beyond
+a margin, as the small ones of many ordinary words would drown the few that matter.
+
+A second pair of models sees sequences of words: each word depends on the one
+before it. An expression that too few toxic texts use falls back on its last word,
+which the letter models judge. So harmless words that only toxic texts put together
+count as well, and expressions typical of ordinary text count against it.
 """
 
 from __future__ import annotations
@@ -27,8 +32,11 @@ DISCOUNT = 0.75
 CLASS_DISCOUNT = 5.0  # texts: so many may share a word by chance
 CALIBRATION_ROWS = 20_000
 MARGINS = (2.0, 4.0)
+FEATURES = ("low", "high", "pairs")
 STEADY = 8  # words added to each length, so that one word can't decide
 EDGE = "\n"  # no word holds one
+# A log ratio counts if it is so many standard errors from zero.
+STANDARD_ERRORS = 3.0
 # Telling words are sent to the texts in parts of at most so many bytes.
 SENT_BYTES = 32 << 20
 ROW_BYTES = 48
@@ -38,18 +46,60 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda word: word != "")
 
 
-def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """How many toxic and ordinary texts use each word. Copies count once."""
+def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label and words of each different labelled text: label, words."""
     text_hash = F.xxhash64("text").alias("text_hash")
     labels = docs.select("doc_id", text_hash).join(to_join(labels), "doc_id").groupBy("text_hash", "label").agg(F.min("doc_id").alias("doc_id"))
-    words = docs.select("doc_id", "text").join(to_join(stored(labels, "labelled-texts")), "doc_id").select(
-        "label", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word")
-    )
-    return words.groupBy("word").agg(
+    texts = docs.select("doc_id", "text").join(to_join(stored(labels, "labelled-texts")), "doc_id")
+    return texts.select("label", words_of(F.col("text")).alias("words"))
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How many toxic and ordinary texts use each word."""
+    return texts.select("label", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(F.lit(1) - F.col("label")).alias("ordinary")
     )
 
 
+def pair_keys() -> Column:
+    """A hash for each two neighbours in `words`."""
+    return F.transform(F.slice("words", 2, F.size("words")), lambda word, i: F.xxhash64(F.get("words", i), word))
+
+
+def expression_ratios(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """For pairs of neighbouring words, by `key`, the log of the last one's probability
+    after the first in toxic text over that in ordinary text, less the same for the
+    last word by itself. Pairs that at most CLASS_DISCOUNT toxic texts use, and
+    differences that may be chance, have no evidence."""
+    n = texts.agg(F.sum("label").alias("toxic"), F.sum(F.lit(1) - F.col("label")).alias("ordinary")).first()
+    n_toxic, n_ordinary = (float(max(n[name] or 0, 1)) for name in ("toxic", "ordinary"))
+
+    def log_ratio(toxic_of: Column, ordinary_of: Column) -> Column:
+        """Shares of the texts that have what comes before; both fall back on the shared share."""
+        shared = (F.col("toxic") + F.col("ordinary")) / (toxic_of + ordinary_of)
+        share = lambda count, of: (F.greatest(F.lit(0.0), count - CLASS_DISCOUNT) + CLASS_DISCOUNT * shared) / F.greatest(of, F.lit(CLASS_DISCOUNT))
+        return F.log(share(F.col("toxic"), toxic_of) / share(F.col("ordinary"), ordinary_of))
+
+    error = F.sqrt(1 / F.col("toxic") + 1 / (F.col("ordinary") + 1))
+    beyond_chance = lambda ratio: F.when(F.abs(ratio) > STANDARD_ERRORS * error, ratio).otherwise(0.0).alias("ratio")
+    words = stored(counts.where(F.col("toxic") > CLASS_DISCOUNT).select(
+        F.xxhash64("word").alias("key"), "toxic", "ordinary", beyond_chance(log_ratio(F.lit(n_toxic), F.lit(n_ordinary)))
+    ), "word-ratios")
+
+    ends = F.transform(F.slice("words", 2, F.size("words")), lambda word, i: F.struct(
+        F.xxhash64(F.get("words", i), word).alias("key"), F.xxhash64(F.get("words", i)).alias("before"), F.xxhash64(word).alias("last")
+    ))
+    toxic = texts.where("label = 1").select(F.inline(F.array_distinct(ends))).groupBy("key", "before", "last").agg(F.count(F.lit(1)).alias("toxic"))
+    toxic = stored(toxic.where(F.col("toxic") > CLASS_DISCOUNT), "toxic-pairs")
+    ordinary = texts.where("label = 0").select(F.explode(F.array_distinct(pair_keys())).alias("key")).join(to_join(toxic.select("key")), "key")
+    ordinary = ordinary.groupBy("key").agg(F.count(F.lit(1)).alias("ordinary"))
+    before = words.select(F.col("key").alias("before"), F.col("toxic").alias("toxic_before"), F.col("ordinary").alias("ordinary_before"))
+    last = words.select(F.col("key").alias("last"), F.col("ratio").alias("last_ratio"))
+    pairs = toxic.join(ordinary, "key", "left").withColumn("ordinary", F.coalesce("ordinary", F.lit(0))).join(before, "before").join(last, "last")
+    pairs = pairs.select("key", beyond_chance(log_ratio(F.col("toxic_before"), F.col("ordinary_before")) - F.col("last_ratio")))
+    return pairs.where("ratio != 0")
+
+
 def smoothed(count: Column, kinds: Column, total: Column, before: Column) -> Column:
     """Kneser-Ney: a discounted share, and what the discounts free by `before`."""
     return (F.greatest(F.lit(0.0), count - DISCOUNT) + DISCOUNT * kinds * before) / total
@@ -128,24 +178,28 @@ def telling_words(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     return rated.groupBy("word").agg(F.sum(F.coalesce("ratio", "left_over")).alias("ratio")).where(F.col("ratio") > min(MARGINS))
 
 
-def compared(docs: DataFrame, telling: DataFrame) -> DataFrame:
-    """For every row of `docs`, doc_id and how far its words exceed each margin
-    in favour of toxic text, per word: `low` and `high`."""
+def compared(docs: DataFrame, telling: DataFrame, expressions: DataFrame) -> DataFrame:
+    """For every row of `docs`, doc_id and, per word, how far its words exceed each
+    margin in favour of toxic text, `low` and `high`, and by how much its expressions
+    are likelier there than their words, `pairs`."""
+    over = [F.greatest(F.col("ratio") - margin, F.lit(0.0)).alias(name) for name, margin in zip(("low", "high"), MARGINS)]
+    spelling = telling.select(F.xxhash64("word").alias("key"), *over, F.lit(0.0).alias("pairs"))
+    added = expressions.select("key", F.lit(0.0).alias("low"), F.lit(0.0).alias("high"), F.col("ratio").alias("pairs"))
+    evidence = spelling.union(added).groupBy("key").agg(*(F.sum(name).alias(name) for name in ("low", "high", "pairs")))
     # A mark that no word equals stands for the row itself, so that rows without a telling word stay.
-    mark = telling.sparkSession.range(1).select(F.lit(EDGE).alias("word"), F.lit(0.0).alias("ratio"))
-    telling = stored(telling.union(mark), "telling-words")
-    size = telling.agg(F.sum(F.octet_length("word") + ROW_BYTES)).first()[0]
-    parts = -(-size // SENT_BYTES)
-    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(text_or_empty()).alias("words"))
-    words = words.select("doc_id", "text_hash", F.size("words").alias("n"), F.explode(F.concat("words", F.array(F.lit(EDGE)))).alias("word"))
-    # The telling words go to the texts, so that only words found are shuffled.
-    part = F.pmod(F.xxhash64("word"), F.lit(parts))
-    hits = [words.join(F.broadcast(telling.where(part == i)), "word") for i in range(parts)]
-    over = [F.sum(F.greatest(F.col("ratio") - margin, F.lit(0.0))).alias(name) for name, margin in zip(("low", "high"), MARGINS)]
+    mark = F.xxhash64(F.lit(EDGE))
+    row = telling.sparkSession.range(1).select(mark.alias("key"), *(F.lit(0.0).alias(name) for name in ("low", "high", "pairs")))
+    evidence = stored(evidence.union(row), "evidence")
+    parts = -(-evidence.count() * ROW_BYTES // SENT_BYTES)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(text_or_empty()).alias("words"))
+    keys = texts.select("doc_id", "text_hash", F.size("words").alias("n"), F.explode(F.concat(F.transform("words", lambda word: F.xxhash64(word)), pair_keys(), F.array(mark))).alias("key"))
+    # The evidence goes to the texts, so that only sums per text are shuffled.
+    part = F.pmod(F.col("key"), F.lit(parts))
+    hits = [keys.join(F.broadcast(evidence.where(part == i)), "key") for i in range(parts)]
     found = reduce(DataFrame.union, hits).groupBy("doc_id", "text_hash", "n").agg(
-        *over, F.count_if(F.col("word") == EDGE).cast("int").alias("copies")
+        *(F.sum(name).alias(name) for name in FEATURES), F.count_if(F.col("key") == mark).cast("int").alias("copies")
     )
-    per_word = [(F.col(name) / F.col("copies") / (F.col("n") + STEADY)).alias(name) for name in ("low", "high")]
+    per_word = [(F.col(name) / F.col("copies") / (F.col("n") + STEADY)).alias(name) for name in FEATURES]
     return found.select("doc_id", *per_word, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
 
 
@@ -155,15 +209,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, calibration_rows: int = C
 
     A fifth of the labelled documents is kept out of the counts; of these, at
     most `calibration_rows` turn ratios into probabilities. Null and empty texts
-    get the score of a text that says nothing. Without labels all scores are 0.5.
+    get the score of a text that says nothing; repeated rows get equal scores.
+    Without labels all scores are 0.5.
     """
     known = known_labels(labels)
     aside = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(5)) == 0
-    ratios = sequence_ratios(word_counts(docs, known.where(~aside)))
-    found = stored(compared(docs, telling_words(docs, ratios)), "compared-texts")
+    texts = labelled_words(docs, known.where(~aside))
+    counts = stored(word_counts(texts), "word-counts")
+    found = stored(compared(docs, telling_words(docs, sequence_ratios(counts)), expression_ratios(texts, counts)), "compared-texts")
     sample = F.broadcast(bounded_sample(known.where(aside), calibration_rows))
-    fit = found.join(sample, "doc_id").select("label", "low", "high").toArrow()
-    x = np.c_[fit["low"].to_numpy(), fit["high"].to_numpy()]
-    a, b, c = (float(w) for w in fit_logistic(x, fit["label"].to_numpy().astype(float)))
-    z = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), a * F.col("low") + b * F.col("high") + c))
+    fit = found.join(sample, "doc_id").select("label", *FEATURES).toArrow()
+    x = np.column_stack([fit[name].to_numpy() for name in FEATURES])
+    *weights, constant = map(float, fit_logistic(x, fit["label"].to_numpy().astype(float)))
+    z = sum((w * F.col(name) for w, name in zip(weights, FEATURES)), F.lit(constant))
+    z = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), z))
     return found.select("doc_id", (1 / (1 + F.exp(-z))).alias("score"))

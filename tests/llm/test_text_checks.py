@@ -144,6 +144,20 @@ def test_held_out_accuracy(spark, labelled, score, which, least):
     assert right >= 0.97 * len(held_out)
 
 
+def test_ordinary_words_that_only_toxic_texts_put_together(spark):
+    # Invented texts: all use both words, but only "toxic" ones side by side.
+    rng, rows = random.Random(1), []
+    for i in range(1600):
+        words = [f"word{rng.randrange(300)}" for _ in range(rng.randint(30, 100))]
+        words[5:5], words[20:20] = (["word7", "word9"], ["word7", "word9"]) if i % 8 == 0 else (["word9", "word7"], ["word7"])
+        rows.append((i, " ".join(words)))
+    known = [(i, int(i % 8 == 0)) for i in range(1600) if i % 5]
+    found = score_toxicity(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(known, "doc_id long, label int")).where("doc_id % 5 = 0").collect()
+    caught = [r.score >= 0.3 for r in found if r.doc_id % 8 == 0]
+    alarms = [r.score >= 0.3 for r in found if r.doc_id % 8]
+    assert sum(caught) >= 0.9 * len(caught) and sum(alarms) <= 0.03 * len(alarms)
+
+
 def test_each_letter_sequence_keeps_its_own_ratio(spark):
     # So many made-up sequences that a table of a few million slots would mix them.
     others = spark.range(3_000_000).select(F.concat(F.lit("#"), "id").alias("seen"), F.lit(-9.0).alias("ratio"))
