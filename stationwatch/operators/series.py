@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationwatch.functions.ranking import rank_rows
+from stationwatch.functions.timerange import stretch
 
 SERIES = ("metric", "job", "instance", "topic")
 
@@ -300,3 +301,30 @@ def threshold_status(df: DataFrame, bands: Sequence[tuple[float | None, str]] =
     for bound, colour in ordered:
         band = band.when(v >= F.lit(bound), F.lit(colour)) if bound is not None else band.otherwise(F.lit(colour))
     return df.withColumn("band", band)
+
+
+def restarts(samples: DataFrame, chunk: timedelta = timedelta(hours=1)) -> DataFrame:
+    """When each instance restarted: job, instance, running_until, running_again_at
+    and n_series, the number of its counters that show it.
+
+    A counter (a metric named `..._total` or `..._sum`) falls only when its instance
+    restarts, between two of its samples. Such spans of one instance that overlap are
+    one restart; spans that only touch are two. Repeated samples count once, NaN never.
+    Samples are compared within chunks of time, and only a chunk's first and last go
+    on to a window over the series, so that a long series is spread over many tasks.
+    """
+    counters = samples.where((F.col("metric").endswith("_total") | F.col("metric").endswith("_sum")) & ~F.isnan("value"))
+    each = counters.groupBy(*SERIES, "ts").agg(F.max("value").alias("value")).withColumn("chunk", stretch("ts", chunk))
+    sample = F.struct("ts", "value")
+    inside = each.select(*SERIES, sample.alias("now"), F.lag(sample).over(Window.partitionBy(*SERIES, "chunk").orderBy("ts")).alias("before"))
+    edges = each.groupBy(*SERIES, "chunk").agg(F.min(sample).alias("now"), F.max(sample).alias("last"))
+    across = edges.select(*SERIES, "now", F.lag("last").over(Window.partitionBy(*SERIES).orderBy("chunk")).alias("before"))
+    falls = inside.union(across).where("now.value < before.value").select(*SERIES, F.col("before.ts").alias("start"), F.col("now.ts").alias("end"))
+
+    history = Window.partitionBy("job", "instance").orderBy("start", "end")
+    reached = F.max("end").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    apart = falls.select("*", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int").alias("apart"))
+    numbered = apart.withColumn("restart", F.sum("apart").over(history))
+    return numbered.groupBy("job", "instance", "restart").agg(
+        F.min("start").alias("running_until"), F.max("end").alias("running_again_at"), F.count_distinct(F.struct("metric", "topic")).alias("n_series")
+    ).drop("restart")

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationwatch.config import FEATURES, new_work_path
-from stationwatch.operators import health, model_reports
+from stationwatch.operators import health, model_reports, series
 from stationwatch.plans import models
-from stationwatch.plans.jobs import current_model, messages, model_store, readings
+from stationwatch.plans.jobs import current_model, messages, metric_samples, model_store, readings
 from stationwatch.sources.messages import RECORD_DDL, decode_messages, stamp_record_time
 from stationwatch.streaming import summaries
 from stationwatch.streaming.scoring import read_sink, read_table_stream
@@ -42,6 +42,11 @@ def duplicate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def instance_restarts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each broker or application instance restarted, to explain gaps."""
+    return series.restarts(metric_samples(spark, folder))
+
+
 def station_outages(spark: SparkSession, folder: str) -> DataFrame:
     """When a station sent nothing for more than six hours."""
     return health.silences(decode_messages(messages(spark, folder), keep=("broker_time",)))

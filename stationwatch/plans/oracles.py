@@ -42,6 +42,7 @@ def oracle_statements() -> dict[str, str]:
         "station_outlier_rates": statement("station_outlier_rates"),
         "sentinel_readings": statement("sentinel_readings"),
         "duplicate_payloads": statement("duplicate_payloads"),
+        "instance_restarts": statement("instance_restarts"),
         "filter_outliers": statement("filter_outliers"),
         "within_range": statement("within_range"),
         "outliers_count": statement("outliers_count"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stationwatch.config import LEGACY_VERSION_COLUMN
 from stationwatch.sources.csv_records import block_starts, csv_lines, csv_records
-from stationwatch.sources.tables import create_readings_table, merge_writes
+from stationwatch.sources.tables import create_readings_table, merge_writes, replace_readings
 
 # ISO 8601 with microseconds and UTC offset, e.g. 2025-03-01T01:24:28.475000Z.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -92,6 +92,12 @@ def read_snapshot_csv(
     return raw.select(*cols)
 
 
+def restore_backup(spark: SparkSession, path: str, location: str) -> DataFrame:
+    """Read a headed backup by header name and let its rows stand in the readings
+    table stored at `location`; see `replace_readings`."""
+    return replace_readings(read_snapshot_csv(spark, path), location)
+
+
 def bulk_load_csv(spark: SparkSession, path: str, table: str, location: str) -> DataFrame:
     """Load a headed backup into the keyed readings table: create the table if
     absent, read the backup by header name and apply it as writes, so that the

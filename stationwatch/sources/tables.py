@@ -134,6 +134,32 @@ def merge_writes(writes: DataFrame, path: str) -> DataFrame:
     return table_at(spark, path)
 
 
+def replace_readings(rows: DataFrame, path: str) -> DataFrame:
+    """Put `rows` (a readings log) in place of what the table stored at `path`
+    holds for the same station and record time, whatever the batch ids, and add
+    the keys that it lacks. Of several `rows` for one key, the one with the largest
+    batch_id counts. Returns the table with `restored`, true where a row comes from
+    `rows`.
+
+    As in `merge_writes`, only the dates that occur in `rows` are read and written
+    again, doing it twice changes nothing, and there may be one writer at a time.
+    """
+    spark = rows.sparkSession
+    staged = new_work_path(spark, "staged-backup")
+    _by_date(upsert_readings(None, with_record_date(rows.select(*READING_COLUMNS)))).write.partitionBy("record_date").parquet(staged)
+    rows = spark.read.schema(READINGS_DDL).parquet(staged)
+    table, standing = table_at(spark, path), rows
+    if table is not None:
+        touched = F.col("record_date").isin(stored_dates(rows)) | F.col("record_date").isNull()
+        mark = lambda df, restored: df.withColumn("restored", F.lit(restored))
+        standing = upsert_readings(mark(table.where(touched), False), mark(rows, True), order_col="restored").drop("restored")
+    _by_date(standing).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("record_date").parquet(path)
+    keys = rows.select(*(F.col(name).alias(f"_{name}") for name in READING_KEY), F.lit(True).alias("restored"))
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in READING_KEY]
+    table = table_at(spark, path).join(keys, same, "left")
+    return table.select(*READING_COLUMNS, F.coalesce("restored", F.lit(False)).alias("restored"))
+
+
 def _by_date(rows: DataFrame) -> DataFrame:
     """Rows dealt by date for writing: large dates over several tasks, small
     ones together, sorted as the table is."""

@@ -4,7 +4,7 @@ import os
 
 from station_times import utc
 from stationwatch.operators.readings import latest_anomalies
-from stationwatch.sources.snapshots import bulk_load_csv, export_snapshot_csv
+from stationwatch.sources.snapshots import bulk_load_csv, export_snapshot_csv, restore_backup
 from stationwatch.sources.tables import merge_writes, scan_readings, stored_dates
 
 
@@ -61,3 +61,26 @@ def test_latest_anomalies_read_only_the_newest_dates(spark, readings_of, tmp_pat
                 old.write(b"damaged")
     newest = latest_anomalies(spark.read.schema(log.schema.add("record_date", "date")).parquet(path), 6)
     assert [(r.station_id, r.record_time, r.rank) for r in newest.collect()] == expected
+
+
+def test_a_backup_stands_whatever_its_batches(readings_of, spark, tmp_path):
+    path, backup = str(tmp_path / "table"), str(tmp_path / "backup")
+    merge_writes(readings_of([reading("a", 1, 1.0, 7), reading("a", 2, 1.0, 7), reading("b", 2, 1.0, 7), reading("a", None, 1.0, 7)]), path)
+    before = files(path)
+    # Older batches than the table's, one key twice, a null in place of a value, other case.
+    rows = [reading("a", 2, 8.0, 1), reading("a", 2, 9.0, 2), reading("b", 2, None, 1), reading("A", 2, 9.0, 1), reading("c", 3, float("nan"), 1)]
+    export_snapshot_csv(readings_of(rows).select("batch_id", "temperature", "record_time", "station_id", "humidity", "noise_level", "is_outlier", "model_version"), backup)
+    expected = sorted([
+        ("a", 1, "1.0", 7, False), ("a", 2, "9.0", 2, True), ("b", 2, "None", 1, True), ("A", 2, "9.0", 1, True),
+        ("c", 3, "nan", 1, True), ("a", None, "1.0", 7, False),
+    ], key=str)
+    for _ in range(2):
+        found = restore_backup(spark, backup, path).collect()
+        assert sorted(((r.station_id, r.record_time and r.record_time.day, str(r.humidity), r.batch_id, r.restored) for r in found), key=str) == expected
+    assert {name: at for name, at in files(path).items() if "2025-03-01" in name} == {name: at for name, at in before.items() if "2025-03-01" in name}
+
+
+def test_a_backup_fills_a_missing_table(readings_of, spark, tmp_path):
+    backup = str(tmp_path / "backup")
+    export_snapshot_csv(readings_of([reading("a", 1, 1.0, 7)]), backup)
+    assert [r.restored for r in restore_backup(spark, backup, str(tmp_path / "table")).collect()] == [True]

@@ -8,6 +8,7 @@ from stationwatch.operators.series import (
     counter_irate,
     counter_rate,
     reduce_series,
+    restarts,
     select_series,
     series_at,
     series_ratio,
@@ -109,3 +110,22 @@ def test_ratio_and_bands(spark):
     assert series_ratio(rates, "out_total", "in_total").first().ratio == pytest.approx(50.0)
     vals = spark.createDataFrame([(79.99,), (80.0,), (90.0,), (None,)], "value double")
     assert [r.band for r in threshold_status(vals).collect()] == ["#299c46", "rgba(237, 129, 40, 0.89)", "#d44a3a", "N/A"]
+
+
+def test_restarts_are_overlapping_falls(spark):
+    def counter(metric, values, instance="i1", topic=None):
+        return [(metric, "broker", instance, topic, utc(2025, 3, 1, hour, minute), float(v)) for hour, minute, v in values]
+
+    rows = [
+        *counter("a_total", [(0, 0, 5), (0, 30, 9), (2, 10, 1), (2, 20, 2), (2, 30, 0)]),  # falls across chunks, and in one
+        *counter("b_sum", [(1, 0, 9), (1, 30, "nan"), (2, 5, 3)], topic="t"),  # overlaps the first fall
+        *counter("b_sum", [(2, 10, 9), (2, 20, 3)]),  # only touches its neighbours
+        *counter("gauge", [(0, 0, 9), (0, 1, 1)]),
+        *counter("a_total", [(0, 0, 1), (1, 0, 1), (2, 0, 2)], instance="i2"),
+    ]
+    samples = spark.createDataFrame(rows + rows[::-1], "metric string, job string, instance string, topic string, ts timestamp, value double")
+    found = sorted((r.instance, r.running_until, r.running_again_at, r.n_series) for r in restarts(samples).collect())
+    at = lambda hour, minute: utc(2025, 3, 1, hour, minute).replace(tzinfo=None)
+    plain = [(i, a.replace(tzinfo=None), b.replace(tzinfo=None), n) for i, a, b, n in found]
+    assert plain == [("i1", at(0, 30), at(2, 10), 2), ("i1", at(2, 10), at(2, 20), 1), ("i1", at(2, 20), at(2, 30), 1)]
+    assert restarts(samples.limit(0)).count() == 0
