@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationwatch.config import FEATURES, new_work_path
-from stationwatch.operators import health, model_reports, series
+from stationwatch.operators import calibration, health, model_reports, onset, series
 from stationwatch.plans import models
 from stationwatch.plans.jobs import current_model, messages, metric_samples, model_store, readings
 from stationwatch.sources.messages import RECORD_DDL, decode_messages, stamp_record_time
@@ -30,6 +30,21 @@ def sentinel_readings(spark: SparkSession, folder: str) -> DataFrame:
     return health.device_faults(readings(spark, folder))
 
 
+def sensor_offset_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sensors sit apart from the fleet's or move away, to calibrate them."""
+    return calibration.offset_trends(readings(spark, folder))
+
+
+def station_relative_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings that are odd for their own station, whatever the shared model says."""
+    return calibration.relative_anomalies(readings(spark, folder))
+
+
+def drift_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """Since when each feature differs, to choose what a new model is trained on."""
+    return onset.drift_onset(readings(spark, folder))
+
+
 def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """How late each station's messages arrive, and whose clock runs ahead."""
     return health.lateness(decode_messages(messages(spark, folder), keep=("broker_time",)))

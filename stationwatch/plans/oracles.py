@@ -43,6 +43,9 @@ def oracle_statements() -> dict[str, str]:
         "sentinel_readings": statement("sentinel_readings"),
         "duplicate_payloads": statement("duplicate_payloads"),
         "instance_restarts": statement("instance_restarts"),
+        "sensor_offset_trends": statement("sensor_offset_trends"),
+        "station_relative_anomalies": statement("station_relative_anomalies"),
+        "drift_onset": statement("drift_onset"),
         "filter_outliers": statement("filter_outliers"),
         "within_range": statement("within_range"),
         "outliers_count": statement("outliers_count"),
