@@ -1,13 +1,14 @@
-"""What a stored model does to the readings: why it flags one, and how its
-verdicts differ from the current model's."""
+"""What a stored model does to the readings: why it flags one, how its verdicts
+differ from the current model's, and how large a fault it notices."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationwatch.config import FEATURES
 from stationwatch.functions.columns import all_finite, spread
 from stationwatch.operators.detection import detect_outliers
 from stationwatch.operators.forest import anomaly_score_column
@@ -89,3 +90,35 @@ def _compared(df: DataFrame, versions: dict[str, AnomalyModel | None], current:
         for i, version in enumerate(versions)
     ))
     return counts.select(F.inline(table))
+
+
+def model_sensitivity(
+    df: DataFrame, model: AnomalyModel | None, shifts: Sequence[int] = (-6, -3, 3, 6), features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """The share of normal readings that `model` flags once one reading is off by
+    so many of its scales: feature, shift, n_rows, n_flagged and flagged_share.
+
+    Normal are the finite rows that the model doesn't flag as they are. Without a
+    usable model (None) nothing is flagged.
+    """
+    rows = df.where(all_finite(features)).select(*features)
+    cases = [(f, shift) for f in features for shift in shifts]
+    flags = [F.lit(False)] * len(cases)
+    if model:
+        spark, forest = df.sparkSession, model.broadcast_forest(df.sparkSession)
+
+        def flagged(off: str | None = None, shift: int = 0) -> Column:
+            scaled = [
+                ((F.col(f) + F.lit(shift * scale) if f == off else F.col(f)) - F.lit(mean)) / F.lit(scale) for f, (mean, scale) in model.scaler.items()
+            ]
+            score = anomaly_score_column(spark, forest, model.sample_size, scaled)
+            return F.coalesce(score - F.lit(model.threshold) > ROUNDING, F.lit(False))
+
+        rows = spread(rows).where(~flagged())
+        flags = [flagged(*case) for case in cases]
+    counts = rows.select(*(flag.alias(f"flag_{i}") for i, flag in enumerate(flags))).agg(
+        F.count(F.lit(1)).alias("n_rows"), *(F.count_if(F.col(f"flag_{i}")).alias(f"n_{i}") for i in range(len(cases)))
+    )
+    return counts.select("n_rows", F.inline(F.array(*(
+        F.struct(F.lit(f).alias("feature"), F.lit(shift).alias("shift"), F.col(f"n_{i}").alias("n_flagged")) for i, (f, shift) in enumerate(cases)
+    )))).select("feature", "shift", "n_rows", "n_flagged", F.try_divide("n_flagged", "n_rows").alias("flagged_share"))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stationwatch.config import FEATURES, new_work_path
-from stationwatch.operators import calibration, health, model_reports, onset, series
+from stationwatch.operators import calibration, forecast, health, model_reports, onset, series
 from stationwatch.plans import models
 from stationwatch.plans.jobs import current_model, messages, metric_samples, model_store, readings
 from stationwatch.sources.messages import RECORD_DDL, decode_messages, stamp_record_time
+from stationwatch.sources.recovery import restore_messages
 from stationwatch.streaming import summaries
 from stationwatch.streaming.scoring import read_sink, read_table_stream
 
@@ -81,18 +82,41 @@ def explain_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return model_reports.explain_anomalies(rows, current_model(spark, folder))
 
 
+def with_threshold(catalog: models.Catalog) -> set[str]:
+    """The models that can flag a reading."""
+    runs = catalog.runs
+    return set(runs[runs["sample_size"].notna() & runs["score_threshold"].notna()]["run_id"])
+
+
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """What promoting or rolling back to each stored model would change."""
     store = model_store(spark, folder)
     catalog = models.Catalog(store)
-    runs = catalog.runs
-    usable = set(runs[runs["sample_size"].notna() & runs["score_threshold"].notna()]["run_id"])
+    usable = with_threshold(catalog)
     return model_reports.compare_models(
         readings(spark, folder), sorted(catalog.with_model), catalog.resolve().run_id,
         lambda version: models.load_model(store, version, catalog=catalog) if version in usable else None,
     )
 
 
+def model_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How large a fault of each sensor must be before the current model notices."""
+    catalog = models.Catalog(model_store(spark, folder))
+    usable = catalog.resolve().run_id in with_threshold(catalog)
+    return model_reports.model_sensitivity(readings(spark, folder), current_model(spark, folder) if usable else None)
+
+
+def forecast_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """What each station should measure on the last day of the log, hour by hour."""
+    return forecast.forecast_readings(readings(spark, folder))
+
+
+def recover_malformed_messages(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Readings in messages that the stream could not read, scored and added to the
+    readings table at `table` (a new one by default)."""
+    return restore_messages(messages(spark, folder), current_model(spark, folder), table or new_work_path(spark, "readings"))
+
+
 def _log_of_stream(spark: SparkSession, folder: str, name: str, start: Callable[..., StreamingQuery]) -> DataFrame:
     """Runs a stream over the recorded topic, and again from its checkpoint,
     which adds nothing; returns the log it wrote."""
@@ -116,3 +140,10 @@ def anomaly_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_path(spark, "alerts")
     summaries.alerts(log).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def live_station_status(spark: SparkSession, folder: str) -> DataFrame:
+    """When each station was last heard and what it measures now, streamed."""
+    model = current_model(spark, folder)
+    log = _log_of_stream(spark, folder, "status-parts", lambda stream, **to: summaries.write_status_parts(stream, model, **to))
+    return summaries.station_status(log)

@@ -34,7 +34,7 @@ RECORD_DDL = (
     "broker_time TIMESTAMP, msg_key BINARY, payload BINARY"
 )
 
-_JSON_OPTIONS = {
+JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "true",
@@ -52,6 +52,18 @@ def readable_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
+def one_object(text: Column, listed: Column) -> Column:
+    """Whether a text is exactly one object. `listed` is what it gives in a list
+    before an empty object."""
+    return F.coalesce(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.size(listed) == 2), F.lit(False))
+
+
+def event_time(seconds: Column) -> Column:
+    """Seconds since 1970 as a time. Those outside the years 1 to 9999 are none."""
+    in_range = seconds.between(-62_135_596_800, 253_402_300_799)
+    return F.timestamp_seconds(F.when(in_range, seconds))
+
+
 def decode_messages(
     df: DataFrame,
     features: Sequence[str] = FEATURES,
@@ -73,30 +85,27 @@ def decode_messages(
     step = df.select(*keep, payload_text(F.col(payload_col)).alias("_text")).select(
         *keep,
         "_text",
-        F.from_json(text, f"station_id STRING, {readings}, _corrupt STRING", _JSON_OPTIONS).alias("_parsed"),
+        F.from_json(text, f"station_id STRING, {readings}, _corrupt STRING", JSON_OPTIONS).alias("_parsed"),
         # In a list before an empty object, text with anything beside its object
         # gives no list or one of another length. The event time is read here,
         # where a value of another type is null and spoils nothing else.
-        F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<timestamp: bigint>>", _JSON_OPTIONS).alias("_listed"),
+        F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<struct<timestamp: bigint>>", JSON_OPTIONS).alias("_listed"),
     )
-    one_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.size("_listed") == 2)
-    whole_bad = F.col("_parsed").isNull() | ~F.coalesce(one_object, F.lit(False))
+    whole_bad = F.col("_parsed").isNull() | ~one_object(text, F.col("_listed"))
     for f in feats:  # Infinity is no number of the format
         whole_bad = whole_bad | F.coalesce(F.abs(F.col(f"_parsed.{f}")) == float("inf"), F.lit(False))
     # Of quoted values, only 'NaN' is read as a number. Read as text, it has no
     # quotes, while the bare token gets some. Few records need this reading.
-    as_text = F.from_json(text, readings.replace("DOUBLE", "STRING"), _JSON_OPTIONS)
+    as_text = F.from_json(text, readings.replace("DOUBLE", "STRING"), JSON_OPTIONS)
     quoted = {f: F.when(F.isnan(f"_parsed.{f}"), as_text[f] == "NaN").otherwise(False) for f in feats}
     field_bad = F.col("_parsed._corrupt").isNotNull()
     for f in feats:
         field_bad = field_bad | quoted[f]
-    # Seconds outside the years 1 to 9999 are no event time.
     seconds = F.get("_listed", F.lit(0))["timestamp"]
-    in_range = seconds.between(-62_135_596_800, 253_402_300_799)
     return step.select(
         *keep,
         F.when(~whole_bad, F.col("_parsed.station_id")).alias("station_id"),
-        F.when(~whole_bad & in_range, F.timestamp_seconds(F.when(in_range, seconds))).alias("event_time"),
+        F.when(~whole_bad, event_time(seconds)).alias("event_time"),
         *[F.when(~whole_bad & ~quoted[f], F.col(f"_parsed.{f}")).alias(f) for f in feats],
         (whole_bad | field_bad).alias("malformed"),
     )
