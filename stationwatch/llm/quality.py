@@ -4,6 +4,9 @@ A text is the set of its n-grams: its words, and runs of up to three word
 shapes (case, digits, punctuation, "same as the word before"). Each n-gram
 weighs as much as the log ratio of its counts in good and poor texts, and a
 linear model with hinge loss is fitted on top by dual coordinate descent.
+
+The model knows the n-grams that several of its training texts have. Each has a
+ratio of its own, from all labelled texts.
 """
 
 from __future__ import annotations
@@ -15,15 +18,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwatch.llm.labelled import bounded_sample, fit_logistic, known_labels, to_join
-from stationwatch.llm.tables import schema_of
+from stationwatch.llm.tables import schema_of, stored
 from stationwatch.session import ship_package
 
-FEATURE_SLOTS = 1 << 20
 TRAINING_ROWS = 10_000
+MOST_NGRAMS = 8_000_000  # the most frequent ones; some 100 MB with their weights
 PASSES = 10
 COST = 1.0
 KEPT_WORDS = 500_000
@@ -55,28 +59,48 @@ class WordCodes(dict):
         return code
 
 
-def features(text: str | None, codes: WordCodes) -> np.ndarray:
-    """The slots of a text's distinct n-grams, in order."""
+def ngrams(text: str | None, codes: WordCodes) -> np.ndarray:
+    """The hashes of a text's distinct n-grams, in order."""
     words = (text or "").split()
     if not words:
-        return np.zeros(0, np.int32)
+        return np.zeros(0, np.int64)
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     word, form = code >> np.uint64(32), code & np.uint64(0xFFFFFFFF)
     form[1:][word[1:] == word[:-1]] = REPEATED
     two = form[:-1] * MIX + form[1:]
     three = two[:-1] * MIX + form[2:]
     grams = np.concatenate([word * MIX + np.uint64(1), form * MIX + np.uint64(2), two * MIX + np.uint64(3), three * MIX + np.uint64(4)])
-    slots = (grams ^ grams >> np.uint64(29)) * MIX >> np.uint64(44)
-    return np.unique(slots.astype(np.int32))
+    return np.unique(((grams ^ grams >> np.uint64(29)) * MIX).view(np.int64))
+
+
+def vocabulary(rows: DataFrame) -> np.ndarray:
+    """The n-grams that at least two of `rows` (text) have, in order."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for b in batches:
+            found = [ngrams(text.as_py(), codes) for text in b["text"]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.zeros(0, np.int64)]))], ["ngram"])
+
+    texts = rows.mapInArrow(run, "ngram long").groupBy("ngram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return np.sort(texts.orderBy(F.desc("n"), "ngram").limit(MOST_NGRAMS).select("ngram").toArrow()["ngram"].to_numpy())
+
+
+def features(text: str | None, codes: WordCodes, known: np.ndarray) -> np.ndarray:
+    """The places in `known` of the n-grams that a text has, in order."""
+    found = ngrams(text, codes)
+    if not len(known):
+        return np.zeros(0, np.int32)
+    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+    return at[known[at] == found].astype(np.int32)
 
 
-def count_features(docs: DataFrame) -> DataFrame:
+def count_features(docs: DataFrame, known: Broadcast) -> DataFrame:
     """How many good and poor texts have each feature; docs has text and label."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, counts = WordCodes(), np.zeros((2, FEATURE_SLOTS), np.int64)
+        codes, counts = WordCodes(), np.zeros((2, len(known.value)), np.int64)
         for b in batches:
             for text, label in zip(b["text"], b["label"], strict=True):
-                counts[label.as_py(), features(text.as_py(), codes)] += 1
+                counts[label.as_py(), features(text.as_py(), codes, known.value)] += 1
         slots = np.flatnonzero(counts.any(axis=0))
         for i in range(0, len(slots), 50_000):
             part = slots[i : i + 50_000]
@@ -86,9 +110,9 @@ def count_features(docs: DataFrame) -> DataFrame:
     return counted.groupBy("slot").agg(F.sum("poor").alias("poor"), F.sum("good").alias("good"))
 
 
-def log_ratios(docs: DataFrame) -> np.ndarray:
-    counts = count_features(docs).toArrow()
-    both = np.ones((2, FEATURE_SLOTS))
+def log_ratios(docs: DataFrame, known: Broadcast) -> np.ndarray:
+    counts = count_features(docs, known).toArrow()
+    both = np.ones((2, len(known.value)))
     for row, name in enumerate(("poor", "good")):
         both[row, counts["slot"].to_numpy()] += counts[name].to_numpy()
     return (np.log(both[1] / both[1].sum()) - np.log(both[0] / both[0].sum())).astype(np.float32)
@@ -121,21 +145,24 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     """`keep` (a column of `docs`) and `score`, the probability that a text is good, for every row of
     `docs` (doc_id, text), learnt from `labels` (doc_id, label).
 
-    Feature counts cover all labelled documents; the linear model is fitted on
-    at most `training_rows` of them, in one task, a fifth of which turn margins
-    into probabilities. Null and empty texts get the score of a text that says
-    nothing. Without labels all scores are 0.5.
+    The linear model is fitted on at most `training_rows` labelled documents, in one
+    task, a fifth of which turn margins into probabilities. The counts of their
+    n-grams cover all labelled documents. Null and empty texts get the score of a
+    text that says nothing; repeated rows get equal scores. Without labels all
+    scores are 0.5.
     """
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select("doc_id", "text")
     known = known_labels(labels)
-    ratios = spark.sparkContext.broadcast(log_ratios(texts.join(to_join(known), "doc_id").select("text", "label")))
+    sample = stored(texts.join(F.broadcast(bounded_sample(known, training_rows)), "doc_id").select("text", "label"), "training-texts")
+    words = spark.sparkContext.broadcast(vocabulary(sample))
+    ratios = spark.sparkContext.broadcast(log_ratios(texts.join(to_join(known), "doc_id").select("text", "label"), words))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for b in batches:
-            slots = pa.array([features(t.as_py(), codes) for t in b["text"]], pa.list_(pa.int32()))
+            slots = pa.array([features(t.as_py(), codes, words.value) for t in b["text"]], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([b["label"], slots], ["label", "slots"])
 
     def fitted(group: pd.DataFrame) -> pd.DataFrame:
@@ -147,11 +174,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
         used = np.flatnonzero(weights)
         return pd.DataFrame({"slot": np.r_[used, -1, -2], "weight": np.r_[weights[used], slope, constant]})
 
-    sample = F.broadcast(bounded_sample(known, training_rows))
-    rows = texts.join(sample, "doc_id").select("text", "label").mapInArrow(listed, "label int, slots array<int>")
+    rows = sample.mapInArrow(listed, "label int, slots array<int>")
     model = rows.groupBy().applyInPandas(fitted, "slot long, weight double").toArrow()
     slots, values = model["slot"].to_numpy(), model["weight"].to_numpy()
-    weights = np.zeros(FEATURE_SLOTS + 1)
+    weights = np.zeros(len(words.value) + 1)
     weights[slots[slots >= 0]] = values[slots >= 0]
     slope, constant = (float(values[slots == s].sum()) for s in (-1, -2))
     sent = spark.sparkContext.broadcast(weights.astype(np.float32))
@@ -159,7 +185,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for b in batches:
-            margins = [margin(features(t.as_py(), codes), ratios.value, sent.value) for t in b["text"]]
+            margins = [margin(features(t.as_py(), codes, words.value), ratios.value, sent.value) for t in b["text"]]
             yield pa.RecordBatch.from_arrays([b[keep], pa.array(margins, pa.float64())], [keep, "margin"])
 
     rows = docs.select(keep, "text")

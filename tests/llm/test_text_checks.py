@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stationwatch.llm.decontamination import find_benchmark, without_contaminated
 from stationwatch.llm.pii import find_personal_data, luhn, mod97, personal_spans
-from stationwatch.llm.quality import score_quality
+from stationwatch.llm.quality import WordCodes, features, ngrams, score_quality, vocabulary
 from stationwatch.llm.toxicity import EDGE, score_toxicity, telling_words
 
 SCHEMA = "doc_id long, text string"
@@ -174,3 +174,15 @@ def test_without_labels_or_documents(spark, labelled, score):
     none = spark.createDataFrame([], "doc_id long, label int")
     assert {r.score for r in score(labelled[0].limit(20), none).collect()} == {0.5}
     assert score(spark.createDataFrame([], SCHEMA), none).count() == 0
+
+
+def test_every_known_ngram_has_a_place_of_its_own(spark):
+    texts = [f"word{i} word{i + 1}" for i in range(30_000)] + ["once", None, ""]
+    known, codes = vocabulary(spark.createDataFrame([(t,) for t in texts], "text string")), WordCodes()
+    assert (known[:-1] < known[1:]).all()
+    # A single word has its own n-gram and that of its shape, which all these words share.
+    shape = set(ngrams("word5", codes)) & set(ngrams("word6", codes))
+    own = {g for i in range(1, 30_000) for g in ngrams(f"word{i}", codes)} - shape
+    assert len(shape) == 1 and len(own) == 29_999 and own <= set(known)
+    assert not set(ngrams("once", codes)) <= set(known)  # only one text has it
+    assert features(None, codes, known).size == features("word5", codes, known[:0]).size == 0
