@@ -82,6 +82,14 @@ def test_stuck_runs_across_stretches(spark):
         assert stuck_found(df, longest) == stuck_by_hand(df.collect(), longest) != set()
 
 
+def test_stuck_runs_take_more_tasks_for_more_readings(spark, monkeypatch):
+    monkeypatch.setattr(health, "TASK_READINGS", 20)
+    hours = [(f"s{i % 5}", START + timedelta(hours=i // 5), i, float(i // 60), 1.0, float(i)) for i in range(1000)]
+    df = spark.createDataFrame(hours, "station_id string, record_time timestamp, ingest_id long, humidity double, noise_level double, temperature double")
+    assert stuck_found(df, timedelta(hours=2)) == stuck_by_hand(df.collect(), timedelta(hours=2)) != set()
+    assert health.stuck_runs(df).rdd.getNumPartitions() == 50
+
+
 def test_outages(spark, folder, stamped):
     times, longest = defaultdict(list), timedelta(hours=6)
     for r in stamped:
