@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from stationwatch.llm.collocations import Summary, collocations
 from stationwatch.llm.prefix_trie import conversation_keys, prefix_trie, radix_tree
 from stationwatch.llm.queries import branched_conversations
 from stationwatch.llm.vector_search import nearest_vectors
+from stationwatch.session import ship_package
 
 TURNS = "conv_id long, turn int, role string, text string"
 
@@ -138,3 +140,10 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in nearest_vectors(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 11 * 256 * 256)]
     assert nearest_vectors(df.where("vec_id = 0"), F.lit(True)).count() == 0
     assert nearest_vectors(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_workers_get_long_texts_in_small_batches(spark):
+    ship_package(spark)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"]) for b in batches), "n long").collect()
+    assert sum(r.n for r in sizes) > 30_000_000 and max(r.n for r in sizes) < 10_000_000
