@@ -91,7 +91,7 @@ def expression_ratios(texts: DataFrame, counts: DataFrame) -> DataFrame:
     ))
     toxic = texts.where("label = 1").select(F.inline(F.array_distinct(ends))).groupBy("key", "before", "last").agg(F.count(F.lit(1)).alias("toxic"))
     toxic = stored(toxic.where(F.col("toxic") > CLASS_DISCOUNT), "toxic-pairs")
-    ordinary = texts.where("label = 0").select(F.explode(F.array_distinct(pair_keys())).alias("key")).join(to_join(toxic.select("key")), "key")
+    ordinary = texts.where("label = 0").select(pair_keys().alias("keys")).select(F.explode(F.array_distinct("keys")).alias("key")).join(to_join(toxic.select("key")), "key")
     ordinary = ordinary.groupBy("key").agg(F.count(F.lit(1)).alias("ordinary"))
     before = words.select(F.col("key").alias("before"), F.col("toxic").alias("toxic_before"), F.col("ordinary").alias("ordinary_before"))
     last = words.select(F.col("key").alias("last"), F.col("ratio").alias("last_ratio"))
@@ -167,7 +167,8 @@ def sequence_ratios(words: DataFrame) -> DataFrame:
 
 def telling_words(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     """The words of `docs` whose log ratio exceeds the lower margin: word, ratio."""
-    words = stored(docs.select(F.explode(words_of(F.col("text"))).alias("word")).distinct(), "words")
+    words = docs.select(words_of(F.col("text")).alias("words"))
+    words = stored(words.select(F.explode(F.array_distinct("words")).alias("word")).distinct(), "words")
     history = F.concat(F.expr("substring(seen, 1, length(seen) - 1)"), F.lit(2 * EDGE))
     spelled = words.select("word", F.explode(letter_sequences()).alias("seen")).withColumn("history", history)
     ratios = stored(ratios, "sequence-ratios")
@@ -192,7 +193,10 @@ def compared(docs: DataFrame, telling: DataFrame, expressions: DataFrame) -> Dat
     evidence = stored(evidence.union(row), "evidence")
     parts = -(-evidence.count() * ROW_BYTES // SENT_BYTES)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(text_or_empty()).alias("words"))
-    keys = texts.select("doc_id", "text_hash", F.size("words").alias("n"), F.explode(F.concat(F.transform("words", lambda word: F.xxhash64(word)), pair_keys(), F.array(mark))).alias("key"))
+    # Spark compiles the step that makes a row of each key only if it need not compute the keys as well.
+    hashed = F.concat(F.transform("words", lambda word: F.xxhash64(word)), pair_keys()).alias("keys")
+    keys = texts.select("doc_id", "text_hash", F.size("words").alias("n"), hashed)
+    keys = keys.select("doc_id", "text_hash", "n", F.explode(F.concat("keys", F.array(mark))).alias("key"))
     # The evidence goes to the texts, so that only sums per text are shuffled.
     part = F.pmod(F.col("key"), F.lit(parts))
     hits = [keys.join(F.broadcast(evidence.where(part == i)), "key") for i in range(parts)]

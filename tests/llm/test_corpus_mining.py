@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stationwatch.llm.collocations import Summary, collocations
 from stationwatch.llm.prefix_trie import conversation_keys, prefix_trie, radix_tree
 from stationwatch.llm.queries import branched_conversations
+from stationwatch.llm.toxicity import compared
 from stationwatch.llm.vector_search import nearest_vectors
 from stationwatch.session import ship_package
 
@@ -147,3 +148,19 @@ def test_workers_get_long_texts_in_small_batches(spark):
     texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
     sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"]) for b in batches), "n long").collect()
     assert sum(r.n for r in sizes) > 30_000_000 and max(r.n for r in sizes) < 10_000_000
+
+
+def test_the_step_that_lists_words_and_pairs_is_compiled(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id long, text string")
+    telling = spark.createDataFrame([("two", 5.0)], "word string, ratio double")
+    expressions = spark.createDataFrame([(1, 1.0)], "key long, ratio double")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = compared(docs, telling, expressions)
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Generate explode(concat" in line]
+    assert steps and all("*(" in step for step in steps)
+    assert {(r.doc_id, r.low > 0) for r in found.collect()} == {(1, True), (2, False)}
