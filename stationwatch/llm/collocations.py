@@ -23,7 +23,7 @@ from stationwatch.llm.tables import stored, text_or_empty
 from stationwatch.session import ship_package
 
 LONGEST = 4
-BATCH_BYTES = 8 << 20  # text whose phrases are counted together
+BATCH_BYTES = 4 << 20  # text whose phrases are counted together; this takes some 30 times as much memory
 BUCKET_BYTES = 16 << 20  # text for each bucket of phrases
 LEAST_BUCKETS = 64
 # What the summaries kept is sent as a filter of at most so many bits. The fuller
@@ -54,8 +54,8 @@ def numbered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, lis
     def numbered() -> Iterator[tuple[str, list[bytes], np.ndarray]]:
         for lang, own in texts.items():
             words = Words()
-            parts = b".".join(own).translate(FOLD).replace(b".", b" . ").split(b" ")
-            numbers = np.fromiter(map(words.__getitem__, filter(None, parts)), np.int64)
+            # The list of all words is larger than the rest and has no name, so that it goes at once.
+            numbers = np.fromiter(map(words.__getitem__, filter(None, b".".join(own).translate(FOLD).replace(b".", b" . ").split(b" "))), np.int64)
             yield lang, list(words), numbers
 
     for b in batches:
@@ -96,20 +96,31 @@ def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return codes[starts], np.add.reduceat(counts[order], starts) if len(codes) else counts
 
 
+def counted_codes(lang: str, words: list[bytes], numbers: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes of all phrases in order, and how often each occurs."""
+    codes, n = np.empty(LONGEST * len(numbers), np.uint64), 0
+    for _, own in phrase_codes(lang, words, numbers, buckets):
+        codes[n : n + len(own)] = own
+        n += len(own)
+    codes = codes[:n]
+    codes.sort()
+    starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][:n]).astype(np.uint32)
+    return codes[starts], np.diff(starts, append=np.uint32(n))
+
+
 def phrase_runs(docs: DataFrame, buckets: int) -> DataFrame:
     """How often some texts have each phrase: bucket, codes and counts as packed
     integers, and mass, the sum of the counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, numbers in numbered_words(batches):
-            codes = [np.zeros(0, np.uint64), *(code for _, code in phrase_codes(lang, words, numbers, buckets))]
-            codes, counts = np.unique(np.concatenate(codes), return_counts=True)
+            codes, counts = counted_codes(lang, words, numbers, buckets)
             if not len(codes):
                 continue
-            bucket = (codes >> np.uint64(32)).astype(np.int64)
+            bucket = (codes >> np.uint64(32)).astype(np.uint32)
             starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][: len(codes)])
             parts = [slice(*ends) for ends in zip(starts, [*starts[1:], len(codes)], strict=True)]
             yield pa.RecordBatch.from_arrays([
-                pa.array(bucket[starts]), pa.array([codes[p].astype("<u4").tobytes() for p in parts], pa.binary()),
+                pa.array(bucket[starts], pa.int64()), pa.array([codes[p].astype("<u4").tobytes() for p in parts], pa.binary()),
                 pa.array([counts[p].astype("<u4").tobytes() for p in parts], pa.binary()), pa.array([counts[p].sum() for p in parts], pa.int64()),
             ], ["bucket", "codes", "counts", "mass"])
 

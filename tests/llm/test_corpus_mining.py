@@ -3,15 +3,17 @@
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stationwatch.llm.collocations import Summary, collocations
+from stationwatch.llm.collocations import Summary, collocations, phrase_runs
 from stationwatch.llm.prefix_trie import conversation_keys, prefix_trie, radix_tree
 from stationwatch.llm.queries import branched_conversations
 from stationwatch.llm.toxicity import compared
@@ -164,3 +166,17 @@ def test_the_step_that_lists_words_and_pairs_is_compiled(spark, capsys):
     steps = [line for line in capsys.readouterr().out.splitlines() if "Generate explode(concat" in line]
     assert steps and all("*(" in step for step in steps)
     assert {(r.doc_id, r.low > 0) for r in found.collect()} == {(1, True), (2, False)}
+
+
+def test_counting_phrases_takes_little_memory():
+    random.seed(3)
+    texts = [" ".join(f"w{random.randrange(10**5)}" for _ in range(20_000)) for _ in range(100)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text.encode()])], ["lang", "text"]) for text in texts]
+    count = phrase_runs(SimpleNamespace(mapInArrow=lambda run, schema: run), 64)
+    tracemalloc.start()
+    mass = sum(sum(b["mass"].to_pylist()) for b in count(iter(batches)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Texts that are counted together are parted by a full stop.
+    assert mass == 100 * sum(20_000 - k for k in range(4))
+    assert peak < 130_000_000
