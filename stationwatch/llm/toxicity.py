@@ -43,7 +43,7 @@ ROW_BYTES = 48
 
 
 def words_of(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    return F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), "")
 
 
 def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -86,11 +86,14 @@ def expression_ratios(texts: DataFrame, counts: DataFrame) -> DataFrame:
         F.xxhash64("word").alias("key"), "toxic", "ordinary", beyond_chance(log_ratio(F.lit(n_toxic), F.lit(n_ordinary)))
     ), "word-ratios")
 
-    ends = F.transform(F.slice("words", 2, F.size("words")), lambda word, i: F.struct(
-        F.xxhash64(F.get("words", i), word).alias("key"), F.xxhash64(F.get("words", i)).alias("before"), F.xxhash64(word).alias("last")
-    ))
-    toxic = texts.where("label = 1").select(F.inline(F.array_distinct(ends))).groupBy("key", "before", "last").agg(F.count(F.lit(1)).alias("toxic"))
-    toxic = stored(toxic.where(F.col("toxic") > CLASS_DISCOUNT), "toxic-pairs")
+    # Pairs as strings: finding the different ones among structs takes time by the square of a text's length.
+    pairs = F.transform(F.slice("words", 2, F.size("words")), lambda word, i: F.concat(F.get("words", i), F.lit(" "), word))
+    toxic = texts.where("label = 1").select(F.explode(F.array_distinct(pairs)).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("toxic"))
+    before, last = (F.substring_index("pair", " ", n) for n in (1, -1))
+    toxic = toxic.where(F.col("toxic") > CLASS_DISCOUNT).select(
+        F.xxhash64(before, last).alias("key"), F.xxhash64(before).alias("before"), F.xxhash64(last).alias("last"), "toxic"
+    )
+    toxic = stored(toxic, "toxic-pairs")
     ordinary = texts.where("label = 0").select(pair_keys().alias("keys")).select(F.explode(F.array_distinct("keys")).alias("key")).join(to_join(toxic.select("key")), "key")
     ordinary = ordinary.groupBy("key").agg(F.count(F.lit(1)).alias("ordinary"))
     before = words.select(F.col("key").alias("before"), F.col("toxic").alias("toxic_before"), F.col("ordinary").alias("ordinary_before"))
@@ -105,11 +108,15 @@ def smoothed(count: Column, kinds: Column, total: Column, before: Column) -> Col
     return (F.greatest(F.lit(0.0), count - DISCOUNT) + DISCOUNT * kinds * before) / total
 
 
-def letter_sequences(word: str = "word") -> Column:
-    """Each letter of a word, and its end, with up to six letters before it."""
-    spelled = F.concat(F.lit(EDGE), F.col(word), F.lit(EDGE))
-    at = lambda i: F.substring(spelled, F.greatest(F.lit(1), i - (ORDER - 1)), F.least(i, F.lit(ORDER)))
-    return F.transform(F.sequence(F.lit(2), F.length(spelled)), at)
+def letter_sequences(words: DataFrame) -> DataFrame:
+    """A row for each letter of every `word`, and for its end: `seen` has it with up to
+    six letters before it, `history` has only those. Other columns stay."""
+    spelled = words.withColumn("spelled", F.concat(F.lit(EDGE), "word", F.lit(EDGE)))
+    letters = spelled.select("*", F.explode(F.sequence(F.lit(2), F.length("spelled"))).alias("i"))
+    start, length = F.greatest(F.lit(1), F.col("i") - (ORDER - 1)), F.least("i", F.lit(ORDER))
+    return letters.select(
+        *words.columns, F.substring("spelled", start, length).alias("seen"), F.substring("spelled", start, length - 1).alias("history")
+    )
 
 
 def sequence_ratios(words: DataFrame) -> DataFrame:
@@ -117,8 +124,7 @@ def sequence_ratios(words: DataFrame) -> DataFrame:
     probability in toxic text over that in ordinary text. An entry that ends in
     two line ends holds the same for all letters never seen after a history."""
     grams = stored(
-        words.select("toxic", "ordinary", F.explode(letter_sequences()).alias("seen"))
-        .groupBy("seen").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
+        letter_sequences(words).groupBy("seen").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")),
         "letter-sequences",
     )
     history = F.expr("substring(seen, 1, length(seen) - 1)")
@@ -169,13 +175,11 @@ def telling_words(docs: DataFrame, ratios: DataFrame) -> DataFrame:
     """The words of `docs` whose log ratio exceeds the lower margin: word, ratio."""
     words = docs.select(words_of(F.col("text")).alias("words"))
     words = stored(words.select(F.explode(F.array_distinct("words")).alias("word")).distinct(), "words")
-    history = F.concat(F.expr("substring(seen, 1, length(seen) - 1)"), F.lit(2 * EDGE))
-    spelled = words.select("word", F.explode(letter_sequences()).alias("seen")).withColumn("history", history)
     ratios = stored(ratios, "sequence-ratios")
     left_over = F.col("seen").endswith(2 * EDGE)
-    unseen = ratios.where(left_over).select(F.col("seen").alias("history"), F.col("ratio").alias("left_over"))
+    unseen = ratios.where(left_over).select(F.expr("substring(seen, 1, length(seen) - 2)").alias("history"), F.col("ratio").alias("left_over"))
     # A history without an entry is alike in both classes, and so is all that follows it.
-    rated = spelled.join(to_join(unseen), "history").join(to_join(ratios.where(~left_over)), "seen", "left")
+    rated = letter_sequences(words).join(to_join(unseen), "history").join(to_join(ratios.where(~left_over)), "seen", "left")
     return rated.groupBy("word").agg(F.sum(F.coalesce("ratio", "left_over")).alias("ratio")).where(F.col("ratio") > min(MARGINS))
 
 

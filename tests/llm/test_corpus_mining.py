@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from stationwatch.llm.collocations import Summary, collocations, phrase_runs
 from stationwatch.llm.prefix_trie import conversation_keys, prefix_trie, radix_tree
 from stationwatch.llm.queries import branched_conversations
-from stationwatch.llm.toxicity import compared
+from stationwatch.llm.toxicity import compared, expression_ratios, word_counts
 from stationwatch.llm.vector_search import nearest_vectors
 from stationwatch.session import ship_package
 
@@ -180,3 +181,13 @@ def test_counting_phrases_takes_little_memory():
     # Texts that are counted together are parted by a full stop.
     assert mass == 100 * sum(20_000 - k for k in range(4))
     assert peak < 130_000_000
+
+
+def test_expressions_of_a_very_long_text_are_found_in_time(spark):
+    # Made-up texts: only toxic ones say "take that".
+    rows = [(1, [f"w{i}" for i in range(80_000)]), *[(1, ["take", "that"])] * 40, *[(0, ["take", "it", "is", "that"])] * 400]
+    texts = spark.createDataFrame(rows, "label int, words array<string>")
+    began = time.monotonic()
+    found = expression_ratios(texts, word_counts(texts)).select("key").collect()
+    assert time.monotonic() - began < 30
+    assert found == spark.range(1).select(F.xxhash64(F.lit("take"), F.lit("that")).alias("key")).collect()
